@@ -300,8 +300,12 @@ def replace_time_window(wh: Warehouse, table: str, batch: DataFrame, ts_col: str
     touched = in_target + [p for p in _partition_values(staged_batch, cols)
                            if p not in in_target]
     survivors = target.where(_partition_match(cols, touched) & ~window)
-    rows = materialize(survivors.unionByName(_in_table_order(wh, table, staged_batch)),
-                       wh.scratch(f"{table}-rows"))
+    if survivors.limit(1).isEmpty():
+        # The touched partitions lie wholly inside the window.
+        rows = staged_batch
+    else:
+        rows = materialize(survivors.unionByName(_in_table_order(wh, table, staged_batch)),
+                           wh.scratch(f"{table}-rows"))
     _rewrite_partitions(wh, table, rows, touched)
     return wh.read(table)
 
