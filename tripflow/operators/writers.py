@@ -63,7 +63,7 @@ class Warehouse:
         return f"{_quote(self.database)}.{_quote(table)}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{_quote(self.database)}.{_quote(table)}")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
