@@ -68,6 +68,14 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def refresh(self, table: str) -> None:
+        """Forget cached file listings of the table after a write.
+
+        A write made through another session (a stream's micro-batch runs in
+        a clone of the session) leaves this session's listing stale.
+        """
+        self.spark.catalog.refreshTable(self.name(table))
+
     def columns(self, table: str) -> list[str]:
         return self.read(table).columns
 
@@ -160,12 +168,14 @@ def create_empty_like(wh: Warehouse, table: str, schema: T.StructType,
 def append_rows(wh: Warehouse, table: str, df: DataFrame) -> None:
     """Add rows by column name; the table must exist."""
     _in_table_order(wh, table, df).write.insertInto(wh.name(table))
+    wh.refresh(table)
 
 
 def truncate_insert(wh: Warehouse, table: str, df: DataFrame) -> DataFrame:
     """Empty the table and load ``df``, keeping the table's definition."""
-    with session_conf(wh.spark, STATIC):
+    with session_conf(wh.spark, STATIC), session_conf(df.sparkSession, STATIC):
         _in_table_order(wh, table, df).write.insertInto(wh.name(table), overwrite=True)
+    wh.refresh(table)
     return wh.read(table)
 
 
@@ -229,9 +239,10 @@ def _rewrite_partitions(wh: Warehouse, table: str, rows: DataFrame,
     Partitions of ``touched`` with no row in ``rows`` are dropped.
     """
     cols = wh.partition_columns(table)
-    with session_conf(wh.spark, DYNAMIC):
+    with session_conf(wh.spark, DYNAMIC), session_conf(rows.sparkSession, DYNAMIC):
         _in_table_order(wh, table, rows).hint("rebalance", *cols).write.insertInto(
             wh.name(table), overwrite=True)
+    wh.refresh(table)
     kept = {tuple(str(v) if v is not None else None for v in p.values())
             for p in _partition_values(rows, cols)}
     existing = {tuple(p.values()) for p in _existing_partitions(wh, table, cols)}
@@ -242,11 +253,13 @@ def _rewrite_partitions(wh: Warehouse, table: str, rows: DataFrame,
             empty.append(_partition_spec({c: spec[c] for c in cols}))
     if empty:
         wh.spark.sql(f"ALTER TABLE {wh.name(table)} DROP IF EXISTS " + ", ".join(empty))
+        wh.refresh(table)
 
 
 def _rewrite_whole(wh: Warehouse, table: str, rows: DataFrame) -> None:
-    with session_conf(wh.spark, STATIC):
+    with session_conf(wh.spark, STATIC), session_conf(rows.sparkSession, STATIC):
         _in_table_order(wh, table, rows).write.insertInto(wh.name(table), overwrite=True)
+    wh.refresh(table)
 
 
 class WindowViolation(ValueError):
@@ -311,17 +324,19 @@ def replace_time_window(wh: Warehouse, table: str, batch: DataFrame, ts_col: str
 
 
 def delete_insert(wh: Warehouse, table: str, batch: DataFrame,
-                  keys: Sequence[str]) -> DataFrame:
+                  keys: Sequence[str], partitions_from_batch: bool = False) -> DataFrame:
     """Delete table rows whose ``keys`` value occurs in the batch, then insert it.
 
     When the partition columns are part of ``keys``, only the partitions of
-    the batch are read and rewritten.
+    the batch are read and rewritten. ``partitions_from_batch`` states that
+    rows matching a batch key can only lie in the batch's own partitions
+    (a replayed batch, for instance), which allows the same narrowing.
     """
     staged_batch = materialize(_in_table_order(wh, table, batch), wh.scratch(f"{table}-batch"))
     target = wh.read(table)
     batch_keys = staged_batch.select(*keys).distinct()
     cols = wh.partition_columns(table)
-    if cols and set(cols) <= set(keys):
+    if cols and (set(cols) <= set(keys) or partitions_from_batch):
         touched = _partition_values(staged_batch, cols)
         scope = target.where(_partition_match(cols, touched))
         survivors = scope.join(batch_keys, null_safe_match(scope, batch_keys, keys), "left_anti")
@@ -370,6 +385,30 @@ def merge_upsert(wh: Warehouse, table: str, source: DataFrame,
     return wh.read(table)
 
 
+def replace_partitions(wh: Warehouse, table: str, rows: DataFrame,
+                       touched: Sequence[Mapping[str, object]]) -> DataFrame:
+    """Make ``rows`` the whole content of the ``touched`` partitions.
+
+    Other partitions are not read or written; a touched partition without
+    rows is dropped.
+    """
+    staged = materialize(_in_table_order(wh, table, rows), wh.scratch(f"{table}-parts"))
+    _rewrite_partitions(wh, table, staged, [dict(t) for t in touched])
+    return wh.read(table)
+
+
+def replace_where(wh: Warehouse, table: str, condition: Column, rows: DataFrame) -> DataFrame:
+    """Delete the rows matching ``condition`` and insert ``rows`` (small tables).
+
+    The table is rewritten in one pass from a materialised copy.
+    """
+    survivors = wh.read(table).where(~F.coalesce(condition, F.lit(False)))
+    staged = materialize(survivors.unionByName(_in_table_order(wh, table, rows)),
+                         wh.scratch(f"{table}-rows"))
+    _rewrite_whole(wh, table, staged)
+    return wh.read(table)
+
+
 def full_refresh(wh: Warehouse, table: str, df: DataFrame, schema: T.StructType,
                  partition_by: Sequence[str] = ()) -> DataFrame:
     """Drop and recreate the table with the incremental schema, then load ``df``."""

@@ -192,20 +192,21 @@ def fare_correction_audit(trips: DataFrame) -> DataFrame:
                   .drop("_fares"))
 
 
-# Quarantine rules in the order they are tested.
-QUARANTINE_RULES = (
-    ("no_vendor", F.col("vendor_id").isNull()),
-    ("no_pickup", F.col("pickup_datetime").isNull()),
-    ("negative_fare", F.col("fare_amount") < 0),
-    ("outside_window", ~in_window(F.col("pickup_datetime"), WINDOW_START, WINDOW_END)),
-    ("dropoff_before_pickup", F.col("dropoff_datetime") < F.col("pickup_datetime")),
-)
+def quarantine_rules() -> list[tuple[str, Column]]:
+    """Quarantine rules in the order they are tested: (reason, failed condition)."""
+    return [
+        ("no_vendor", F.col("vendor_id").isNull()),
+        ("no_pickup", F.col("pickup_datetime").isNull()),
+        ("negative_fare", F.col("fare_amount") < 0),
+        ("outside_window", ~in_window(F.col("pickup_datetime"), WINDOW_START, WINDOW_END)),
+        ("dropoff_before_pickup", F.col("dropoff_datetime") < F.col("pickup_datetime")),
+    ]
 
 
 def tag_invalid(trips: DataFrame) -> DataFrame:
     """Every row once, with the first failed rule as ``reason`` (NULL when valid)."""
     reason = F.lit(None).cast("string")
-    for name, failed in reversed(QUARANTINE_RULES):
+    for name, failed in reversed(quarantine_rules()):
         reason = F.when(F.coalesce(failed, F.lit(False)), F.lit(name)).otherwise(reason)
     return trips.withColumn("reason", reason)
 
