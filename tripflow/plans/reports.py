@@ -116,6 +116,11 @@ def daily_distance_report_job(spark: SparkSession, data_dir: str,
     return replace_time_window(wh, "daily_distance_report", report, "trip_date", start, end)
 
 
+def conform_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow and green rows in the canonical trip schema."""
+    return conform_trips(trip_tables(spark, data_dir))
+
+
 def trips_unioned_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow and green trip fact with its service type."""
     return trips_unioned(conform_trips(trip_tables(spark, data_dir)))

@@ -65,3 +65,39 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs whose tasks run Python (pandas steps, file transfers) refer to
+    functions of this package. The package is zipped once per application
+    into the shared folder and added with ``addPyFile``, as ``--py-files``
+    would at submit time.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import io
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{new_run_dir(spark, 'lib')}/tripflow.zip"
+    from pyarrow import fs
+    filesystem, path = fs.FileSystem.from_uri(target if "://" in target else f"file://{target}")
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path) as out:
+        out.write(buffer.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
