@@ -94,8 +94,8 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     target = f"{new_run_dir(spark, 'lib')}/tripflow.zip"
-    from pyarrow import fs
-    filesystem, path = fs.FileSystem.from_uri(target if "://" in target else f"file://{target}")
+    from tripflow.sources.paths import filesystem_for
+    filesystem, path = filesystem_for(target)
     filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
     with filesystem.open_output_stream(path) as out:
         out.write(buffer.getvalue())

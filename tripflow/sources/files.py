@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripflow.sources.paths import filesystem_for
+
 # Suffixes and the reader each one selects.
 FORMAT_BY_SUFFIX = {".parquet": "parquet", ".csv": "csv", ".csv.gz": "csv"}
 
@@ -30,22 +32,57 @@ def scan_parquet(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.parquet(*([paths] if isinstance(paths, str) else list(paths)))
 
 
+def csv_header(uri: str) -> tuple[str, ...]:
+    """Column names in the first line of a CSV file (gzip included)."""
+    import gzip
+    import io
+
+    filesystem, path = filesystem_for(uri)
+    with filesystem.open_input_stream(path) as raw:
+        stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
+        line = io.TextIOWrapper(stream, encoding="utf-8").readline()
+    return tuple(name.strip().strip('"') for name in line.rstrip("\r\n").split(","))
+
+
 def scan_csv_typed(spark: SparkSession, paths: str | Sequence[str],
                    schema: T.StructType, with_file_name: bool = False) -> DataFrame:
     """Headed CSV (gzip included) read with a declared schema, failing on bad values.
 
-    Fields are bound by header name, so a file whose columns come in another
-    order still reads correctly; an empty field is NULL.
+    Fields are bound by header name: files are grouped by their header line
+    (one line per file is read to find it) and each group is read with the
+    declared types in that group's column order, so a file whose columns
+    come in another order still reads correctly. Header columns that are not
+    declared are read as text and dropped; declared columns a file lacks are
+    NULL. An empty field is NULL.
     """
-    reader = (spark.read.schema(schema)
+    files = [r.path for r in list_files(spark, paths).collect()]
+    declared = {f.name: f.dataType for f in schema.fields}
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for uri in sorted(files):
+        groups.setdefault(csv_header(uri), []).append(uri)
+    frames = []
+    for header, uris in groups.items():
+        file_schema = T.StructType([T.StructField(n, declared.get(n, T.StringType()), True)
+                                    for n in header])
+        df = (spark.read.schema(file_schema)
               .option("header", True)
               .option("enforceSchema", False)
               .option("mode", "FAILFAST")
-              .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"))
-    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
-    if with_file_name:
-        df = df.select(file_name_col().alias("filename"), *[F.col(c) for c in schema.names])
-    return df
+              .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+              .csv(uris))
+        cols = [F.col(f"`{n}`") if n in header else F.lit(None).cast(t).alias(n)
+                for n, t in declared.items()]
+        if with_file_name:
+            cols = [file_name_col().alias("filename"), *cols]
+        frames.append(df.select(*cols))
+    if not frames:
+        empty = spark.createDataFrame([], schema)
+        return empty.select(F.lit(None).cast("string").alias("filename"), "*") \
+            if with_file_name else empty
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
 
 
 def scan_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -83,11 +120,14 @@ def suffix_format(name: str) -> str | None:
     return None
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(path, name) of every file under ``folder``, listed by Spark."""
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """(path, name) of every file under the given folders, files or globs.
+
+    Only the listing is read; file contents are pruned away.
+    """
     listing = (spark.read.format("binaryFile")
                .option("recursiveFileLookup", True)
-               .load(folder)
+               .load([paths] if isinstance(paths, str) else list(paths))
                .select("path"))
     return listing.select("path", F.element_at(F.split("path", "/"), -1).alias("name"))
 

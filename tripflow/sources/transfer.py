@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from tripflow.session import ship_package
+from tripflow.sources.paths import filesystem_for
 
 CHUNK = 8 * 1024 * 1024
 
@@ -26,10 +27,7 @@ STATUS_SCHEMA = ("file_name string, source_uri string, target_uri string, status
 
 
 def _filesystem(uri: str):
-    from pyarrow import fs
-    if "://" not in uri:
-        return fs.LocalFileSystem(), uri
-    return fs.FileSystem.from_uri(uri)
+    return filesystem_for(uri)
 
 
 def _open_source(uri: str):
