@@ -249,16 +249,42 @@ def unaccepted_payment_codes(staged: DataFrame, lookup: DataFrame) -> DataFrame:
     return offending.groupBy("payment_type").agg(F.count(F.lit(1)).alias("failures"))
 
 
-def approx_daily_distinct_trips(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct row ids per taxi type and pickup day (HyperLogLog++).
+# Groups estimated below this many ids are counted exactly instead.
+EXACT_BELOW = 1000
 
-    With a relative standard deviation of 1%, an estimate beyond 5% of the
-    exact count is a five-sigma event; small groups are counted exactly by
-    the sketch's sparse mode.
+
+def approx_daily_distinct_trips(trips: DataFrame, rsd: float = 0.01,
+                                exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct row ids per taxi type and pickup day, within 5% of the exact count.
+
+    Every group is first estimated with a HyperLogLog++ sketch (relative
+    standard deviation ``rsd``), which merges map-side and keeps a fixed
+    memory per group however many trips it holds. A sketch can undercount a
+    small group when two ids share a register, and one lost id is already
+    more than 5% of a group of twenty; so groups estimated below
+    ``exact_below`` ids are counted exactly by a second pass over their rows
+    only. Above that size a 5% error is a five-sigma event for the sketch.
     """
-    return (trips.groupBy("taxi_type", F.to_date("pickup_datetime").alias("trip_date"))
-                 .agg(F.approx_count_distinct(row_id_hex(), rsd).cast("double")
-                      .alias("approx_distinct_trips")))
+    keyed = trips.select("taxi_type", F.to_date("pickup_datetime").alias("trip_date"),
+                         row_id_hex().alias("row_id"))
+    keys = ["taxi_type", "trip_date"]
+    estimates = keyed.groupBy(*keys).agg(
+        F.approx_count_distinct("row_id", rsd).alias("estimate"))
+    small = estimates.where(F.col("estimate") < exact_below).select(*keys)
+    exact = (keyed.join(bounded_broadcast(small), null_safe_keys(keyed, small, keys),
+                        "left_semi")
+                  .groupBy(*keys).agg(F.count_distinct("row_id").alias("exact")))
+    joined = estimates.join(exact, null_safe_keys(estimates, exact, keys), "left")
+    return joined.select(*[estimates[k] for k in keys],
+                         F.coalesce(exact["exact"], estimates["estimate"]).cast("double")
+                          .alias("approx_distinct_trips"))
+
+
+def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    cond = left[keys[0]].eqNullSafe(right[keys[0]])
+    for k in keys[1:]:
+        cond = cond & left[k].eqNullSafe(right[k])
+    return cond
 
 
 def file_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,7 +104,8 @@ def embed_documents(documents: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame
     counts = (tokens.withColumn("slot", F.when(F.col("term").isNotNull(), slot))
                     .groupBy("doc_id", "slot").agg(F.count("term").alias("n")))
     vectors = counts.groupBy("doc_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("m"),
+        F.map_from_entries(F.collect_list(
+            F.when(F.col("slot").isNotNull(), F.struct("slot", "n")))).alias("m"),
         F.sqrt(F.sum(F.col("n") * F.col("n")).cast("double")).alias("length"))
     dense = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
                         lambda i: F.coalesce(F.col("m")[i], F.lit(0)).cast("double"))
