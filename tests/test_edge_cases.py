@@ -85,10 +85,10 @@ def test_insert_only_merge_is_repeatable_and_keeps_batch_duplicates(spark):
     ensure_table(wh, "t", HASHED_TRIP)
     first = _hashed(trips(spark, trip(), trip(), trip(pu_location_id=11)), "f1",
                     "2019-11-01 00:00:00")
-    assert insert_new_ids(wh, "t", first).count() == 3
-    assert insert_new_ids(wh, "t", first).count() == 0
+    assert insert_new_ids(wh, "t", first) == 3
+    assert insert_new_ids(wh, "t", first) == 0
     later = _hashed(trips(spark, trip(), trip(pu_location_id=12)), "f2", "2019-12-01 00:00:00")
-    assert insert_new_ids(wh, "t", later).count() == 1
+    assert insert_new_ids(wh, "t", later) == 1
     assert wh.read("t").count() == 4
 
 

@@ -156,7 +156,7 @@ def test_loading_deliveries_in_any_split_equals_one_by_one(spark, spec):
     for delivery in range(3):
         insert_new_ids(wh, "one", rows.where(F.dayofmonth("extracted_at") == 1 + delivery))
     insert_new_ids(wh, "all", rows)
-    assert insert_new_ids(wh, "all", rows).count() == 0
+    assert insert_new_ids(wh, "all", rows) == 0
     assert sorted(map(tuple, wh.read("one").collect())) == sorted(map(tuple, wh.read("all").collect()))
 
 

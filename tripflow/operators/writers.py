@@ -363,10 +363,10 @@ def merge_upsert(wh: Warehouse, table: str, source: DataFrame,
     matched table rows, so a row that moves to another partition leaves its
     old partition too.
     """
-    dupes = source.groupBy(*keys).count().where("count > 1")
+    staged = materialize(_in_table_order(wh, table, source), wh.scratch(f"{table}-source"))
+    dupes = staged.groupBy(*keys).count().where("count > 1")
     if not dupes.limit(1).isEmpty():
         raise DuplicateKeyError(f"source rows repeat a key of {table}")
-    staged = materialize(_in_table_order(wh, table, source), wh.scratch(f"{table}-source"))
     target = wh.read(table)
     src_keys = staged.select(*keys)
     cols = wh.partition_columns(table)

@@ -33,7 +33,6 @@ from tripflow.plans.reports import build_daily_fare_report
 from tripflow.plans.staging import (STAGED_TABLE_SCHEMA, WIDE_KEY, WINDOW_END, WINDOW_START,
                                     pickup_month, stage_trips_wide, write_staged_window)
 from tripflow.schemas import CANONICAL_TRIP, CANONICAL_TRIP_DDL, HASHED_TRIP, PARTITIONED_TRIP, STAGED_TRIP, struct
-from tripflow.session import materialize
 from tripflow.sources.tables import read_table, trip_tables
 
 SERVICES = ("yellow", "green")
@@ -76,7 +75,7 @@ def hashed_rows(rows: DataFrame) -> DataFrame:
 
 def insert_new_ids(wh: Warehouse, table: str, batch: DataFrame, key: str = "unique_row_id",
                    order: Sequence[str] = ("extracted_at", "filename"),
-                   prune_by: str | None = None) -> DataFrame:
+                   prune_by: str | None = None) -> int:
     """Insert-only merge of one or many deliveries, as if loaded one by one.
 
     A batch row is stored when its id is absent from the table and no
@@ -84,9 +83,13 @@ def insert_new_ids(wh: Warehouse, table: str, batch: DataFrame, key: str = "uniq
     earliest delivery holding a new id is stored, repeats included. The
     earliest delivery per id is found by a grouped minimum, which combines
     on the map side, so an id repeated by a third of the rows does not
-    gather on one task. Returns the rows stored by this call.
+    gather on one task. With ``prune_by`` (a partition column the id
+    determines, such as the pickup day) the anti-join also matches on it.
+    The rows are appended straight from the plan (an append may read the
+    table it adds to); returns the number of rows added.
     """
     target = wh.read(table)
+    before = target.count()
     keys = [key] if prune_by is None else [prune_by, key]
     probe = target.select(*keys)
     fresh = batch.join(probe, null_safe_match(batch, probe, keys), "left_anti")
@@ -94,11 +97,8 @@ def insert_new_ids(wh: Warehouse, table: str, batch: DataFrame, key: str = "uniq
                    .agg(F.min(F.struct(*order)).alias("_first"))
                    .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order]))
     kept = fresh.join(firsts, null_safe_match(fresh, firsts, [*keys, *order]), "left_semi")
-    staged = materialize(kept.select(*wh.columns(table), *[c for c in order
-                                                           if c not in wh.columns(table)]),
-                         wh.scratch(f"{table}-new"))
-    append_rows(wh, table, staged.hint("rebalance", prune_by) if prune_by else staged)
-    return staged
+    append_rows(wh, table, kept.hint("rebalance", prune_by) if prune_by else kept)
+    return wh.read(table).count() - before
 
 
 def load_hashed_deliveries(wh: Warehouse, rows: DataFrame, one_by_one: bool = True) -> dict:
@@ -120,10 +120,10 @@ def load_hashed_deliveries(wh: Warehouse, rows: DataFrame, one_by_one: bool = Tr
                 batch = ours.where((F.col("filename") == source_file)
                                    & (F.col("extracted_at") == F.lit(extracted_at)
                                       .cast("timestamp_ntz")))
-                total += insert_new_ids(wh, table, batch).count()
+                total += insert_new_ids(wh, table, batch)
             added[service] = total
         else:
-            added[service] = insert_new_ids(wh, table, ours).count()
+            added[service] = insert_new_ids(wh, table, ours)
     return added
 
 
@@ -198,7 +198,7 @@ def load_partitioned_deliveries(wh: Warehouse, rows: DataFrame) -> dict:
         table = f"{service}_tripdata_by_day"
         ensure_table(wh, table, PARTITIONED_TABLE, partition_by=["pickup_date"])
         batch = partitioned_rows(rows.where(F.col("taxi_type") == service))
-        added[service] = insert_new_ids(wh, table, batch, prune_by="pickup_date").count()
+        added[service] = insert_new_ids(wh, table, batch, prune_by="pickup_date")
     return added
 
 
