@@ -167,3 +167,16 @@ def test_staging_does_not_depend_on_input_partitioning(spark, small_dir):
     b = sorted(map(tuple, stage_trips_wide(raw.repartition(3, "fare_amount"), lookup).collect()),
                key=str)
     assert a == b
+
+
+def test_sketched_groups_stay_within_five_percent(spark, data_root):
+    """With the exact cut lowered to 100, groups of 100+ rows go through the sketch."""
+    trips = conform_trips(trip_tables(spark, f"{data_root}/sf0.1"))
+    sketched = {(r[0], r[1]): r[2] for r in
+                analytics.approx_daily_distinct_trips(trips, exact_below=100).collect()}
+    exact = {(r[0], r[1]): r[2] for r in
+             analytics.approx_daily_distinct_trips(trips, exact_below=10**12).collect()}
+    assert set(sketched) == set(exact)
+    assert any(n >= 100 for n in exact.values())
+    for key, n in exact.items():
+        assert abs(sketched[key] - n) <= 0.05 * n

@@ -34,12 +34,11 @@ def scan_parquet(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def csv_header(uri: str) -> tuple[str, ...]:
     """Column names in the first line of a CSV file (gzip included)."""
-    import gzip
     import io
 
     filesystem, path = filesystem_for(uri)
-    with filesystem.open_input_stream(path) as raw:
-        stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
+    # The stream is decompressed according to the file suffix (.gz, .bz2, ...).
+    with filesystem.open_input_stream(path, compression="detect") as stream:
         line = io.TextIOWrapper(stream, encoding="utf-8").readline()
     return tuple(name.strip().strip('"') for name in line.rstrip("\r\n").split(","))
 
