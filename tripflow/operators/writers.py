@@ -282,34 +282,68 @@ def _partition_match(cols: Sequence[str], touched: list[dict]) -> Column:
         for spec in touched])
 
 
+_OUTSIDE = "row outside the replaced window"
+
+
+def _guard_window(batch: DataFrame, ts_col: str, start: TimeLike, end: TimeLike) -> DataFrame:
+    """The batch with a check that fails the writing job on any row outside the window.
+
+    The check runs inside the write, so a violating batch costs no extra pass;
+    a failed job commits no file.
+    """
+    window = in_window(F.col(ts_col), start, end)
+    message = F.lit(f"{_OUTSIDE} [{start}, {end})")
+    return batch.withColumn(ts_col, F.when(window, F.col(ts_col))
+                            .otherwise(F.raise_error(message)))
+
+
+def _rejecting_outside(write):
+    """Run a write, turning a window-check failure into ``WindowViolation``."""
+    try:
+        return write()
+    except Exception as exc:
+        if _OUTSIDE in str(exc):
+            raise WindowViolation(str(exc).split("\n")[0]) from exc
+        raise
+
+
 def replace_time_window(wh: Warehouse, table: str, batch: DataFrame, ts_col: str,
                         start: TimeLike, end: TimeLike,
                         partition_filter: Column | None = None) -> DataFrame:
     """Delete table rows with ``ts_col`` in ``[start, end)`` and insert ``batch``.
 
-    Rows outside the window never change. A batch row outside the window is
-    rejected before anything is written. On a partitioned table only the
-    partitions holding window rows or batch rows are rewritten; partitions
-    the window empties are dropped.
+    Rows outside the window never change. A batch row outside the window (or
+    without a time) fails the run before any file is committed. When the
+    table holds no row of the window the batch is appended directly;
+    otherwise, on a partitioned table, only the partitions holding window
+    rows or batch rows are rewritten and partitions the window empties are
+    dropped. ``partition_filter``, a predicate on the partition columns implied
+    by the window, lets the scan of the table skip every other partition.
     """
     window = in_window(F.col(ts_col), start, end)
-    staged_batch = materialize(batch, wh.scratch(f"{table}-batch"))
-    if not staged_batch.where(~window | F.col(ts_col).isNull()).limit(1).isEmpty():
-        raise WindowViolation(f"batch rows outside [{start}, {end}) for {table}")
+    guarded = _guard_window(batch, ts_col, start, end)
     target = wh.read(table)
     cols = wh.partition_columns(table)
+    scoped = target if partition_filter is None else target.where(partition_filter)
+    if cols:
+        in_target = _partition_values(scoped.where(window), cols)
+        nothing_to_delete = not in_target
+    else:
+        in_target = []
+        nothing_to_delete = scoped.where(window).limit(1).isEmpty()
+    if nothing_to_delete:
+        # Appending keeps every row outside the window.
+        _rejecting_outside(lambda: append_rows(
+            wh, table, guarded.hint("rebalance", *cols) if cols else guarded))
+        return wh.read(table)
+    staged_batch = _rejecting_outside(
+        lambda: materialize(guarded, wh.scratch(f"{table}-batch")))
     if not cols:
         survivors = target.where(~window | F.col(ts_col).isNull())
         rows = materialize(survivors.unionByName(_in_table_order(wh, table, staged_batch)),
                            wh.scratch(f"{table}-rows"))
         _rewrite_whole(wh, table, rows)
         return wh.read(table)
-    scoped = target if partition_filter is None else target.where(partition_filter)
-    in_target = _partition_values(scoped.where(window), cols)
-    if not in_target:
-        # Nothing to delete: appending keeps every row outside the window.
-        append_rows(wh, table, staged_batch.hint("rebalance", *cols))
-        return wh.read(table)
     touched = in_target + [p for p in _partition_values(staged_batch, cols)
                            if p not in in_target]
     survivors = target.where(_partition_match(cols, touched) & ~window)
@@ -355,13 +389,15 @@ class DuplicateKeyError(ValueError):
 
 
 def merge_upsert(wh: Warehouse, table: str, source: DataFrame,
-                 keys: Sequence[str]) -> DataFrame:
+                 keys: Sequence[str], partitions_from_source: bool = False) -> DataFrame:
     """Replace table rows matching a source key and insert unmatched source rows.
 
     A source with a repeated key is rejected. On a partitioned table the
     rewritten partitions are those of the source rows and those of the
     matched table rows, so a row that moves to another partition leaves its
-    old partition too.
+    old partition too. ``partitions_from_source`` states that the key
+    determines the partition (rows cannot move), so only the source's
+    partitions are read and rewritten.
     """
     staged = materialize(_in_table_order(wh, table, source), wh.scratch(f"{table}-source"))
     dupes = staged.groupBy(*keys).count().where("count > 1")
@@ -375,9 +411,12 @@ def merge_upsert(wh: Warehouse, table: str, source: DataFrame,
         rows = materialize(survivors.unionByName(staged), wh.scratch(f"{table}-rows"))
         _rewrite_whole(wh, table, rows)
         return wh.read(table)
-    matched = target.join(src_keys, null_safe_match(target, src_keys, keys), "left_semi")
-    touched_df = matched.select(*cols).unionByName(staged.select(*cols)).distinct()
-    touched = _partition_values(touched_df, cols)
+    if partitions_from_source:
+        touched = _partition_values(staged, cols)
+    else:
+        matched = target.join(src_keys, null_safe_match(target, src_keys, keys), "left_semi")
+        touched_df = matched.select(*cols).unionByName(staged.select(*cols)).distinct()
+        touched = _partition_values(touched_df, cols)
     scope = target.where(_partition_match(cols, touched))
     survivors = scope.join(src_keys, null_safe_match(scope, src_keys, keys), "left_anti")
     rows = materialize(survivors.unionByName(staged), wh.scratch(f"{table}-rows"))

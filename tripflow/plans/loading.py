@@ -65,17 +65,25 @@ def first_delivery_flag(rows: DataFrame) -> DataFrame:
 
 # --- Hashed (seven-field id) insert-only loads ----------------------------------------
 
+# The hashed tables are partitioned by pickup month. The id hashes the pickup
+# time, so one id always falls in one month, and a load only reads the months
+# its own rows fall in.
+HASHED_TABLE = struct(", ".join(f"{f.name} {f.dataType.simpleString()}"
+                                for f in HASHED_TRIP.fields) + ", pickup_month date")
+
+
 def hashed_rows(rows: DataFrame) -> DataFrame:
     """Delivery rows stamped with the seven-field hex id and their file name."""
     return rows.select(row_id_hex(SEVEN_FIELDS).alias("unique_row_id"),
                        F.col("source_file").alias("filename"),
                        *[c for c in HASHED_TRIP.fieldNames()[2:]],
+                       F.trunc("pickup_datetime", "month").alias("pickup_month"),
                        "extracted_at")
 
 
 def insert_new_ids(wh: Warehouse, table: str, batch: DataFrame, key: str = "unique_row_id",
                    order: Sequence[str] = ("extracted_at", "filename"),
-                   prune_by: str | None = None) -> int:
+                   prune_by: str | None = None, count: bool = True) -> int | None:
     """Insert-only merge of one or many deliveries, as if loaded one by one.
 
     A batch row is stored when its id is absent from the table and no
@@ -86,23 +94,32 @@ def insert_new_ids(wh: Warehouse, table: str, batch: DataFrame, key: str = "uniq
     gather on one task. With ``prune_by`` (a partition column the id
     determines, such as the pickup day) the anti-join also matches on it.
     The rows are appended straight from the plan (an append may read the
-    table it adds to); returns the number of rows added.
+    table it adds to); returns the number of rows added, or None without
+    ``count``.
     """
     target = wh.read(table)
-    before = target.count()
+    before = target.count() if count else 0
     keys = [key] if prune_by is None else [prune_by, key]
     probe = target.select(*keys)
+    if prune_by is not None:
+        # Only the partitions the batch falls in can hold its ids (a bounded list).
+        parts = [r[0] for r in batch.select(prune_by).distinct().collect()]
+        probe = probe.where(F.col(prune_by).isin([p for p in parts if p is not None])
+                            | (F.col(prune_by).isNull() if None in parts else F.lit(False)))
     fresh = batch.join(probe, null_safe_match(batch, probe, keys), "left_anti")
     firsts = (fresh.groupBy(*keys)
                    .agg(F.min(F.struct(*order)).alias("_first"))
                    .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order]))
     kept = fresh.join(firsts, null_safe_match(fresh, firsts, [*keys, *order]), "left_semi")
     append_rows(wh, table, kept.hint("rebalance", prune_by) if prune_by else kept)
-    return wh.read(table).count() - before
+    return wh.read(table).count() - before if count else None
 
 
 def load_hashed_deliveries(wh: Warehouse, rows: DataFrame, one_by_one: bool = True) -> dict:
-    """Load every delivery into its service's hashed table; returns rows added per service.
+    """Load every delivery into its service's hashed table.
+
+    Returns the rows added per service (None when loaded one by one, where
+    counting after every delivery would cost a pass per delivery).
 
     ``one_by_one`` loads each delivery as its own merge, in extraction order,
     as a monthly scheduled load would; otherwise all deliveries of a service
@@ -111,25 +128,24 @@ def load_hashed_deliveries(wh: Warehouse, rows: DataFrame, one_by_one: bool = Tr
     added = {}
     for service in SERVICES:
         table = f"{service}_tripdata"
-        ensure_table(wh, table, HASHED_TRIP)
+        ensure_table(wh, table, HASHED_TABLE, partition_by=["pickup_month"])
         ours = hashed_rows(rows.where(F.col("taxi_type") == service))
         if one_by_one:
-            total = 0
-            for _, source_file, extracted_at in [d for d in delivery_list(
-                    rows.where(F.col("taxi_type") == service))]:
+            for _, source_file, extracted_at in delivery_list(
+                    rows.where(F.col("taxi_type") == service)):
                 batch = ours.where((F.col("filename") == source_file)
                                    & (F.col("extracted_at") == F.lit(extracted_at)
                                       .cast("timestamp_ntz")))
-                total += insert_new_ids(wh, table, batch)
-            added[service] = total
+                insert_new_ids(wh, table, batch, prune_by="pickup_month", count=False)
+            added[service] = None
         else:
-            added[service] = insert_new_ids(wh, table, ours)
+            added[service] = insert_new_ids(wh, table, ours, prune_by="pickup_month")
     return added
 
 
 def hashed_tables(wh: Warehouse) -> DataFrame:
     """Every stored row of the service tables, with its service."""
-    frames = [wh.read(f"{s}_tripdata").select(F.lit(s).alias("service"), "*")
+    frames = [wh.read(f"{s}_tripdata").select(F.lit(s).alias("service"), *HASHED_TRIP.names)
               for s in SERVICES]
     return frames[0].unionByName(frames[1])
 
@@ -257,7 +273,8 @@ def merge_upsert_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target = stage_trips_wide(flagged.where("is_first_delivery"), lookup)
     write_staged_window(wh, target, WINDOW_START, WINDOW_END)
     source = stage_trips_wide(flagged.where(~F.col("is_first_delivery")), lookup)
-    merge_upsert(wh, "trips", source.withColumn("pickup_month", pickup_month()), WIDE_KEY)
+    merge_upsert(wh, "trips", source.withColumn("pickup_month", pickup_month()), WIDE_KEY,
+                 partitions_from_source=True)
     return wh.read("trips").select(*STAGED_TRIP.fieldNames())
 
 

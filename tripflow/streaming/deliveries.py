@@ -28,10 +28,10 @@ from tripflow.functions.rowid import SEVEN_FIELDS, row_id_hex
 from tripflow.operators.conform import conform_trip_layout
 from tripflow.operators.writers import (Warehouse, delete_insert, ensure_table, merge_upsert,
                                         replace_where)
-from tripflow.plans.loading import LANDED_TRIP, hashed_rows, insert_new_ids
+from tripflow.plans.loading import HASHED_TABLE, LANDED_TRIP, hashed_rows, insert_new_ids
 from tripflow.plans.reports import daily_fare_report
 from tripflow.plans.staging import WINDOW_END, WINDOW_START, stage_trips_wide
-from tripflow.schemas import DAILY_FARE_REPORT, GREEN_FILE, HASHED_TRIP, YELLOW_FILE, struct
+from tripflow.schemas import DAILY_FARE_REPORT, GREEN_FILE, YELLOW_FILE, struct
 from tripflow.functions.time import in_window
 
 # Landed file layout of each service: its file columns plus provenance.
@@ -75,13 +75,14 @@ def hashed_load_handler(wh: Warehouse, services=("yellow", "green")
                         ) -> Callable[[DataFrame, int], None]:
     """Merge each micro-batch into the services' hashed tables, insert-only."""
     for service in services:
-        ensure_table(wh, f"{service}_tripdata", HASHED_TRIP)
+        ensure_table(wh, f"{service}_tripdata", HASHED_TABLE, partition_by=["pickup_month"])
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         for service in services:
             rows = batch.where(F.col("taxi_type") == service)
             if not rows.limit(1).isEmpty():
-                insert_new_ids(wh, f"{service}_tripdata", hashed_rows(rows))
+                insert_new_ids(wh, f"{service}_tripdata", hashed_rows(rows),
+                               prune_by="pickup_month", count=False)
     return handle
 
 
@@ -101,10 +102,7 @@ DEDUP_TABLE = struct(
     "unique_row_id string, vendor_id bigint, pickup_datetime timestamp_ntz, "
     "dropoff_datetime timestamp_ntz, pu_location_id bigint, do_location_id bigint, "
     "fare_amount double, trip_distance double, tip_amount double, total_amount double, "
-    "extracted_at timestamp_ntz, id_bucket int")
-# Ids are spread over this many partitions of the deduplicated table, so a batch
-# rewrites only the buckets its ids fall in.
-ID_BUCKETS = 64
+    "extracted_at timestamp_ntz, pickup_month date")
 
 
 def _preference() -> list[str]:
@@ -129,25 +127,27 @@ def best_per_id(rows: DataFrame) -> DataFrame:
 
 def dedup_handler(wh: Warehouse, table: str = "trips_dedup") -> Callable[[DataFrame, int], None]:
     """Fold each micro-batch into the table of preferred rows per id."""
-    ensure_table(wh, table, DEDUP_TABLE, partition_by=["id_bucket"])
+    # Partitioned by pickup month: the id hashes the pickup time, so every row
+    # of an id lives in one month, and a batch rewrites only its own months.
+    ensure_table(wh, table, DEDUP_TABLE, partition_by=["pickup_month"])
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(row_id_hex(SEVEN_FIELDS).alias("unique_row_id"),
                             *[c for c in DEDUP_COLUMNS if c != "unique_row_id"])
         fresh = best_per_id(rows)
-        current = wh.read(table).join(fresh.select("unique_row_id"), "unique_row_id",
-                                      "left_semi")
+        months = [r[0] for r in fresh.select(F.trunc("pickup_datetime", "month"))
+                  .distinct().collect()]
+        stored = wh.read(table).where(F.col("pickup_month").isin([m for m in months if m])
+                                      | F.col("pickup_month").isNull())
+        current = stored.join(fresh.select("unique_row_id"), "unique_row_id", "left_semi")
         merged = best_per_id(current.select(*DEDUP_COLUMNS).unionByName(
             fresh.select(*DEDUP_COLUMNS)))
-        merge_upsert(wh, table, merged.withColumn("id_bucket", id_bucket()), ["unique_row_id"])
+        merge_upsert(wh, table,
+                     merged.withColumn("pickup_month", F.trunc("pickup_datetime", "month")),
+                     ["unique_row_id"], partitions_from_source=True)
     return handle
 
 
-def id_bucket():
-    """Partition of an id in the deduplicated table."""
-    return F.pmod(F.xxhash64("unique_row_id"), F.lit(ID_BUCKETS)).cast("int")
-
-
 def dedup_stream(spark: SparkSession, wh: Warehouse, landing: Mapping[str, str],
                  checkpoint: str, max_files: int = 4) -> StreamingQuery:
     return run_available(delivery_stream(spark, landing, max_files), dedup_handler(wh),
