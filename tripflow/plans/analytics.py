@@ -645,3 +645,70 @@ SELECT 'green', source_file, COUNT(*), COUNT(DISTINCT extracted_at) FROM green_t
 UNION ALL
 SELECT 'fhv', source_file, COUNT(*), 1 FROM fhv_trips GROUP BY 1, 2
 """
+
+
+# --- Further questions over staged trips ----------------------------------------------
+
+def hourly_zone_demand(staged: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and mean fare per service, pickup zone name and hour of day.
+
+    Aggregated on zone ids first (the zone lookup is joined to the small
+    aggregate, not to every trip), then merged by name, since several ids
+    can share one name.
+    """
+    by_id = (staged.groupBy("taxi_type", "pu_location_id",
+                            F.hour("pickup_datetime").alias("pickup_hour"))
+                   .agg(F.count(F.lit(1)).alias("trips"),
+                        F.sum(F.col("fare_amount").cast("decimal(38,9)")).alias("_fares")))
+    named = lookup_join(by_id, zone_names(zones, "_zid", "pickup_zone"), "pu_location_id", "_zid")
+    return (named.groupBy("taxi_type", "pickup_zone", "pickup_hour")
+                 .agg(F.sum("trips").alias("trips"),
+                      F.round(F.sum("_fares") / F.sum("trips"), 2).cast("double")
+                       .alias("avg_fare")))
+
+
+def tip_share_by_payment(staged: DataFrame) -> DataFrame:
+    """Per service, pickup month and payment name: trips, tipped trips, and tips as a
+    share of fares (NULL when the fares sum to zero)."""
+    fares = F.sum(F.col("fare_amount").cast("decimal(38,9)"))
+    tips = F.sum(F.col("tip_amount").cast("decimal(38,9)"))
+    return (staged.groupBy("taxi_type", F.trunc("pickup_datetime", "month").alias("pickup_month"),
+                           "payment_type_name")
+                  .agg(F.count(F.lit(1)).alias("trips"),
+                       F.count_if(F.col("tip_amount") > 0).alias("tipped_trips"),
+                       F.round(F.when(fares != 0, tips / fares), 4).cast("double")
+                        .alias("tip_share")))
+
+
+def hourly_zone_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand by zone and hour of day over staged trips of 2019-2020."""
+    staged = stage_trips_wide(conform_trips(trip_tables(spark, data_dir)),
+                              read_table(spark, data_dir, "payment_types"))
+    return hourly_zone_demand(staged, read_table(spark, data_dir, "taxi_zones"))
+
+
+def tip_share_by_payment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tipping by payment method and month over staged trips of 2019-2020."""
+    staged = stage_trips_wide(conform_trips(trip_tables(spark, data_dir)),
+                              read_table(spark, data_dir, "payment_types"))
+    return tip_share_by_payment(staged)
+
+
+HOURLY_ZONE_DEMAND_SQL = f"""
+SELECT s.taxi_type, z.Zone AS pickup_zone, hour(s.pickup_datetime) AS pickup_hour,
+       COUNT(*) AS trips,
+       CAST(sign(SUM(CAST(ROUND(s.fare_amount * 100) AS HUGEINT)))
+            * ((2 * abs(SUM(CAST(ROUND(s.fare_amount * 100) AS HUGEINT))) + COUNT(*))
+               // (2 * COUNT(*))) AS DOUBLE) / 100 AS avg_fare
+FROM ({STAGED_TRIPS_WIDE_SQL}) s LEFT JOIN taxi_zones z ON s.pu_location_id = z.LocationID
+GROUP BY 1, 2, 3
+"""
+
+TIP_SHARE_BY_PAYMENT_SQL = f"""
+SELECT taxi_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+       payment_type_name, COUNT(*) AS trips,
+       COUNT(*) FILTER (WHERE tip_amount > 0) AS tipped_trips,
+       CAST(ROUND(SUM(CAST(tip_amount AS DECIMAL(38,9)))
+                  / NULLIF(SUM(CAST(fare_amount AS DECIMAL(38,9))), 0), 4) AS DOUBLE) AS tip_share
+FROM ({STAGED_TRIPS_WIDE_SQL}) GROUP BY 1, 2, 3
+"""
