@@ -19,6 +19,7 @@ thing brought to the driver; all rows stay in Spark.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,24 +94,30 @@ def insert_new_ids(wh: Warehouse, table: str, batch: DataFrame, key: str = "uniq
     on the map side, so an id repeated by a third of the rows does not
     gather on one task. With ``prune_by`` (a partition column the id
     determines, such as the pickup day) the anti-join also matches on it.
-    The rows are appended straight from the plan (an append may read the
-    table it adds to); returns the number of rows added, or None without
-    ``count``.
+    The key must not be NULL (a row id never is). The rows are appended
+    straight from the plan (an append may read the table it adds to);
+    returns the number of rows added, or None without ``count``.
     """
     target = wh.read(table)
     before = target.count() if count else 0
-    keys = [key] if prune_by is None else [prune_by, key]
-    probe = target.select(*keys)
+    probe = target.select(key)
     if prune_by is not None:
         # Only the partitions the batch falls in can hold its ids (a bounded list).
         parts = [r[0] for r in batch.select(prune_by).distinct().collect()]
-        probe = probe.where(F.col(prune_by).isin([p for p in parts if p is not None])
-                            | (F.col(prune_by).isNull() if None in parts else F.lit(False)))
-    fresh = batch.join(probe, null_safe_match(batch, probe, keys), "left_anti")
-    firsts = (fresh.groupBy(*keys)
+        scope = F.col(prune_by).isin([p for p in parts if p is not None])
+        if None in parts:
+            scope = scope | F.col(prune_by).isNull()
+        probe = target.where(scope).select(key)
+    # Ids are never NULL, so plain equality joins keep one hash partitioning on
+    # the id for the anti-join, the grouping and the semi-join.
+    fresh = batch.join(probe, key, "left_anti")
+    firsts = (fresh.groupBy(key)
                    .agg(F.min(F.struct(*order)).alias("_first"))
-                   .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order]))
-    kept = fresh.join(firsts, null_safe_match(fresh, firsts, [*keys, *order]), "left_semi")
+                   .select(F.col(key).alias("_first_key"), "_first"))
+    earliest = [F.col(c).eqNullSafe(F.col(f"_first.{c}")) for c in order]
+    kept = (fresh.join(firsts, fresh[key] == firsts["_first_key"])
+                 .where(reduce(lambda a, b: a & b, earliest))
+                 .drop("_first_key", "_first"))
     append_rows(wh, table, kept.hint("rebalance", prune_by) if prune_by else kept)
     return wh.read(table).count() - before if count else None
 
