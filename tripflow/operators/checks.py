@@ -92,6 +92,12 @@ def scalar_check(value: DataFrame, expected: object, table_name: str,
     ).withColumn("passed", F.col("failures") == 0)
 
 
+def query_check(spark, sql: str, expected: object, table_name: str, check_name: str,
+                args: dict | None = None) -> DataFrame:
+    """A custom check written as one-value SQL, with named parameters."""
+    return scalar_check(spark.sql(sql, args=args), expected, table_name, check_name)
+
+
 def row_count_check(df: DataFrame, table_name: str, op: str = ">", bound: int = 0,
                     check_name: str | None = None) -> DataFrame:
     """The custom check ``row count <op> bound`` must be true."""
