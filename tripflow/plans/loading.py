@@ -32,7 +32,8 @@ from tripflow.operators.writers import (Warehouse, append_rows, delete_insert, e
                                         full_refresh, merge_upsert, null_safe_match)
 from tripflow.plans.reports import build_daily_fare_report
 from tripflow.plans.staging import (STAGED_TABLE_SCHEMA, WIDE_KEY, WINDOW_END, WINDOW_START,
-                                    pickup_month, stage_trips_wide, write_staged_window)
+                                    pickup_month, pickup_month_range, stage_trips_wide,
+                                    write_staged_window)
 from tripflow.schemas import CANONICAL_TRIP, CANONICAL_TRIP_DDL, HASHED_TRIP, PARTITIONED_TRIP, STAGED_TRIP, struct
 from tripflow.sources.tables import read_table, trip_tables
 
@@ -338,7 +339,8 @@ def refresh_reports_after_redelivery_job(spark: SparkSession, data_dir: str) ->
     all_rows = rows.drop("is_first_delivery")
     for start, end in affected_windows(rows.where(~F.col("is_first_delivery"))):
         write_staged_window(wh, stage_trips_wide(all_rows, lookup, start, end), start, end)
-        build_daily_fare_report(wh, wh.read("trips").select(*STAGED_TRIP.fieldNames()),
+        window_rows = wh.read("trips").where(pickup_month_range(start, end))
+        build_daily_fare_report(wh, window_rows.select(*STAGED_TRIP.fieldNames()),
                                 start, end)
     return wh.read("daily_fare_report")
 

@@ -102,7 +102,7 @@ def pickup_month(col: str = "pickup_datetime"):
     return F.trunc(F.col(col), "month")
 
 
-def _month_range(start: TimeLike, end: TimeLike):
+def pickup_month_range(start: TimeLike, end: TimeLike):
     """Partition predicate for the pickup months a window can touch."""
     return F.col("pickup_month").between(F.trunc(date_lit(start), "month"),
                                          F.trunc(date_lit(to_datetime(end)), "month"))
@@ -115,7 +115,7 @@ def write_staged_window(wh: Warehouse, staged: DataFrame, start: TimeLike,
                  comments=CANONICAL_TRIP_COMMENTS)
     batch = staged.withColumn("pickup_month", pickup_month())
     return replace_time_window(wh, table, batch, "pickup_datetime", start, end,
-                               partition_filter=_month_range(start, end))
+                               partition_filter=pickup_month_range(start, end))
 
 
 def staged_trip_checks(table: DataFrame, table_name: str = "stage_trips_wide") -> DataFrame:
@@ -156,7 +156,7 @@ def stage_trips_narrow_job(spark: SparkSession, data_dir: str, start: TimeLike =
     stored = replace_time_window(wh, "trips_narrow",
                                  staged.withColumn("pickup_month", pickup_month()),
                                  "pickup_datetime", start, end,
-                                 partition_filter=_month_range(start, end))
+                                 partition_filter=pickup_month_range(start, end))
     dupes = stored.groupBy(*NARROW_KEY).count().where("count > 1")
     C.enforce(C.scalar_check(dupes.agg(F.count(F.lit(1))), 0, "stage_trips_narrow",
                              "composite_key_unique"))
