@@ -180,3 +180,20 @@ def test_sketched_groups_stay_within_five_percent(spark, data_root):
     assert any(n >= 100 for n in exact.values())
     for key, n in exact.items():
         assert abs(sketched[key] - n) <= 0.05 * n
+
+
+def test_keyed_records_are_fetched_and_parsed(spark, tmp_path):
+    """Profile documents made up for the test, one JSON file per handle."""
+    from tripflow.plans.players import latest_profiles, profiles_from_responses
+    from tripflow.sources.transfer import fetch_keyed_records
+    (tmp_path / "alpha.json").write_text(
+        '{"player_key":"alpha","name":"A","followers":3,"country":"NL",'
+        '"fetched_at":"2023-05-01 10:00:00"}')
+    (tmp_path / "beta.json").write_text('{"player_key":"beta","name":null,"followers":1}')
+    keys = spark.createDataFrame([("alpha",), ("beta",), ("gamma",)], "key string")
+    responses = fetch_keyed_records(keys, f"{tmp_path}/{{key}}.json")
+    status = {r.record_key: r.status for r in responses.collect()}
+    assert status == {"alpha": "ok", "beta": "ok", "gamma": "not_found"}
+    players = latest_profiles(profiles_from_responses(responses))
+    got = {r.player_key: (r.name, r.followers) for r in players.collect()}
+    assert got == {"alpha": ("A", 3), "beta": (None, 1)}

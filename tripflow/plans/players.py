@@ -33,6 +33,18 @@ def latest_profiles(profiles: DataFrame) -> DataFrame:
     return keep_first(profiles, ["player_key"], order).select(*PLAYER_COLUMNS)
 
 
+PROFILE_JSON = ("player_key string, name string, title string, country string, "
+                "followers bigint, rating bigint, status string, joined_at timestamp_ntz, "
+                "fetched_at timestamp_ntz")
+
+
+def profiles_from_responses(responses: DataFrame) -> DataFrame:
+    """Profile records parsed from fetched JSON bodies (failed fetches dropped)."""
+    parsed = (responses.where(F.col("status") == "ok")
+              .select(F.from_json("body", PROFILE_JSON).alias("p")))
+    return parsed.where(F.col("p").isNotNull()).select("p.*")
+
+
 def ingest_player_profiles(wh: Warehouse, profiles: DataFrame) -> DataFrame:
     """Replace the players table by the latest record of each player."""
     return replace_table(wh, "players", latest_profiles(profiles))

@@ -131,3 +131,40 @@ def publish_files(fetched: DataFrame, lake: str, retries: int = 3, wait: float =
         F.concat_ws("/", F.lit(lake.rstrip("/")), name_in_lake, "file_name").alias("target_uri"))
     return transfer_files(files, retries=retries, wait=wait, verify=True,
                           parallelism=parallelism)
+
+
+RECORD_SCHEMA = "record_key string, source_uri string, status string, body string, error string"
+
+
+def _read_text(uri: str) -> str:
+    with _open_source(uri) as src:
+        return src.read().decode("utf-8")
+
+
+def fetch_keyed_records(keys: DataFrame, uri_pattern: str, key_col: str = "key",
+                        parallelism: int | None = None) -> DataFrame:
+    """Fetch one document per key from ``uri_pattern`` (``{key}`` is replaced).
+
+    Returns one row per key with the raw body and a status; a failed key
+    never stops the others. Parse the bodies with ``from_json`` and a
+    declared schema.
+    """
+    from pyspark.sql import functions as F
+    ship_package(keys.sparkSession)
+    spread = keys.select(F.col(key_col).cast("string").alias("record_key"))
+    spread = spread.repartition(parallelism or keys.sparkSession.sparkContext.defaultParallelism)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for key in batch["record_key"]:
+                uri = uri_pattern.replace("{key}", str(key))
+                try:
+                    out.append((key, uri, "ok", _read_text(uri), None))
+                except Exception as exc:  # one key's failure is reported, not raised
+                    out.append((key, uri, _classify(exc), None,
+                                f"{type(exc).__name__}: {exc}"[:500]))
+            yield pd.DataFrame(out, columns=["record_key", "source_uri", "status", "body",
+                                             "error"])
+
+    return spread.mapInPandas(run, RECORD_SCHEMA)
