@@ -297,3 +297,11 @@ def test_sql_check_compares_one_value(spark):
     bad = C.query_check(spark, "SELECT COUNT(*) FROM range(3)", 2, "t", "two_rows").first()
     assert ok.passed and ok.failures == 0 and ok.column_name is None
     assert not bad.passed and bad.failures == 1
+
+
+def test_row_count_check_runs_with_column_checks(spark):
+    one = spark.createDataFrame([(5,)], "n bigint")
+    report = {r.check_name: (r.column_name, r.failures) for r in C.run_column_checks(
+        one, "t", [C.positive("n"), C.row_count_above(1), C.row_count_above(0)]).collect()}
+    assert report == {"positive": ("n", 0), "row_count_greater_than_1": (None, 1),
+                      "row_count_greater_than_0": (None, 0)}

@@ -27,7 +27,7 @@ class ColumnCheck:
     """A check whose failures are counted by one aggregate expression."""
 
     check_name: str
-    column: str
+    column: str | None
     failures: Column
 
 
@@ -55,6 +55,12 @@ def accepted_values(column: str, values: Sequence[object]) -> ColumnCheck:
                        F.count_if(~F.col(column).isin(list(values))))
 
 
+def row_count_above(bound: int, check_name: str | None = None) -> ColumnCheck:
+    """The custom check "row count > bound" as an aggregate: 0 or 1 failures."""
+    name = check_name or f"row_count_greater_than_{bound}"
+    return ColumnCheck(name, None, F.when(F.count(F.lit(1)) > bound, 0).otherwise(1))
+
+
 def run_column_checks(df: DataFrame, table_name: str,
                       checks: Sequence[ColumnCheck]) -> DataFrame:
     """Evaluate all column checks of one table in one pass over it."""

@@ -57,12 +57,9 @@ def player_stats(players: DataFrame) -> DataFrame:
 
 def player_stats_checks(stats: DataFrame) -> DataFrame:
     """The five declared checks of the per-name counts."""
-    return C.combine_reports([
-        C.run_column_checks(stats, "player_stats", [
-            C.not_null("name"), C.unique("name"), C.not_null("player_count"),
-            C.positive("player_count")]),
-        C.row_count_check(stats, "player_stats", ">", 1, "row_count_greater_than_one"),
-    ])
+    return C.run_column_checks(stats, "player_stats", [
+        C.not_null("name"), C.unique("name"), C.not_null("player_count"),
+        C.positive("player_count"), C.row_count_above(1, "row_count_greater_than_one")])
 
 
 def build_player_stats(wh: Warehouse, players: DataFrame, enforce: bool = True

@@ -120,10 +120,8 @@ def write_staged_window(wh: Warehouse, staged: DataFrame, start: TimeLike,
 
 def staged_trip_checks(table: DataFrame, table_name: str = "stage_trips_wide") -> DataFrame:
     """Declared checks of the staged table: pickup time present, rows present."""
-    return C.combine_reports([
-        C.run_column_checks(table, table_name, [C.not_null("pickup_datetime")]),
-        C.row_count_check(table, table_name, ">", 0, "row_count_greater_than_zero"),
-    ])
+    return C.run_column_checks(table, table_name, [
+        C.not_null("pickup_datetime"), C.row_count_above(0, "row_count_greater_than_zero")])
 
 
 def build_staged_trips(wh: Warehouse, raw: DataFrame, payment_lookup: DataFrame,
