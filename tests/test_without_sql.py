@@ -8,12 +8,10 @@ import datetime as dt
 import math
 
 import numpy as np
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.conftest import duck
 from tripflow.operators.conform import conform_trips
 from tripflow.operators.writers import Warehouse, ensure_table
 from tripflow.plans import analytics, retrieval, steps

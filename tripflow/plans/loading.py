@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.rowid import FIVE_FIELDS, SEVEN_FIELDS, row_id_binary, row_id_hex
 from tripflow.functions.time import TimeLike, month_windows
-from tripflow.operators.conform import conform_trip_layout, conform_trips
+from tripflow.operators.conform import conform_trips
 from tripflow.operators.joins import bounded_broadcast
 from tripflow.operators.writers import (Warehouse, append_rows, delete_insert, ensure_table,
-                                        full_refresh, merge_upsert, null_safe_match)
+                                        full_refresh, merge_upsert)
 from tripflow.plans.reports import build_daily_fare_report
 from tripflow.plans.staging import (STAGED_TABLE_SCHEMA, WIDE_KEY, WINDOW_END, WINDOW_START,
                                     pickup_month, pickup_month_range, stage_trips_wide,
