@@ -183,13 +183,15 @@ def fare_correction_audit(trips: DataFrame) -> DataFrame:
     """Trips whose fare changed between deliveries of their file."""
     earliest = F.min(F.struct("extracted_at", "fare_amount"))
     latest = F.max(F.struct("extracted_at", "fare_amount"))
+    # Two or more distinct fares is the same as min != max, which needs no
+    # second distinct aggregate (and so no row expansion).
     groups = trips.groupBy(*TRIP_KEY).agg(
         F.count_distinct("extracted_at").alias("deliveries"),
-        F.count_distinct("fare_amount").alias("_fares"),
+        (F.min("fare_amount") != F.max("fare_amount")).alias("_fare_changed"),
         earliest["fare_amount"].alias("first_fare"),
         latest["fare_amount"].alias("last_fare"))
-    return (groups.where((F.col("deliveries") >= 2) & (F.col("_fares") >= 2))
-                  .drop("_fares"))
+    return (groups.where((F.col("deliveries") >= 2) & F.col("_fare_changed"))
+                  .drop("_fare_changed"))
 
 
 def quarantine_rules() -> list[tuple[str, Column]]:
