@@ -20,6 +20,7 @@ from tripflow.plans.staging import stage_trips_wide
 from tripflow.schemas import CANONICAL_TRIP, HASHED_TRIP
 from tripflow.sources.tables import read_table, trip_tables
 from tripflow.sources.transfer import fetch_files, publish_files
+from tripflow.streaming.deliveries import DEDUP_COLUMNS, dedup_handler
 
 
 def test_approximate_distinct_trips_within_five_percent(spark, small_dir):
@@ -158,6 +159,53 @@ def test_loading_deliveries_in_any_split_equals_one_by_one(spark, spec):
     assert sorted(map(tuple, wh.read("one").collect())) == sorted(map(tuple, wh.read("all").collect()))
 
 
+def test_dedup_stream_keeps_preferred_row_in_any_order_and_on_replay(spark):
+    """Deliveries folded out of order, one replayed, equal a brute-force choice per trip.
+
+    Trips repeat across deliveries with other tips and totals (some NULL): the
+    earliest extraction wins, then the smallest values, NULL after all others.
+    """
+    base = {f.name: None for f in LANDED_TRIP.fields}
+
+    def trip(zone, fare, day, tip, total, month=5):
+        row = dict(base, vendor_id=1, pickup_datetime=dt.datetime(2019, month, 1, 8),
+                   dropoff_datetime=dt.datetime(2019, month, 1, 8, 30), pu_location_id=zone,
+                   do_location_id=2, fare_amount=fare, trip_distance=1.5, tip_amount=tip,
+                   total_amount=total, taxi_type="yellow",
+                   extracted_at=dt.datetime(2019, 7, day),
+                   source_file=f"yellow_tripdata_2019-0{month}.parquet")
+        return tuple(row[f.name] for f in LANDED_TRIP.fields)
+
+    deliveries = [
+        [trip(1, 5.0, 1, 1.0, 7.0), trip(1, 5.0, 1, None, 6.0), trip(2, 8.0, 1, 2.0, None)],
+        [trip(1, 5.0, 2, 0.0, 1.0), trip(2, 8.0, 2, 0.5, 9.0), trip(3, 4.0, 2, None, None),
+         trip(4, 6.0, 2, 1.0, 8.0, month=6)],
+        [trip(3, 4.0, 3, 1.0, 5.0), trip(3, 4.0, 3, 1.0, 5.0), trip(2, 8.0, 1, 2.0, 3.0),
+         trip(4, 6.0, 1, None, 8.0, month=6)],
+    ]
+    wh = Warehouse.for_run(spark, "dedup_stream")
+    handle = dedup_handler(wh)
+    for epoch, index in enumerate([1, 0, 2, 0]):
+        handle(spark.createDataFrame(deliveries[index], LANDED_TRIP), epoch)
+
+    names = [f.name for f in LANDED_TRIP.fields]
+    kept = [c for c in DEDUP_COLUMNS if c != "unique_row_id"]
+    order = ["extracted_at", *[c for c in kept if c != "extracted_at"]]
+    groups = {}
+    for row in (dict(zip(names, r)) for d in deliveries for r in d):
+        key = tuple(row[c] for c in ("vendor_id", "pickup_datetime", "dropoff_datetime",
+                                      "pu_location_id", "do_location_id", "fare_amount",
+                                      "trip_distance"))
+        groups.setdefault(key, []).append(row)
+    expected = sorted(
+        tuple(best[c] for c in kept)
+        for best in (min(rows, key=lambda r: [(r[c] is None, r[c] or 0) for c in order])
+                     for rows in groups.values()))
+    stored = wh.read("trips_dedup")
+    assert stored.select("unique_row_id").distinct().count() == stored.count() == len(groups)
+    assert sorted(tuple(r) for r in stored.select(*kept).collect()) == expected
+
+
 def test_staging_does_not_depend_on_input_partitioning(spark, small_dir):
     raw = conform_trips(trip_tables(spark, small_dir))
     lookup = read_table(spark, small_dir, "payment_types")

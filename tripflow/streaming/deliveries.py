@@ -32,6 +32,7 @@ from tripflow.plans.loading import HASHED_TABLE, LANDED_TRIP, hashed_rows, inser
 from tripflow.plans.reports import daily_fare_report
 from tripflow.plans.staging import WINDOW_END, WINDOW_START, stage_trips_wide
 from tripflow.schemas import DAILY_FARE_REPORT, GREEN_FILE, YELLOW_FILE, struct
+from tripflow.session import materialize
 from tripflow.functions.time import in_window
 
 # Landed file layout of each service: its file columns plus provenance.
@@ -134,7 +135,10 @@ def dedup_handler(wh: Warehouse, table: str = "trips_dedup") -> Callable[[DataFr
     def handle(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(row_id_hex(SEVEN_FIELDS).alias("unique_row_id"),
                             *[c for c in DEDUP_COLUMNS if c != "unique_row_id"])
-        fresh = best_per_id(rows)
+        # Grouped once and written to the shared folder: the month list, the
+        # lookup of stored ids and the merge all read this copy, so the batch
+        # is scanned and shuffled once, and a lost executor costs no recompute.
+        fresh = materialize(best_per_id(rows), wh.scratch(f"{table}-fresh"))
         months = [r[0] for r in fresh.select(F.trunc("pickup_datetime", "month"))
                   .distinct().collect()]
         stored = wh.read(table).where(F.col("pickup_month").isin([m for m in months if m])
