@@ -79,9 +79,11 @@ def hashed_load_handler(wh: Warehouse, services=("yellow", "green")
         ensure_table(wh, f"{service}_tripdata", HASHED_TABLE, partition_by=["pickup_month"])
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        # One pass finds the services in the batch (at most one row per service).
+        present = {r[0] for r in batch.select("taxi_type").distinct().collect()}
         for service in services:
-            rows = batch.where(F.col("taxi_type") == service)
-            if not rows.limit(1).isEmpty():
+            if service in present:
+                rows = batch.where(F.col("taxi_type") == service)
                 insert_new_ids(wh, f"{service}_tripdata", hashed_rows(rows),
                                prune_by="pickup_month", count=False)
     return handle
