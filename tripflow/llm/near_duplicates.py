@@ -7,7 +7,8 @@ dropped if the posterior probability that its similarity reaches the threshold f
 below ``miss_probability``. The pairs that survive are confirmed on their full sets.
 
 A bucket of many classes is not expanded into pairs. Every member is first compared with one
-leader. Later passes take more leaders, but only compare classes that are not connected yet,
+leader: the class that shares the most bands with others, which in a group of edited copies is
+the text that they were made from. Later passes take more leaders, but only compare classes that are not connected yet,
 until no unconnected pair of a bucket is left. So no link that could join two groups is lost,
 while a group of thousands of copies costs about one comparison for each copy.
 """
@@ -180,10 +181,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_hash")).alias("first"),
              F.first("signature").alias("signature"), F.first("bands").alias("bands")), f"{work}/classes")
 
-    slots = classes.select("set_id", F.struct("first", "set_id").alias("place"), F.explode("bands").alias("band"))
-    leaders = slots.groupBy("band").agg(F.min("place").alias("leader"), F.count("*").alias("members"))
-    members = materialize(slots.join(leaders.where("members > 1"), "band")
-                          .select("band", "set_id", "place", "members", F.col("leader.set_id").alias("leader")),
+    slots = classes.select("set_id", "first", F.explode("bands").alias("band"))
+    shared = slots.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    slots = materialize(slots.join(shared, "band"), f"{work}/slots")
+    known_to = slots.groupBy("set_id").agg(F.sum("members").alias("popularity"))
+    slots = slots.join(known_to, "set_id").withColumn(
+        "place", F.struct(-F.col("popularity"), "first", "set_id"))
+    leaders = slots.groupBy("band").agg(F.min("place").alias("leader"))
+    members = materialize(slots.join(leaders, "band").select("band", "set_id", "place", "members", "leader"),
                           f"{work}/members")
     involved = (members.select("set_id").distinct().join(classes, "set_id")
                 .select(F.col("first.doc_id").alias("doc_id"), F.col("first.text_hash").alias("text_hash")))
@@ -204,8 +209,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         likely = materialize(likely, f"{path}-likely")
         return materialize(both(likely, sets, "shingles").mapInArrow(_confirmed(percent), "a binary, b binary"), path)
 
-    pairs = materialize(members.where("set_id <> leader").groupBy(F.col("set_id").alias("b"))
-                        .agg(F.min("leader").alias("a")).select("a", "b"), f"{work}/pairs-0")
+    pairs = materialize(members.where("set_id <> leader.set_id").groupBy(F.col("set_id").alias("b"))
+                        .agg(F.min("leader").alias("leader")).select(F.col("leader.set_id").alias("a"), "b"), f"{work}/pairs-0")
     tested, links, taken, step = pairs, confirmed(pairs, f"{work}/links-0"), 1, 0
     while True:
         labels = connected(links, f"{work}/connected-{step}")
