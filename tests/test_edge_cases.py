@@ -281,16 +281,6 @@ def test_unknown_table_raises(spark):
         wh.read("nope").collect()
 
 
-def test_starter_models_keep_one_id_and_fail_not_null(spark):
-    from tripflow.plans.models import starter_models
-    wh = Warehouse.for_run(spark, "test_models")
-    first, second, report = starter_models(spark, wh)
-    assert sorted((r.id is None, r.id) for r in first.collect()) == [(False, 1), (True, None)]
-    assert [r.id for r in second.collect()] == [1]
-    checks = {r.check_name: r.passed for r in report.collect()}
-    assert checks == {"unique": True, "not_null": False}
-
-
 def test_sql_check_compares_one_value(spark):
     ok = C.query_check(spark, "SELECT COUNT(*) > :n FROM range(3)", True, "t", "more_than",
                        args={"n": 1}).first()

@@ -215,15 +215,12 @@ def test_staging_does_not_depend_on_input_partitioning(spark, small_dir):
     assert a == b
 
 
-def test_sketched_groups_stay_within_five_percent(spark, data_root):
-    """With the exact cut lowered to 100, groups of 100+ rows go through the sketch."""
+def test_every_day_stays_within_five_percent(spark, data_root):
     trips = conform_trips(trip_tables(spark, f"{data_root}/sf0.1"))
-    sketched = {(r[0], r[1]): r[2] for r in
-                analytics.approx_daily_distinct_trips(trips, exact_below=100).collect()}
-    exact = {(r[0], r[1]): r[2] for r in
-             analytics.approx_daily_distinct_trips(trips, exact_below=10**12).collect()}
-    assert set(sketched) == set(exact)
-    assert any(n >= 100 for n in exact.values())
+    exact = {tuple(r)[:2]: r.n for r in trips.withColumn("id", analytics.row_id_hex())
+             .groupBy("taxi_type", F.to_date("pickup_datetime")).agg(F.count_distinct("id").alias("n")).collect()}
+    sketched = {tuple(r)[:2]: r[2] for r in analytics.approx_daily_distinct_trips(trips).collect()}
+    assert set(sketched) == set(exact) and min(exact.values()) < 20 and max(exact.values()) > 300
     for key, n in exact.items():
         assert abs(sketched[key] - n) <= 0.05 * n
 

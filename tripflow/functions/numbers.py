@@ -18,11 +18,6 @@ def whole_number(col: Column, source_type: T.DataType | None = None) -> Column:
     return col.cast("bigint")
 
 
-def round_half_away(col: Column, places: int = 2) -> Column:
-    """Round half away from zero on the decimal value, as a double."""
-    return F.round(col, places).cast("double")
-
-
 def fixed_text(col: Column, places: int = 2) -> Column:
     """Decimal text with exactly ``places`` digits: ``-3.00``, ``14.50``."""
     return F.round(col, places).cast(f"decimal(38,{places})").cast("string")

@@ -5,14 +5,14 @@ Without a transactional table format, the strategies are joins plus writes:
 * ``append_rows``: add rows, duplicates left for staging to remove.
 * ``truncate_insert``: empty and reload, keeping the table definition.
 * ``replace_table``: full rebuild (also the first-run path of every strategy).
-* ``merge_insert_only``: add batch rows whose key is absent from the table.
 * ``replace_time_window``: delete rows of a time window, insert the batch.
 * ``delete_insert``: delete rows whose key occurs in the batch, insert the batch.
 * ``merge_upsert``: replace matched rows, insert the rest.
 
 Partitioned tables are rewritten only in the partitions a write touches, with
 dynamic partition overwrite; partitions left empty are dropped through the
-catalog. Every plan that would read the table it overwrites is first
+catalog. A whole table is never overwritten: the new rows go to a new table, which
+then takes the old one's place. Every plan that reads the partitions it overwrites is first
 materialised under the warehouse's scratch folder. One writer per table is
 assumed, as with any non-transactional table.
 """
@@ -20,8 +20,9 @@ assumed, as with any non-transactional table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,6 @@ from tripflow.functions.time import TimeLike, in_window
 from tripflow.session import materialize, new_run_dir, session_conf
 
 DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-STATIC = {"spark.sql.sources.partitionOverwriteMode": "static"}
 
 
 def _quote(name: str) -> str:
@@ -129,6 +129,25 @@ def _in_table_order(wh: Warehouse, table: str, df: DataFrame) -> DataFrame:
     return df.select(*[F.col(_quote(c)) for c in wh.columns(table)])
 
 
+def _swap_in(wh: Warehouse, table: str, fill: Callable[[str], None]) -> None:
+    """Fill a new table, then let it take the place of ``table``.
+
+    The old rows stay readable until the new ones are complete, so a write that fails or is stopped loses nothing.
+    """
+    fresh = f"{table}__{uuid.uuid4().hex[:12]}"
+    try:
+        fill(fresh)
+    except BaseException:
+        wh.drop(fresh)
+        raise
+    wh.drop(table)
+    wh.spark.sql(f"ALTER TABLE {wh.name(fresh)} RENAME TO {wh.name(table)}")
+    if wh.partition_columns(table):
+        # The files moved with the table; its partitions have to be found again.
+        wh.spark.sql(f"ALTER TABLE {wh.name(table)} RECOVER PARTITIONS")
+    wh.refresh(table)
+
+
 def replace_table(wh: Warehouse, table: str, df: DataFrame,
                   partition_by: Sequence[str] = (), sort_within: Sequence[str] = (),
                   comments: Mapping[str, str] | None = None) -> DataFrame:
@@ -148,7 +167,7 @@ def replace_table(wh: Warehouse, table: str, df: DataFrame,
     writer = out.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(wh.name(table))
+    _swap_in(wh, table, lambda fresh: writer.saveAsTable(wh.name(fresh)))
     if comments:
         for col, text in comments.items():
             if col in df.columns:
@@ -173,9 +192,7 @@ def append_rows(wh: Warehouse, table: str, df: DataFrame) -> None:
 
 def truncate_insert(wh: Warehouse, table: str, df: DataFrame) -> DataFrame:
     """Empty the table and load ``df``, keeping the table's definition."""
-    with session_conf(wh.spark, STATIC), session_conf(df.sparkSession, STATIC):
-        _in_table_order(wh, table, df).write.insertInto(wh.name(table), overwrite=True)
-    wh.refresh(table)
+    _rewrite_whole(wh, table, df)
     return wh.read(table)
 
 
@@ -184,28 +201,6 @@ def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> C
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def merge_insert_only(wh: Warehouse, table: str, df: DataFrame, key: str,
-                      prune_by: str | None = None) -> DataFrame:
-    """Insert batch rows whose ``key`` is absent from the table; never update.
-
-    Rows sharing a key inside the batch all go in. With ``prune_by`` (a
-    partition column that the key determines, such as the pickup day when
-    the pickup time is part of the key) the anti-join also matches on it, so
-    only the table partitions the batch touches are read.
-    Returns the rows that were inserted (as staged data).
-    """
-    target = wh.read(table)
-    keys = [key] if prune_by is None else [key, prune_by]
-    probe = target.select(*keys)
-    if prune_by is not None:
-        days = [r[0] for r in df.select(prune_by).distinct().collect()]
-        probe = probe.where(F.col(prune_by).isin(days) | F.col(prune_by).isNull())
-    fresh = df.join(probe, null_safe_match(df, probe, keys), "left_anti")
-    staged = materialize(fresh, wh.scratch(f"{table}-insert"))
-    append_rows(wh, table, staged)
-    return staged
-
-
 def _partition_values(df: DataFrame, cols: Sequence[str]) -> list[dict]:
     """Distinct partition values of ``df``: bounded by the partition count."""
     return [r.asDict() for r in df.select(*cols).distinct().collect()]
@@ -226,7 +221,7 @@ def _existing_partitions(wh: Warehouse, table: str, cols: Sequence[str]) -> list
         spec = {}
         for part in row[0].split("/"):
             name, _, value = part.partition("=")
-            spec[name] = None if value == "__HIVE_DEFAULT_PARTITION__" else value
+            spec[name] = None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
         out.append({c: spec.get(c) for c in cols})
     return out
 
@@ -257,9 +252,11 @@ def _rewrite_partitions(wh: Warehouse, table: str, rows: DataFrame,
 
 
 def _rewrite_whole(wh: Warehouse, table: str, rows: DataFrame) -> None:
-    with session_conf(wh.spark, STATIC), session_conf(rows.sparkSession, STATIC):
-        _in_table_order(wh, table, rows).write.insertInto(wh.name(table), overwrite=True)
-    wh.refresh(table)
+    """Make ``rows`` the whole content of ``table``, keeping its definition."""
+    def fill(fresh: str) -> None:
+        wh.spark.sql(f"CREATE TABLE {wh.name(fresh)} LIKE {wh.name(table)}")
+        append_rows(wh, fresh, rows)
+    _swap_in(wh, table, fill)
 
 
 class WindowViolation(ValueError):
@@ -346,7 +343,7 @@ def replace_time_window(wh: Warehouse, table: str, batch: DataFrame, ts_col: str
         return wh.read(table)
     touched = in_target + [p for p in _partition_values(staged_batch, cols)
                            if p not in in_target]
-    survivors = target.where(_partition_match(cols, touched) & ~window)
+    survivors = target.where(_partition_match(cols, touched) & (~window | F.col(ts_col).isNull()))
     if survivors.limit(1).isEmpty():
         # The touched partitions lie wholly inside the window.
         rows = staged_batch
@@ -424,18 +421,6 @@ def merge_upsert(wh: Warehouse, table: str, source: DataFrame,
     return wh.read(table)
 
 
-def replace_partitions(wh: Warehouse, table: str, rows: DataFrame,
-                       touched: Sequence[Mapping[str, object]]) -> DataFrame:
-    """Make ``rows`` the whole content of the ``touched`` partitions.
-
-    Other partitions are not read or written; a touched partition without
-    rows is dropped.
-    """
-    staged = materialize(_in_table_order(wh, table, rows), wh.scratch(f"{table}-parts"))
-    _rewrite_partitions(wh, table, staged, [dict(t) for t in touched])
-    return wh.read(table)
-
-
 def replace_where(wh: Warehouse, table: str, condition: Column, rows: DataFrame) -> DataFrame:
     """Delete the rows matching ``condition`` and insert ``rows`` (small tables).
 
@@ -451,9 +436,10 @@ def replace_where(wh: Warehouse, table: str, condition: Column, rows: DataFrame)
 def full_refresh(wh: Warehouse, table: str, df: DataFrame, schema: T.StructType,
                  partition_by: Sequence[str] = ()) -> DataFrame:
     """Drop and recreate the table with the incremental schema, then load ``df``."""
-    staged = materialize(df, wh.scratch(f"{table}-refresh"))
-    create_empty_like(wh, table, schema, partition_by)
-    append_rows(wh, table, staged.hint("rebalance", *partition_by) if partition_by else staged)
+    def fill(fresh: str) -> None:
+        ensure_table(wh, fresh, schema, partition_by)
+        append_rows(wh, fresh, df.hint("rebalance", *partition_by) if partition_by else df)
+    _swap_in(wh, table, fill)
     return wh.read(table)
 
 

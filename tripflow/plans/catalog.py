@@ -9,7 +9,6 @@ holding a fifth of all products is combined on the map side like any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,14 +30,6 @@ def product_maps(docs: DataFrame) -> DataFrame:
     return parsed.select("doc_id", F.posexplode("page.products").alias("position", "product"))
 
 
-def project_with_default(products: DataFrame, fields: Sequence[str],
-                         default: str = MISSING) -> DataFrame:
-    """Keep chosen fields of each product; a missing key gets ``default``."""
-    return products.select("doc_id", "position",
-                           *[field_or_default(F.col("product"), f, default).alias(f)
-                             for f in fields])
-
-
 def extract_product_records(docs: DataFrame) -> DataFrame:
     """One typed record per product: id, brand (default 'N/A'), price, category."""
     product = F.col("product")

@@ -28,7 +28,7 @@ from tripflow.sources.tables import read_table, trip_tables
 
 log = logging.getLogger(__name__)
 
-TIME_COLUMNS = ("pickup_datetime", "dropoff_datetime", "extracted_at")
+TIME_COLUMNS = ("pickup_datetime", "dropoff_datetime")
 
 
 class NothingLoaded(RuntimeError):
@@ -59,8 +59,8 @@ def select_files(spark: SparkSession, fetches: DataFrame, services: list[str],
 
 
 def whole_seconds(df: DataFrame, columns=TIME_COLUMNS) -> DataFrame:
-    """Cut time columns to whole seconds."""
-    return df.withColumns({c: F.date_trunc("second", F.col(c)).cast("timestamp_ntz")
+    """Cut trip times to whole seconds, as wall-clock text that no time zone shifts."""
+    return df.withColumns({c: F.substring(F.col(c).cast("string"), 1, 19).cast("timestamp_ntz")
                            for c in columns if c in df.columns})
 
 

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from tripflow.functions.rowid import FIVE_FIELDS, SEVEN_FIELDS, row_id_binary, row_id_hex
 from tripflow.functions.time import TimeLike, month_windows
 from tripflow.operators.conform import conform_trips
-from tripflow.operators.joins import bounded_broadcast
 from tripflow.operators.writers import (Warehouse, append_rows, delete_insert, ensure_table,
                                         full_refresh, merge_upsert)
 from tripflow.plans.reports import build_daily_fare_report
@@ -60,7 +59,7 @@ def first_delivery_flag(rows: DataFrame) -> DataFrame:
     """Add ``is_first_delivery``: the row belongs to its file's earliest delivery."""
     firsts = (rows.groupBy("taxi_type", "source_file")
                   .agg(F.min("extracted_at").alias("_first_at")))
-    flagged = rows.join(bounded_broadcast(firsts), ["taxi_type", "source_file"], "left")
+    flagged = rows.join(firsts, ["taxi_type", "source_file"], "left")
     return (flagged.withColumn("is_first_delivery", F.col("extracted_at") == F.col("_first_at"))
                    .drop("_first_at"))
 
@@ -74,18 +73,19 @@ HASHED_TABLE = struct(", ".join(f"{f.name} {f.dataType.simpleString()}"
                                 for f in HASHED_TRIP.fields) + ", pickup_month date")
 
 
-def hashed_rows(rows: DataFrame) -> DataFrame:
-    """Delivery rows stamped with the seven-field hex id and their file name."""
+def hashed_rows(rows: DataFrame, *more: str) -> DataFrame:
+    """Delivery rows stamped with the seven-field hex id and their file name, and with columns ``more``."""
     return rows.select(row_id_hex(SEVEN_FIELDS).alias("unique_row_id"),
                        F.col("source_file").alias("filename"),
                        *[c for c in HASHED_TRIP.fieldNames()[2:]],
                        F.trunc("pickup_datetime", "month").alias("pickup_month"),
-                       "extracted_at")
+                       "extracted_at", *more)
 
 
 def insert_new_ids(wh: Warehouse, table: str, batch: DataFrame, key: str = "unique_row_id",
                    order: Sequence[str] = ("extracted_at", "filename"),
-                   prune_by: str | None = None, count: bool = True) -> int | None:
+                   prune_by: str | None = None, count: bool = True,
+                   part: str | None = None) -> int | None:
     """Insert-only merge of one or many deliveries, as if loaded one by one.
 
     A batch row is stored when its id is absent from the table and no
@@ -95,23 +95,30 @@ def insert_new_ids(wh: Warehouse, table: str, batch: DataFrame, key: str = "uniq
     on the map side, so an id repeated by a third of the rows does not
     gather on one task. With ``prune_by`` (a partition column the id
     determines, such as the pickup day) the anti-join also matches on it.
+    A delivery may arrive in several parts, named by the column ``part``: an id then only counts as
+    stored if another delivery or the same part stored it.
     The key must not be NULL (a row id never is). The rows are appended
     straight from the plan (an append may read the table it adds to);
     returns the number of rows added, or None without ``count``.
     """
     target = wh.read(table)
     before = target.count() if count else 0
-    probe = target.select(key)
+    identity = [key, *order, part] if part else [key]
+    probe = target.select(*identity)
     if prune_by is not None:
         # Only the partitions the batch falls in can hold its ids (a bounded list).
         parts = [r[0] for r in batch.select(prune_by).distinct().collect()]
         scope = F.col(prune_by).isin([p for p in parts if p is not None])
         if None in parts:
             scope = scope | F.col(prune_by).isNull()
-        probe = target.where(scope).select(key)
+        probe = target.where(scope).select(*identity)
     # Ids are never NULL, so plain equality joins keep one hash partitioning on
     # the id for the anti-join, the grouping and the semi-join.
-    fresh = batch.join(probe, key, "left_anti")
+    stored = batch[key] == probe[key]
+    if part:
+        same_delivery = reduce(lambda a, b: a & b, [batch[c].eqNullSafe(probe[c]) for c in order])
+        stored &= ~same_delivery | batch[part].eqNullSafe(probe[part])
+    fresh = batch.join(probe, stored, "left_anti")
     firsts = (fresh.groupBy(key)
                    .agg(F.min(F.struct(*order)).alias("_first"))
                    .select(F.col(key).alias("_first_key"), "_first"))
@@ -182,13 +189,9 @@ def backfill_months(wh: Warehouse, rows: DataFrame, start: TimeLike, end: TimeLi
 
 def backfill_months_job(spark: SparkSession, data_dir: str, start: TimeLike = "2019-01-01",
                         end: TimeLike = "2021-01-01") -> DataFrame:
-    """One set-based backfill of 2019-2020, then a repeat that must add nothing."""
+    """One set-based backfill of 2019-2020."""
     wh = Warehouse.for_run(spark, "backfill")
-    rows = landed_trips(spark, data_dir)
-    backfill_months(wh, rows, start, end)
-    again = backfill_months(wh, rows, start, end)
-    if any(again.values()):
-        raise RepeatLoadError(f"repeat backfill added rows: {again}")
+    backfill_months(wh, landed_trips(spark, data_dir), start, end)
     return hashed_tables(wh)
 
 

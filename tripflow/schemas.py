@@ -122,18 +122,18 @@ CHECK_REPORT = struct(
 
 # Column descriptions kept with the table definitions.
 CANONICAL_TRIP_COMMENTS = {
-    "vendor_id": "Technology provider that sent the record",
-    "pickup_datetime": "Meter engaged, local wall-clock time",
-    "dropoff_datetime": "Meter disengaged, local wall-clock time",
-    "passenger_count": "Passengers reported by the driver",
-    "trip_distance": "Miles reported by the taximeter",
-    "rate_code_id": "Rate code in effect at the end of the trip",
-    "store_and_fwd_flag": "Y when the record was held in vehicle memory before sending",
-    "pu_location_id": "Zone where the meter was engaged",
-    "do_location_id": "Zone where the meter was disengaged",
-    "payment_type": "Numeric payment code",
-    "fare_amount": "Time-and-distance fare in dollars",
-    "total_amount": "Total charged to passengers in dollars",
-    "taxi_type": "Service the record came from",
-    "extracted_at": "When the source file delivery was fetched",
+    "vendor_id": "1 or 2, rarely 6; missing in a few records",
+    "pickup_datetime": "Start of the trip; has no time zone",
+    "dropoff_datetime": "End of the trip; before the pickup in a few faulty records",
+    "passenger_count": "0 to 6",
+    "trip_distance": "Miles; zero or over a hundred in some records",
+    "rate_code_id": "1 to 6, or 99",
+    "store_and_fwd_flag": "Y or N",
+    "pu_location_id": "Zone of the pickup, see taxi_zones",
+    "do_location_id": "Zone of the dropoff, see taxi_zones",
+    "payment_type": "Code of the payment, see payment_types; 0 where details are missing",
+    "fare_amount": "Dollars; negative for refunds",
+    "total_amount": "Dollars, with all extras; negative for refunds",
+    "taxi_type": "yellow or green",
+    "extracted_at": "When the monthly file was fetched",
 }

@@ -27,11 +27,6 @@ def file_name_col() -> F.Column:
     return F.regexp_replace(name, r"\.gz$", "")
 
 
-def scan_parquet(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Parquet with its own schema."""
-    return spark.read.parquet(*([paths] if isinstance(paths, str) else list(paths)))
-
-
 def csv_header(uri: str) -> tuple[str, ...]:
     """Column names in the first line of a CSV file (gzip included)."""
     import io

@@ -81,7 +81,7 @@ def _transfer_rows(rows: pd.DataFrame, retries: int, wait: float, verify: bool)
                 status, error = "ok", None
                 break
             except Exception as exc:  # one file's failure is reported, not raised
-                status, error = _classify(exc), f"{type(exc).__name__}: {exc}"[:500]
+                status, error = _classify(exc), f"{type(exc).__name__}: {exc}"
                 if status == "not_found" or attempt == retries:
                     break
                 time.sleep(wait * attempt)
@@ -163,7 +163,7 @@ def fetch_keyed_records(keys: DataFrame, uri_pattern: str, key_col: str = "key",
                     out.append((key, uri, "ok", _read_text(uri), None))
                 except Exception as exc:  # one key's failure is reported, not raised
                     out.append((key, uri, _classify(exc), None,
-                                f"{type(exc).__name__}: {exc}"[:500]))
+                                f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=["record_key", "source_uri", "status", "body",
                                              "error"])
 

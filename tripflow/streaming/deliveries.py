@@ -1,6 +1,6 @@
 """Load, deduplicate and report trip file deliveries as they land.
 
-Every landed file is one delivery. A file stream per service reads new files
+A delivery (rows sharing service, source file and extraction time) lands in one or more files. A file stream per service reads new files
 in arrival order, at most ``max_files`` per service and micro-batch, and a
 ``foreachBatch`` function merges each micro-batch into tables. Progress is
 kept in the checkpoint folder; a micro-batch that is replayed after a crash
@@ -10,7 +10,7 @@ is harmless because every merge is idempotent:
 * the deduplicated table keeps, per id, the minimum row under a total
   order, and a minimum is unchanged by seeing a row twice;
 * the fare report is recomputed from the raw rows for the pickup days a
-  batch touches, and the raw rows of a delivery are replaced, not appended.
+  batch touches, and the raw rows of a landed file are replaced, not appended.
 
 Streams are triggered with ``availableNow``: they process what has landed and
 stop, so a scheduler can run them after each expected arrival.
@@ -44,6 +44,11 @@ LANDED_LAYOUTS = {
 }
 
 
+# Landed trips with the path of the file that holds them.
+ARRIVED_TRIP = struct(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LANDED_TRIP.fields)
+                      + ", landed_file string")
+
+
 def delivery_stream(spark: SparkSession, landing: Mapping[str, str],
                     max_files: int = 1) -> DataFrame:
     """Conformed rows of newly landed files of every service, as one stream."""
@@ -51,8 +56,8 @@ def delivery_stream(spark: SparkSession, landing: Mapping[str, str],
     for service, folder in landing.items():
         raw = (spark.readStream.schema(LANDED_LAYOUTS[service])
                .option("maxFilesPerTrigger", max_files)
-               .parquet(folder))
-        frames.append(conform_trip_layout(raw, service, LANDED_TRIP))
+               .parquet(folder).withColumn("landed_file", F.col("_metadata.file_path")))
+        frames.append(conform_trip_layout(raw, service, ARRIVED_TRIP))
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -72,11 +77,17 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 # --- Insert-only load of each arriving delivery ---------------------------------------
 
+# The hashed table also keeps which delivery and file stored a row: an id that another file of
+# the same delivery stored is not a repeat.
+ARRIVED_HASHED_TABLE = struct(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in HASHED_TABLE.fields[:-1])
+                              + ", extracted_at timestamp_ntz, landed_file string, pickup_month date")
+
+
 def hashed_load_handler(wh: Warehouse, services=("yellow", "green")
                         ) -> Callable[[DataFrame, int], None]:
     """Merge each micro-batch into the services' hashed tables, insert-only."""
     for service in services:
-        ensure_table(wh, f"{service}_tripdata", HASHED_TABLE, partition_by=["pickup_month"])
+        ensure_table(wh, f"{service}_tripdata", ARRIVED_HASHED_TABLE, partition_by=["pickup_month"])
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         # One pass finds the services in the batch (at most one row per service).
@@ -84,8 +95,8 @@ def hashed_load_handler(wh: Warehouse, services=("yellow", "green")
         for service in services:
             if service in present:
                 rows = batch.where(F.col("taxi_type") == service)
-                insert_new_ids(wh, f"{service}_tripdata", hashed_rows(rows),
-                               prune_by="pickup_month", count=False)
+                insert_new_ids(wh, f"{service}_tripdata", hashed_rows(rows, "landed_file"),
+                               prune_by="pickup_month", count=False, part="landed_file")
     return handle
 
 
@@ -162,9 +173,8 @@ def dedup_stream(spark: SparkSession, wh: Warehouse, landing: Mapping[str, str],
 
 # --- Continuously maintained daily fare report ----------------------------------------
 
-RAW_TABLE = struct(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LANDED_TRIP.fields)
+RAW_TABLE = struct(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ARRIVED_TRIP.fields)
                    + ", pickup_month date")
-DELIVERY_KEY = ["taxi_type", "source_file", "extracted_at"]
 
 
 def fare_report_handler(wh: Warehouse, lookup: DataFrame
@@ -175,7 +185,7 @@ def fare_report_handler(wh: Warehouse, lookup: DataFrame
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.withColumn("pickup_month", F.trunc("pickup_datetime", "month"))
-        delete_insert(wh, "raw_trips", rows, DELIVERY_KEY, partitions_from_batch=True)
+        delete_insert(wh, "raw_trips", rows, ["landed_file"], partitions_from_batch=True)
         inside = in_window(F.col("pickup_datetime"), WINDOW_START, WINDOW_END)
         days = sorted({r[0] for r in rows.where(inside)
                        .select(F.to_date("pickup_datetime")).distinct().collect()})
