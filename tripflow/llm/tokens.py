@@ -1,7 +1,8 @@
 """Token ids of whole texts, with the ids of words already met kept in memory.
 
 The byte-level tokenizers read here never join text across white space, except for one space
-before a word. So a text is cut there, and each distinct piece is encoded once per worker.
+before a word, nor a word with the punctuation after it. So a text is cut there, and each distinct
+piece is encoded once per worker. Apostrophes stay with their words, as in "it's".
 """
 
 from __future__ import annotations
@@ -12,7 +13,10 @@ import re
 import numpy as np
 
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECES = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+MARKS = r"!-&(-/:-@\[-`{-~"
+PIECES = re.compile(f" ?[{LETTERS}]+(?=[{MARKS}{WHITE}]|\\Z)| ?[{MARKS}]+(?=[{LETTERS}0-9{WHITE}]|\\Z)"
+                    f"| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 MOST_PIECES = 400_000
 LONGEST_KEPT = 64
 
@@ -26,6 +30,7 @@ class TokenEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(definition)
+        self._special = [x.content for x in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
 
     @classmethod
@@ -36,7 +41,10 @@ class TokenEncoder:
         return _loaded[definition]
 
     def encode(self, text: str | None) -> bytes:
-        pieces = PIECES.findall(text or "")
+        text = text or ""
+        if any(x in text for x in self._special):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        pieces = PIECES.findall(text)
         try:
             return b"".join([self._known[x] for x in pieces])
         except KeyError:
