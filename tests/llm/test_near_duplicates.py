@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 
 from tripflow.llm import near_duplicates
 
@@ -55,6 +56,29 @@ def test_same_groups_as_all_pairs(spark):
     assert got == brute_force(rows, 3, 85)
 
 
+@pytest.mark.parametrize("small", [2, 16])
+def test_large_groups_lose_no_link_when_they_are_split(spark, monkeypatch, small):
+    """Copies around the limit: edited, cut short, with a passage of their own, and copies of those."""
+    monkeypatch.setattr(near_duplicates, "SMALL", small)
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(3000)]
+    base = [rng.choice(words) for _ in range(120)]
+    passage = [rng.choice(words) for _ in range(30)]
+    texts = [base]
+    for number in range(150):
+        copy = list(base)
+        for _ in range(rng.randint(1, 9)):
+            copy[rng.randrange(len(copy))] = rng.choice(words)
+        texts.append([copy, copy[:rng.randint(70, 120)], copy + passage, passage + copy][number % 4])
+        if number % 10 == 0:
+            texts.append(texts[-1][:-1])
+    rows = [(i, " ".join(text), None) for i, text in enumerate(texts)]
+    expected = brute_force(rows, 3, 85)
+    assert 10 < sum(r[3] for r in expected) < len(rows) - 10
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), 3, 85)
+    assert sorted(tuple(r)[:4] for r in found.collect()) == expected
+
+
 def test_drop_keeps_one_document_of_each_group_with_its_columns(spark):
     rows = made_up_rows()
     docs = spark.createDataFrame(rows + rows[:30], SCHEMA)

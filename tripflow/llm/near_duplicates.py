@@ -8,9 +8,18 @@ below ``miss_probability``. The pairs that survive are confirmed on their full s
 
 A bucket of many classes is not expanded into pairs. Every member is first compared with one
 leader: the class that shares the most bands with others, which in a group of edited copies is
-the text that they were made from. Later passes take more leaders, but only compare classes that are not connected yet,
-until no unconnected pair of a bucket is left. So no link that could join two groups is lost,
-while a group of thousands of copies costs about one comparison for each copy.
+the text that they were made from. If members stay unconnected, a small bucket has its open pairs
+compared, and a larger one is split. A bucket is small with up to ``SMALL`` members, and four times as
+many after each split, when few members are left. Take sets A and B with a similarity of
+at least t, where A is not linked to leader L. Then one of these holds:
+
+- A and B share a shingle that L lacks. They meet in a bucket of that shingle. The smallest
+  (1 - t)|A| + 1 shingles that L lacks are enough for that, as in prefix filtering.
+- All that A and B share is in L. Then t(|A| + |B|) <= (1 + t)|A & L|, so B is no larger than A's
+  ``reach`` and smaller than L. The few such sets of a leader meet in one more bucket.
+
+Neither bucket holds L, so splitting ends, and no link that could join two groups is lost. A group
+of thousands of copies costs about one comparison for each copy.
 """
 
 from __future__ import annotations
@@ -20,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.text import BASE, hashed_words, mix, slices, word_shingles
@@ -29,8 +38,10 @@ from tripflow.sources.tables import read_table
 
 BANDS, BAND_ROWS, BATCH = 20, 6, 20
 SIGNATURE = BANDS * BAND_ROWS
+SMALL = 16
 SKETCH_SCHEMA = ("doc_id long, text_hash long, n_shingles long, set_id binary, "
                  "signature binary, bands array<long>")
+COMPARED_SCHEMA = "a binary, b binary, linked boolean, size long, reach long, lacking array<long>"
 
 
 def _signatures(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -115,20 +126,32 @@ def _likely(needed: dict[int, int]):
                 part = slice(n - BATCH, n)
                 matches[alive] += (left[alive, part] == right[alive, part]).sum(axis=1)
                 alive = alive[matches[alive] >= least]
-            yield batch.select(["a", "b"]).take(pa.array(alive))
+            stays = batch.column("wide").to_numpy(zero_copy_only=False).copy()
+            stays[alive] = True
+            yield batch.select(["a", "b", "wide"]).filter(pa.array(stays))
     return prune
 
 
-def _confirmed(percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared(percent: int):
+    """Exact comparison of full sets; for members ``b`` of large buckets, also what splits these."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("shingles_a"), batch.column("shingles_b")):
+            linked, sizes, reaches, lacking = [], [], [], []
+            for left, right, wide in zip(batch.column("shingles_a"), batch.column("shingles_b"),
+                                         batch.column("wide").to_pylist()):
                 a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (left, right))
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return confirm
+                shared = np.isin(b, a, assume_unique=True)
+                common = int(shared.sum())
+                linked.append(100 * common >= percent * (len(a) + len(b) - common))
+                sizes.append(len(b))
+                reaches.append(common * (100 + percent) // percent - len(b))
+                enough = len(b) * (100 - percent) // 100 + 1
+                lacking.append(b[~shared][:enough].view(np.int64) if wide else [])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int64()),
+                 pa.array(reaches, pa.int64()), pa.array(lacking, pa.list_(pa.int64()))],
+                names=["a", "b", "linked", "size", "reach", "lacking"])
+    return compare
 
 
 def connected(links: DataFrame, work: str) -> DataFrame:
@@ -181,16 +204,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_hash")).alias("first"),
              F.first("signature").alias("signature"), F.first("bands").alias("bands")), f"{work}/classes")
 
-    slots = classes.select("set_id", "first", F.explode("bands").alias("band"))
-    shared = slots.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    slots = materialize(slots.join(shared, "band"), f"{work}/slots")
-    known_to = slots.groupBy("set_id").agg(F.sum("members").alias("popularity"))
-    slots = slots.join(known_to, "set_id").withColumn(
-        "place", F.struct(-F.col("popularity"), "first", "set_id"))
-    leaders = slots.groupBy("band").agg(F.min("place").alias("leader"))
-    members = materialize(slots.join(leaders, "band").select("band", "set_id", "place", "members", "leader"),
-                          f"{work}/members")
-    involved = (members.select("set_id").distinct().join(classes, "set_id")
+    slots = classes.select("set_id", "first", F.explode("bands").alias("bucket"))
+    shared = slots.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    slots = materialize(slots.join(shared, "bucket"), f"{work}/slots")
+    places = materialize(slots.groupBy("set_id").agg(
+        F.struct(-F.sum("members"), F.first("first"), "set_id").alias("place")), f"{work}/places")
+    involved = (places.select("set_id").join(classes, "set_id")
                 .select(F.col("first.doc_id").alias("doc_id"), F.col("first.text_hash").alias("text_hash")))
     texts = source.join(involved, source.doc_id.eqNullSafe(involved.doc_id)
                         & (source.text_hash == involved.text_hash), "left_semi")
@@ -204,32 +223,61 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
             pairs = pairs.join(values.select(F.col("set_id").alias(side), F.col(name).alias(f"{name}_{side}")), side)
         return pairs
 
-    def confirmed(pairs: DataFrame, path: str) -> DataFrame:
-        likely = both(pairs, signatures, "signature").mapInArrow(_likely(needed), "a binary, b binary")
+    def compared(pairs: DataFrame, path: str) -> DataFrame:
+        likely = both(pairs, signatures, "signature").mapInArrow(_likely(needed), "a binary, b binary, wide boolean")
         likely = materialize(likely, f"{path}-likely")
-        return materialize(both(likely, sets, "shingles").mapInArrow(_confirmed(percent), "a binary, b binary"), path)
+        return materialize(both(likely, sets, "shingles").mapInArrow(_compared(percent), COMPARED_SCHEMA), path)
 
-    pairs = materialize(members.where("set_id <> leader.set_id").groupBy(F.col("set_id").alias("b"))
-                        .agg(F.min("leader").alias("leader")).select(F.col("leader.set_id").alias("a"), "b"), f"{work}/pairs-0")
-    tested, links, taken, step = pairs, confirmed(pairs, f"{work}/links-0"), 1, 0
-    while True:
-        labels = connected(links, f"{work}/connected-{step}")
-        step, taken = step + 1, taken * 8
+    def still_open(members: DataFrame, labels: DataFrame) -> DataFrame:
+        """Members of the buckets whose members are not all connected, with their labels."""
         placed = (members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
-                  .select("band", "set_id", "place", "members", F.coalesce("label", "set_id").alias("label")))
-        split = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        open_slots = materialize(placed.join(split.where("low <> high").select("band"), "band"), f"{work}/open-{step}")
-        ranked = open_slots.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("place")))
-        heads = ranked.where(F.col("rank") <= taken).select(
-            "band", F.col("set_id").alias("head"), F.col("label").alias("head_label"))
-        pairs = (open_slots.join(heads, "band").where("label <> head_label")
-                 .select(F.least("set_id", "head").alias("a"), F.greatest("set_id", "head").alias("b")).distinct())
-        known = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        pairs = materialize(pairs.join(known, ["a", "b"], "left_anti"), f"{work}/pairs-{step}")
-        if pairs.isEmpty() and open_slots.where(F.col("members") > taken).isEmpty():
+                  .withColumn("label", F.coalesce("label", "set_id")))
+        split = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+        return placed.join(split.where("low <> high").select("bucket"), "bucket")
+
+    def extended(links: DataFrame, labels: DataFrame, pairs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+        """Add the links that join two groups, and label anew if there are any."""
+        new = pairs.where("linked").select("a", "b")
+        for side in ("a", "b"):
+            new = (new.join(labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}")), side, "left")
+                   .withColumn(f"label_{side}", F.coalesce(f"label_{side}", side)))
+        new = materialize(new.where("label_a <> label_b").select("a", "b"), f"{path}-links")
+        if new.isEmpty():
+            return links, labels
+        links = links.union(new)
+        return links, connected(links, f"{path}-connected")
+
+    members, step = slots.select("bucket", "set_id"), 0
+    links = spark.createDataFrame([], "a binary, b binary")
+    labels = spark.createDataFrame([], "node binary, label binary")
+    while True:
+        path = f"{work}/{step}"
+        leaders = (members.join(places, "set_id").groupBy("bucket")
+                   .agg(F.min("place").alias("place"), (F.count("*") > SMALL * 4 ** step).alias("wide"))
+                   .select("bucket", F.col("place.set_id").alias("leader"), "wide"))
+        members = materialize(members.join(leaders, "bucket"), f"{path}/members")
+        led = compared(members.where("set_id <> leader").groupBy(F.col("leader").alias("a"), F.col("set_id").alias("b"))
+                       .agg(F.max("wide").alias("wide")), f"{path}/led")
+        links, labels = extended(links, labels, led, f"{path}/led")
+
+        rest = materialize(still_open(members.where("NOT wide AND set_id <> leader"), labels), f"{path}/rest")
+        other = rest.select("bucket", F.col("set_id").alias("b"), F.col("label").alias("other"))
+        pairs = (rest.join(other, "bucket").where("set_id < b AND label <> other")
+                 .select(F.col("set_id").alias("a"), "b", F.lit(False).alias("wide")).distinct())
+        links, labels = extended(links, labels, compared(pairs, f"{path}/pairs"), f"{path}/pairs")
+
+        wide = members.where("wide AND set_id <> leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b"))
+        wide = materialize(led.join(wide.distinct(), ["a", "b"]), f"{path}/wide")
+        by_shingle = wide.select("a", F.col("b").alias("set_id"), F.explode("lacking").alias("shingle")).select(
+            F.xxhash64("a", "shingle").alias("bucket"), "set_id")
+        limits = wide.groupBy("a").agg(F.min("size").alias("least"),
+                                       F.max(F.when(~F.col("linked"), F.col("reach"))).alias("furthest"))
+        by_size = (wide.join(limits, "a").where("size <= furthest OR (NOT linked AND reach >= least)")
+                   .select(F.xxhash64("a").alias("bucket"), F.col("b").alias("set_id")))
+        members = materialize(still_open(by_shingle.union(by_size), labels).select("bucket", "set_id"), f"{path}/split")
+        if members.isEmpty():
             break
-        tested = tested.union(pairs)
-        links = links.union(confirmed(pairs, f"{work}/links-{step}"))
+        step += 1
 
     firsts = classes.select("set_id", "first").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     firsts = firsts.withColumn("label", F.coalesce("label", "set_id"))
