@@ -10,7 +10,8 @@ A bucket of many classes is not expanded into pairs. Every member is first compa
 leader: the class that shares the most bands with others, which in a group of edited copies is
 the text that they were made from. If members stay unconnected, a small bucket has its open pairs
 compared, and a larger one is split. A bucket is small with up to ``SMALL`` members, and four times as
-many after each split, when few members are left. Take sets A and B with a similarity of
+many after each split. Nothing is split while all buckets together hold at most ``BANDS`` pairs for
+each class, since comparing these costs less than another pass. Take sets A and B with a similarity of
 at least t, where A is not linked to leader L. Then one of these holds:
 
 - A and B share a shingle that L lacks. They meet in a bucket of that shingle. The smallest
@@ -247,15 +248,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         links = links.union(new)
         return links, connected(links, f"{path}-connected")
 
-    members, step = slots.select("bucket", "set_id"), 0
+    members, step, most_pairs = slots.select("bucket", "set_id"), 0, BANDS * classes.count()
     links = spark.createDataFrame([], "a binary, b binary")
     labels = spark.createDataFrame([], "node binary, label binary")
     while True:
         path = f"{work}/{step}"
-        leaders = (members.join(places, "set_id").groupBy("bucket")
-                   .agg(F.min("place").alias("place"), (F.count("*") > SMALL * 4 ** step).alias("wide"))
-                   .select("bucket", F.col("place.set_id").alias("leader"), "wide"))
-        members = materialize(members.join(leaders, "bucket"), f"{path}/members")
+        leaders = materialize(members.join(places, "set_id").groupBy("bucket")
+                              .agg(F.min("place").alias("place"), F.count("*").alias("members"))
+                              .select("bucket", F.col("place.set_id").alias("leader"), "members"), f"{path}/leaders")
+        all_pairs = leaders.agg(F.sum(F.expr("members * (members - 1) / 2"))).first()[0] or 0
+        splits = F.lit(all_pairs > most_pairs) & (F.col("members") > SMALL * 4 ** step)
+        members = materialize(members.join(leaders, "bucket").select(
+            "bucket", "set_id", "leader", splits.alias("wide")), f"{path}/members")
         led = compared(members.where("set_id <> leader").groupBy(F.col("leader").alias("a"), F.col("set_id").alias("b"))
                        .agg(F.max("wide").alias("wide")), f"{path}/led")
         links, labels = extended(links, labels, led, f"{path}/led")
