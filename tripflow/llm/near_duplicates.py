@@ -40,6 +40,7 @@ from tripflow.sources.tables import read_table
 BANDS, BAND_ROWS, BATCH = 20, 6, 20
 SIGNATURE = BANDS * BAND_ROWS
 SMALL = 16
+DOCS_PER_FILE = 50_000
 SKETCH_SCHEMA = ("doc_id long, text_hash long, n_shingles long, set_id binary, "
                  "signature binary, bands array<long>")
 COMPARED_SCHEMA = "a binary, b binary, linked boolean, size long, reach long, lacking array<long>"
@@ -155,16 +156,19 @@ def _compared(percent: int):
     return compare
 
 
-def connected(links: DataFrame, work: str) -> DataFrame:
+def connected(links: DataFrame, work: str, files: int) -> DataFrame:
     """Give each node of ``links`` (a, b) the smallest node that it reaches, as ``label``.
 
     Every pass takes the smallest label among a node and its neighbours, then the label of
-    that label, so long chains shrink by more than half each time.
+    that label, so long chains shrink by more than half each time. Each pass writes at most ``files`` files.
     """
-    edges = materialize(links.select("a", "b").union(links.select("b", "a")).distinct(), f"{work}/edges")
-    labels = materialize(edges.groupBy(F.col("a").alias("node"))
-                         .agg(F.min("b").alias("other"))
-                         .select("node", F.least("node", "other").alias("label")), f"{work}/labels-0")
+    def saved(rows: DataFrame, name: str) -> DataFrame:
+        return materialize(rows.coalesce(files), f"{work}/{name}")
+
+    edges = saved(links.select("a", "b").union(links.select("b", "a")).distinct(), "edges")
+    labels = saved(edges.groupBy(F.col("a").alias("node"))
+                   .agg(F.min("b").alias("other"))
+                   .select("node", F.least("node", "other").alias("label")), "labels-0")
     step, changed = 0, True
     while changed:
         step += 1
@@ -172,9 +176,9 @@ def connected(links: DataFrame, work: str) -> DataFrame:
         moved = (labels.join(near, labels.node == near.a)
                  .select("node", F.col("label").alias("before"), F.least("label", "near").alias("label")))
         onward = labels.select(F.col("node").alias("label"), F.col("label").alias("onward"))
-        labels = materialize(moved.join(onward, "label", "left")
-                             .select("node", "before", F.coalesce(F.least("label", "onward"), "label")
-                                     .alias("label")), f"{work}/labels-{step}")
+        labels = saved(moved.join(onward, "label", "left")
+                       .select("node", "before", F.coalesce(F.least("label", "onward"), "label").alias("label")),
+                       f"labels-{step}")
         changed = not labels.where("before <> label").isEmpty()
         labels = labels.select("node", "label")
     return labels
@@ -200,22 +204,28 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     work = new_run_dir(spark, "near-duplicates")
     source = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     sketches = materialize(source.mapInArrow(_sketcher(shingle_words), SKETCH_SCHEMA), f"{work}/sketches")
-    classes = materialize(
+    # Many shuffle partitions would make many tiny files of a small corpus, and opening these takes longer than the work.
+    files = max(spark.sparkContext.defaultParallelism, sketches.count() // DOCS_PER_FILE)
+
+    def saved(rows: DataFrame, path: str) -> DataFrame:
+        return materialize(rows.coalesce(files), path)
+
+    classes = saved(
         sketches.where("n_shingles > 0").groupBy("set_id")
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_hash")).alias("first"),
              F.first("signature").alias("signature"), F.first("bands").alias("bands")), f"{work}/classes")
 
     slots = classes.select("set_id", "first", F.explode("bands").alias("bucket"))
     shared = slots.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    slots = materialize(slots.join(shared, "bucket"), f"{work}/slots")
-    places = materialize(slots.groupBy("set_id").agg(
+    slots = saved(slots.join(shared, "bucket"), f"{work}/slots")
+    places = saved(slots.groupBy("set_id").agg(
         F.struct(-F.sum("members"), F.first("first"), "set_id").alias("place")), f"{work}/places")
     involved = (places.select("set_id").join(classes, "set_id")
                 .select(F.col("first.doc_id").alias("doc_id"), F.col("first.text_hash").alias("text_hash")))
     texts = source.join(involved, source.doc_id.eqNullSafe(involved.doc_id)
                         & (source.text_hash == involved.text_hash), "left_semi")
-    sets = materialize(texts.select("text").mapInArrow(_shingle_sets(shingle_words), "set_id binary, shingles binary")
-                       .dropDuplicates(["set_id"]), f"{work}/sets")
+    sets = saved(texts.select("text").mapInArrow(_shingle_sets(shingle_words), "set_id binary, shingles binary")
+                 .dropDuplicates(["set_id"]), f"{work}/sets")
     signatures = classes.select("set_id", "signature")
     needed = least_matches(percent, miss_probability)
 
@@ -226,8 +236,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     def compared(pairs: DataFrame, path: str) -> DataFrame:
         likely = both(pairs, signatures, "signature").mapInArrow(_likely(needed), "a binary, b binary, wide boolean")
-        likely = materialize(likely, f"{path}-likely")
-        return materialize(both(likely, sets, "shingles").mapInArrow(_compared(percent), COMPARED_SCHEMA), path)
+        likely = saved(likely, f"{path}-likely")
+        return saved(both(likely, sets, "shingles").mapInArrow(_compared(percent), COMPARED_SCHEMA), path)
 
     def still_open(members: DataFrame, labels: DataFrame) -> DataFrame:
         """Members of the buckets whose members are not all connected, with their labels."""
@@ -242,43 +252,46 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         for side in ("a", "b"):
             new = (new.join(labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}")), side, "left")
                    .withColumn(f"label_{side}", F.coalesce(f"label_{side}", side)))
-        new = materialize(new.where("label_a <> label_b").select("a", "b"), f"{path}-links")
+        new = saved(new.where("label_a <> label_b").select("a", "b"), f"{path}-links")
         if new.isEmpty():
             return links, labels
         links = links.union(new)
-        return links, connected(links, f"{path}-connected")
+        return links, connected(links, f"{path}-connected", files)
 
     members, step, most_pairs = slots.select("bucket", "set_id"), 0, BANDS * classes.count()
     links = spark.createDataFrame([], "a binary, b binary")
     labels = spark.createDataFrame([], "node binary, label binary")
     while True:
         path = f"{work}/{step}"
-        leaders = materialize(members.join(places, "set_id").groupBy("bucket")
-                              .agg(F.min("place").alias("place"), F.count("*").alias("members"))
-                              .select("bucket", F.col("place.set_id").alias("leader"), "members"), f"{path}/leaders")
+        leaders = saved(members.join(places, "set_id").groupBy("bucket")
+                        .agg(F.min("place").alias("place"), F.count("*").alias("members"))
+                        .select("bucket", F.col("place.set_id").alias("leader"), "members"), f"{path}/leaders")
         all_pairs = leaders.agg(F.sum(F.expr("members * (members - 1) / 2"))).first()[0] or 0
-        splits = F.lit(all_pairs > most_pairs) & (F.col("members") > SMALL * 4 ** step)
-        members = materialize(members.join(leaders, "bucket").select(
+        may_split = all_pairs > most_pairs
+        splits = F.lit(may_split) & (F.col("members") > SMALL * 4 ** step)
+        members = saved(members.join(leaders, "bucket").select(
             "bucket", "set_id", "leader", splits.alias("wide")), f"{path}/members")
         led = compared(members.where("set_id <> leader").groupBy(F.col("leader").alias("a"), F.col("set_id").alias("b"))
                        .agg(F.max("wide").alias("wide")), f"{path}/led")
         links, labels = extended(links, labels, led, f"{path}/led")
 
-        rest = materialize(still_open(members.where("NOT wide AND set_id <> leader"), labels), f"{path}/rest")
+        rest = saved(still_open(members.where("NOT wide AND set_id <> leader"), labels), f"{path}/rest")
         other = rest.select("bucket", F.col("set_id").alias("b"), F.col("label").alias("other"))
         pairs = (rest.join(other, "bucket").where("set_id < b AND label <> other")
                  .select(F.col("set_id").alias("a"), "b", F.lit(False).alias("wide")).distinct())
         links, labels = extended(links, labels, compared(pairs, f"{path}/pairs"), f"{path}/pairs")
+        if not may_split:
+            break
 
         wide = members.where("wide AND set_id <> leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b"))
-        wide = materialize(led.join(wide.distinct(), ["a", "b"]), f"{path}/wide")
+        wide = saved(led.join(wide.distinct(), ["a", "b"]), f"{path}/wide")
         by_shingle = wide.select("a", F.col("b").alias("set_id"), F.explode("lacking").alias("shingle")).select(
             F.xxhash64("a", "shingle").alias("bucket"), "set_id")
         limits = wide.groupBy("a").agg(F.min("size").alias("least"),
                                        F.max(F.when(~F.col("linked"), F.col("reach"))).alias("furthest"))
         by_size = (wide.join(limits, "a").where("size <= furthest OR (NOT linked AND reach >= least)")
                    .select(F.xxhash64("a").alias("bucket"), F.col("b").alias("set_id")))
-        members = materialize(still_open(by_shingle.union(by_size), labels).select("bucket", "set_id"), f"{path}/split")
+        members = saved(still_open(by_shingle.union(by_size), labels).select("bucket", "set_id"), f"{path}/split")
         if members.isEmpty():
             break
         step += 1
