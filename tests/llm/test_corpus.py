@@ -153,3 +153,12 @@ def test_main_text_without_what_surrounds_it(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[1] == "A & B\none two\nthree four"
     assert [found[k] for k in (2, 3, 4, 12)] == ["", "unclosed", "a < b", "Text 12"]
+
+
+def test_copies_of_a_page_do_not_empty_a_host(spark):
+    page = "<html><body><div>Menu</div><article><p>{}</p></article></body></html>"
+    rows = [(k, "http://copies/", page.format("Same")) for k in range(12)]
+    rows += [(k, "http://mixed/", page.format("Same" if k < 400 else f"Text {k}")) for k in range(100, 420)]
+    found = {r.page_id: r.text for r in extraction.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: "Same" if k < 400 else f"Text {k}" for k, *_ in rows}

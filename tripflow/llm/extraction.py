@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -46,6 +45,7 @@ BESIDE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcru
           "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "contentinfo", "complementary", "search"}
 ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}, "option": {"option"}}
+NODES = pa.list_(pa.struct([("path", pa.string()), ("content", pa.int64()), ("children", pa.int64())]))
 
 
 @dataclass
@@ -150,23 +150,29 @@ def read_page(page: str, unimportant: frozenset[str] = frozenset()) -> tuple[str
 
 def _style_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found: Counter = Counter()
-        for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            for path, hashes in read_page(page or "")[1].items():
-                found.update((host, path, kind, value) for kind, value in enumerate(hashes))
-        if found:
-            hosts, paths, kinds, values = zip(*found)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(kinds, pa.int32()),
-                 pa.array(values, pa.int64()), pa.array(list(found.values()), pa.int64())],
-                names=["host", "path", "kind", "value", "pages"])
-
-
-def style_tree(pages: DataFrame) -> DataFrame:
-    """The merged nodes of every host's pages (host, html): ``host``, ``path``, ``pages`` and ``importance`` from 0 to 1."""
-    nodes = pages.select("host", "html").mapInArrow(
-        _style_nodes, "host string, path string, kind int, value long, pages long")
-    values = nodes.groupBy("host", "path", "kind", "value").agg(F.sum("pages").alias("pages"))
+        read = [read_page(page or "") for page in batch.column("html").to_pylist()]
+        nodes = [[{"path": path, "content": content, "children": children}
+                  for path, (content, children) in sorted(found.items())] for _, found in read]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("host"), pa.array([_hash(text) for text, _ in read], pa.int64()), pa.array(nodes, NODES)],
+            names=["host", "text", "nodes"])
+
+
+def node_values(pages: DataFrame) -> DataFrame:
+    """On how many ``pages`` of a ``host`` the node at a ``path`` has a ``value``: of its content (``kind`` 0) or its children (1).
+
+    Pages of a host with the same text count once, so a page captured many times weighs no more than any other.
+    """
+    distinct = (pages.select("host", "html").mapInArrow(
+        _style_nodes, "host string, text long, nodes array<struct<path: string, content: long, children: long>>")
+        .groupBy("host", "text").agg(F.min("nodes").alias("nodes")))
+    return (distinct.select("host", F.inline("nodes"))
+            .select("host", "path", F.posexplode(F.array("content", "children")).alias("kind", "value"))
+            .groupBy("host", "path", "kind", "value").agg(F.count("*").alias("pages")))
+
+
+def style_tree(values: DataFrame) -> DataFrame:
+    """The merged nodes of every host, from ``node_values``: ``host``, ``path``, ``pages`` and ``importance`` from 0 to 1."""
     total = F.sum("pages")
     entropy = F.log(total) - F.sum(F.col("pages") * F.log("pages")) / total
     kinds = values.groupBy("host", "path", "kind").agg(total.alias("pages"), entropy.alias("entropy"))
@@ -186,13 +192,13 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
     """The main text of every page: blocks in page order, one to a line.
 
-    Nodes seen on at least ``min_pages`` pages of a host with less than ``min_importance`` are removed. Reads ``page_id``, ``url``
+    Nodes seen on at least ``min_pages`` different pages of a host with less than ``min_importance`` are removed. Reads ``page_id``, ``url``
     and ``html``; other columns are ignored. Repeated rows are extracted alike. A missing html or a page without
     text gives an empty text. Returns ``page_id``, ``url``, ``text`` and ``n_chars``.
     """
     ship_package(pages.sparkSession)
     pages = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    unimportant = (style_tree(pages).where((F.col("pages") >= min_pages) & (F.col("importance") < min_importance))
+    unimportant = (style_tree(node_values(pages)).where((F.col("pages") >= min_pages) & (F.col("importance") < min_importance))
                    .groupBy("host").agg(F.collect_list("path").alias("unimportant")))
     return pages.join(unimportant, "host", "left").select("page_id", "url", "html", "unimportant").mapInArrow(
         _extract, "page_id long, url string, text string, n_chars long")
