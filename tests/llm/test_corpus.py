@@ -162,3 +162,11 @@ def test_copies_of_a_page_do_not_empty_a_host(spark):
     found = {r.page_id: r.text for r in extraction.extract_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {k: "Same" if k < 400 else f"Text {k}" for k, *_ in rows}
+
+
+def test_wrappers_do_not_take_the_article_with_them():
+    article = "<article><p>Text</p><section id=related-work><p>Earlier work</p></section><div class=related>More</div></article>"
+    for wrapper in ("div class='layout has-sidebar'", "div class=no-sidebar", "div class=sidebar", "form", "div"):
+        page = f"<body><{wrapper}><nav>Menu</nav>{article}<aside><article>Ad</article></aside></{wrapper.split()[0]}></body>"
+        assert extraction.read_page(page)[0] == "Text\nEarlier work", wrapper
+    assert extraction.read_page("<nav class=main>Menu</nav><div class=ad>Ad</div><p>Text</p>")[0] == "Text"

@@ -42,18 +42,23 @@ NEVER = {"nav", "footer", "aside", "form", "head", "button", "select", "svg", "t
 BESIDE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
           "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation",
           "newsletter", "notice", "popup", "promo", "promotion", "related", "replies", "reply", "share", "sharing", "sidebar",
-          "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "contentinfo", "complementary", "search"}
+          "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "contentinfo", "complementary", "search",
+          "ad-banner", "ad-container", "ad-slot", "comment-list", "comments-area", "cookie-banner", "cookie-consent",
+          "cookie-notice", "main-menu", "main-navigation", "nav-menu", "page-footer", "related-posts", "share-buttons",
+          "site-footer", "site-header", "site-navigation", "social-links", "widget-area"}
 ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}, "option": {"option"}}
 NODES = pa.list_(pa.struct([("path", pa.string()), ("content", pa.int64()), ("children", pa.int64())]))
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     tag: str
     path: str
+    above: Element | None
     dropped: bool
     article: bool
+    size: int = 0
     parts: list[str] = field(default_factory=list)
     children: list[str] = field(default_factory=list)
 
@@ -70,34 +75,34 @@ def _words(attributes: str) -> list[str]:
 def read_page(page: str, unimportant: frozenset[str] = frozenset()) -> tuple[str, dict[str, tuple[int, int]]]:
     """The main text of a page, and a hash of the content and of the children at each path.
 
-    If the page has an article or main element, only text within one counts.
+    If the page has an article or main element, only text within one counts. The largest of these is kept, whatever
+    the elements around it say of themselves.
     """
-    open_elements = [Element("", "", False, False)]
-    blocks: list[tuple[bool, str]] = []
-    line: list[str] = []
+    open_elements = [Element("", "", None, False, False)]
+    elements: list[Element] = []
+    pieces: list[tuple[Element, str | None]] = []
     nodes: dict[str, list] = {}
 
     def end_block() -> None:
-        text = " ".join("".join(line).split())
-        line.clear()
-        if text:
-            blocks.append((open_elements[-1].article, text))
+        if pieces and pieces[-1][1] is not None:
+            pieces.append((open_elements[-1], None))
 
     def close(depth: int) -> None:
         while len(open_elements) > depth:
             if open_elements[-1].tag in BLOCKS:
                 end_block()
             done = open_elements.pop()
+            content = "".join(done.parts)
+            done.size = len(content)
             node = nodes.setdefault(done.path, [[], []])
-            node[0].append("".join(done.parts))
+            node[0].append(content)
             node[1].append(" ".join(done.children))
-            open_elements[-1].parts.append("".join(done.parts))
+            open_elements[-1].parts.append(content)
 
     def add(text: str) -> None:
         if text:
             open_elements[-1].parts.append(text)
-            if not open_elements[-1].dropped:
-                line.append(html.unescape(text))
+            pieces.append((open_elements[-1], text))
 
     at = 0
     while token := TOKEN.search(page, at):
@@ -130,18 +135,34 @@ def read_page(page: str, unimportant: frozenset[str] = frozenset()) -> tuple[str
         above, words = open_elements[-1], _words(attributes)
         path = f"{above.path}/{'.'.join([tag, *words])}"
         above.children.append(tag)
-        article = above.article or tag in ("article", "main") or "main" in words
-        beside = any(part in BESIDE for word in words for part in re.split(r"[-_]", word)) and tag not in ("html", "body")
-        dropped = (above.dropped or tag in NEVER or beside or HIDDEN.search(attributes) is not None
-                   or (tag == "header" and not article) or (path in unimportant and not article))
+        dropped = (tag in NEVER or (tag == "header" and not above.article) or HIDDEN.search(attributes) is not None
+                   or (tag not in ("html", "body") and not BESIDE.isdisjoint(words)))
+        article = above.article or tag in ("article", "main") or ("main" in words and not dropped)
+        dropped = dropped or (path in unimportant and not article)
         if tag in RAW:
             end = re.compile(f"</{tag}[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         else:
-            open_elements.append(Element(tag, path, dropped, article))
+            open_elements.append(Element(tag, path, above, dropped, article))
+            elements.append(open_elements[-1])
     add(page[at:])
     close(1)
     end_block()
+    around = max((x for x in elements if x.article and not x.above.article), key=lambda x: x.size, default=None)
+    while around:
+        around.dropped, around = False, around.above
+    for element in elements:
+        element.dropped |= element.above.dropped
+    blocks: list[tuple[bool, str]] = []
+    line: list[str] = []
+    for element, piece in pieces:
+        if piece is not None:
+            if not element.dropped:
+                line.append(html.unescape(piece))
+        elif line:
+            blocks.append((element.article, " ".join("".join(line).split())))
+            line.clear()
+    blocks = [(article, text) for article, text in blocks if text]
     within = any(article for article, _ in blocks)
     text = "\n".join(text for article, text in blocks if article or not within)
     return text, {path: (_hash("\n".join(contents)), _hash("|".join(children)))
