@@ -170,3 +170,11 @@ def test_wrappers_do_not_take_the_article_with_them():
         page = f"<body><{wrapper}><nav>Menu</nav>{article}<aside><article>Ad</article></aside></{wrapper.split()[0]}></body>"
         assert extraction.read_page(page)[0] == "Text\nEarlier work", wrapper
     assert extraction.read_page("<nav class=main>Menu</nav><div class=ad>Ad</div><p>Text</p>")[0] == "Text"
+
+
+def test_what_a_site_repeats_is_removed_from_articles_too(spark):
+    page = "<article><p>Text {}</p><div class=x>{}</div></article>"
+    rows = [(k, "http://a/", page.format(k, "Own words" if k == 7 else "Read more on our site")) for k in range(100)]
+    found = {r.page_id: r.text for r in extraction.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: "Text 7\nOwn words" if k == 7 else f"Text {k}" for k in range(100)}

@@ -3,8 +3,8 @@
 The element trees of a host's pages are merged: elements with the same path of tags, classes and
 ids are one node. A node's importance is the entropy of its contents, or of its presentation (the children
 that it has) if that is higher. What looks and reads the same on nearly every page of a site is
-unimportant and is removed from each page, with everything below it. What an element says of itself
-counts first: navigation, forms and the like are never text, and the article itself always is.
+unimportant. Its repeated contents are removed from each page, in articles too; a page's own content at the same
+place stays. After that, elements that say of themselves that they are navigation, forms and the like are removed.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.reputation import url_host
-from tripflow.session import ship_package
+from tripflow.session import materialize, new_run_dir, ship_package
 from tripflow.sources.tables import read_table
 
 MIN_PAGES = 10
 MIN_IMPORTANCE = 0.2
+#: A content is repeated if it is on two pages and on this share of the pages that have its node.
+REPEATED = 0.01
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 NAMED = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -72,10 +74,10 @@ def _words(attributes: str) -> list[str]:
     return [word for _, value in sorted(named) for word in value.lower().split()]
 
 
-def read_page(page: str, unimportant: frozenset[str] = frozenset()) -> tuple[str, dict[str, tuple[int, int]]]:
+def read_page(page: str, repeated: frozenset[tuple[str, int]] = frozenset()) -> tuple[str, dict[str, tuple[int, int]]]:
     """The main text of a page, and a hash of the content and of the children at each path.
 
-    If the page has an article or main element, only text within one counts. The largest of these is kept, whatever
+    Nodes whose path and hash of the content are in ``repeated`` are left out of the text. If the page has an article or main element, only text within one counts. The largest of these is kept, whatever
     the elements around it say of themselves.
     """
     open_elements = [Element("", "", None, False, False)]
@@ -138,7 +140,6 @@ def read_page(page: str, unimportant: frozenset[str] = frozenset()) -> tuple[str
         dropped = (tag in NEVER or (tag == "header" and not above.article) or HIDDEN.search(attributes) is not None
                    or (tag not in ("html", "body") and not BESIDE.isdisjoint(words)))
         article = above.article or tag in ("article", "main") or ("main" in words and not dropped)
-        dropped = dropped or (path in unimportant and not article)
         if tag in RAW:
             end = re.compile(f"</{tag}[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -151,8 +152,9 @@ def read_page(page: str, unimportant: frozenset[str] = frozenset()) -> tuple[str
     around = max((x for x in elements if x.article and not x.above.article), key=lambda x: x.size, default=None)
     while around:
         around.dropped, around = False, around.above
+    hashes = {path: (_hash("\n".join(contents)), _hash("|".join(children))) for path, (contents, children) in nodes.items()}
     for element in elements:
-        element.dropped |= element.above.dropped
+        element.dropped |= element.above.dropped or (element.path, hashes[element.path][0]) in repeated
     blocks: list[tuple[bool, str]] = []
     line: list[str] = []
     for element, piece in pieces:
@@ -165,8 +167,7 @@ def read_page(page: str, unimportant: frozenset[str] = frozenset()) -> tuple[str
     blocks = [(article, text) for article, text in blocks if text]
     within = any(article for article, _ in blocks)
     text = "\n".join(text for article, text in blocks if article or not within)
-    return text, {path: (_hash("\n".join(contents)), _hash("|".join(children)))
-                  for path, (contents, children) in nodes.items()}
+    return text, hashes
 
 
 def _style_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,8 +204,8 @@ def style_tree(values: DataFrame) -> DataFrame:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [read_page(page or "", frozenset(paths or ()))[0]
-                 for page, paths in zip(batch.column("html").to_pylist(), batch.column("unimportant").to_pylist())]
+        texts = [read_page(page or "", frozenset((x["path"], x["value"]) for x in repeated or ()))[0]
+                 for page, repeated in zip(batch.column("html").to_pylist(), batch.column("repeated").to_pylist())]
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
              pa.array([len(x) for x in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
@@ -213,15 +214,19 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
     """The main text of every page: blocks in page order, one to a line.
 
-    Nodes seen on at least ``min_pages`` different pages of a host with less than ``min_importance`` are removed. Reads ``page_id``, ``url``
+    Repeated contents of nodes seen on at least ``min_pages`` different pages of a host with less than ``min_importance``
+    are removed. Reads ``page_id``, ``url``
     and ``html``; other columns are ignored. Repeated rows are extracted alike. A missing html or a page without
     text gives an empty text. Returns ``page_id``, ``url``, ``text`` and ``n_chars``.
     """
     ship_package(pages.sparkSession)
     pages = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    unimportant = (style_tree(node_values(pages)).where((F.col("pages") >= min_pages) & (F.col("importance") < min_importance))
-                   .groupBy("host").agg(F.collect_list("path").alias("unimportant")))
-    return pages.join(unimportant, "host", "left").select("page_id", "url", "html", "unimportant").mapInArrow(
+    values = materialize(node_values(pages), f"{new_run_dir(pages.sparkSession, 'extraction')}/values")
+    nodes = style_tree(values).where((F.col("pages") >= min_pages) & (F.col("importance") < min_importance))
+    repeated = (values.where("kind = 0 and pages > 1").withColumnRenamed("pages", "seen").join(nodes, ["host", "path"])
+                .where(F.col("seen") >= REPEATED * F.col("pages"))
+                .groupBy("host").agg(F.collect_list(F.struct("path", "value")).alias("repeated")))
+    return pages.join(repeated, "host", "left").select("page_id", "url", "html", "repeated").mapInArrow(
         _extract, "page_id long, url string, text string, n_chars long")
 
 
