@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,6 +143,16 @@ def test_likelihoods_beat_word_counts_on_unseen_texts(spark):
     assert sum(r.score > r.base_score for r in unseen) > 0.9 * len(unseen)
 
 
+def test_every_training_pass_covers_all_texts(spark):
+    rng = np.random.default_rng(5)
+    texts = [(rng.integers(0, 20, 8) + 20 * (k % 3)).astype(np.uint16) for k in range(4000)]
+    chain = likelihood.first_chain()
+    for _ in range(likelihood.PASSES):
+        chain = likelihood.reestimate(likelihood.expected_counts(chain, texts))
+    found = likelihood.train_chain(spark.createDataFrame([(bytearray(x.tobytes()),) for x in texts], "buckets binary"))
+    assert np.allclose(found.moves, chain.moves) and np.allclose(found.emit, chain.emit)
+
+
 def test_main_text_without_what_surrounds_it(spark):
     page = ("<html><head><title>T</title></head><body><nav>menu</nav><div class='cookie-notice'>ok</div><article><h1>A &amp; B</h1>"
             "<p>one\n two<br><p>three <b>four</b><script>x='</p>'</script><aside>side</aside><section id=comments><p>me</p></section>"

@@ -27,7 +27,7 @@ STATES, BUCKET_BITS = 8, 16
 BUCKETS = 1 << BUCKET_BITS
 RARE = BUCKETS - 1
 FREQUENT_WORDS = 1 << 17
-PASSES, WARM_UP_PASSES, WARM_UP_DOCS = 3, 15, 1500
+PASSES = 18
 WINDOW, WINDOWS_AT_ONCE = 128, 1000
 
 
@@ -133,26 +133,16 @@ def reestimate(counts: np.ndarray) -> Chain:
                  emit / emit.sum(axis=0), counts[:BUCKETS].sum(axis=0) / max(counts[:BUCKETS].sum(), 1e-9))
 
 
-def _first_chain(texts: list[np.ndarray]) -> Chain:
-    """A starting point: random states that tend to stay, trained on a small sample."""
-    rng = np.random.default_rng(0)
-    emit = rng.random((BUCKETS, STATES)) + 0.5
+def first_chain() -> Chain:
+    """A starting point: random states that tend to stay."""
+    emit = np.random.default_rng(0).random((BUCKETS, STATES)) + 0.5
     even = np.full(STATES, 1 / STATES)
-    chain = Chain(even, 0.9 * np.eye(STATES) + 0.1 / STATES, emit / emit.sum(axis=0), even)
-    for _ in range(WARM_UP_PASSES if texts else 0):
-        chain = reestimate(expected_counts(chain, texts))
-    return chain
+    return Chain(even, 0.9 * np.eye(STATES) + 0.1 / STATES, emit / emit.sum(axis=0), even)
 
 
 def train_chain(encoded: DataFrame) -> Chain:
-    """Train on the column ``buckets`` of all rows.
-
-    The starting point comes from about ``WARM_UP_DOCS`` rows; each of the ``PASSES`` passes covers every row.
-    """
-    rows = encoded.count()
-    share = int(min(1.0, WARM_UP_DOCS / max(rows, 1)) * (1 << 30))
-    sample = encoded.where(F.pmod(F.xxhash64("buckets"), F.lit(1 << 30)) < share).select("buckets").collect()
-    chain = _first_chain([np.frombuffer(x, dtype=np.uint16) for x in sorted(bytes(r[0]) for r in sample)])
+    """Train on the column ``buckets``; each of the ``PASSES`` passes covers every row."""
+    chain = first_chain()
     names = [f"state_{k}" for k in range(STATES)]
     for _ in range(PASSES):
         def count(batches: Iterator[pa.RecordBatch], chain: Chain = chain) -> Iterator[pa.RecordBatch]:
