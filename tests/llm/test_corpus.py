@@ -108,6 +108,12 @@ def test_rules_come_before_reputation(spark):
     assert [found[k].verdict for k in (7, 200)] == ["block", "allow"]
 
 
+def test_toxic_documents_are_bad_outcomes(spark):
+    pages = spark.createDataFrame([(k, f"http://a.com/{k}") for k in range(5)], "page_id long, url string")
+    labels = spark.createDataFrame([(0, 1, 0), (1, 1, 1), (2, 0, 0), (3, 1, None)], "doc_id long, quality int, toxic int")
+    assert {r.page_id: r.good for r in reputation.labelled_outcomes(pages, labels).collect()} == {0: 1, 1: 0, 2: 0, 3: 1}
+
+
 def test_fingerprints_tell_how_much_is_shared(spark):
     rows, docs = made_up_docs(spark, 20)
     found = fingerprints.compare_with_edits(docs).collect()

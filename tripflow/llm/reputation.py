@@ -119,10 +119,11 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule] = RULES,
 
 
 def labelled_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
-    """Good or bad for pages whose path ends in the number of a labelled document."""
+    """Good or bad for pages whose path ends in the number of a labelled document. Toxic documents are bad."""
     number = F.regexp_extract(url_path(F.col("url")), r"/(\d{1,18})(?:\.\w+)?/?$", 1)
     named = pages.select("page_id", F.when(number != "", number).cast("long").alias("doc_id"))
-    return named.join(labels.select("doc_id", F.col("quality").alias("good")), "doc_id").select("page_id", "good")
+    good = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality"))
+    return named.join(labels.select("doc_id", good.alias("good")), "doc_id").select("page_id", "good")
 
 
 def url_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
