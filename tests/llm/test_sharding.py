@@ -55,9 +55,9 @@ def test_every_document_gets_a_slot(spark, tmp_path, monkeypatch, files):
 
 def test_rewritten_files_hold_only_what_was_cut(spark, tmp_path):
     path = f"{tmp_path}/docs"
-    spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text")).repartition(10).write.parquet(path)
+    spark.range(0, 1000, 1, 10).select(F.col("id").alias("doc_id"), F.lit("word").alias("text")).write.parquet(path)
     docs = spark.read.parquet(path)
-    for shards, rewritten in ((10, 0), (2, 0), (3, 200)):
+    for shards, rewritten in ((10, 0), (2, 0), (3, 100)):
         pieces = sharding.plan_shards(docs, shards)
         assert sum(p.end - p.first for p in pieces if p.cut) == rewritten
         sizes = sharding.apply_plan(docs, pieces, f"{tmp_path}/{shards}").groupBy("shard").count().collect()

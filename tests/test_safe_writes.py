@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.rowid import row_id_hex
 from tripflow.operators import writers as W
+from tripflow.operators.conform import conform_schema
 from tripflow.plans.ingest import whole_seconds
-from tripflow.plans.loading import landed_trips
+from tripflow.plans.loading import LANDED_TRIP, apply_deliveries_by_file, landed_trips
 from tripflow.schemas import struct
 from tripflow.session import session_conf
 from tripflow.sources.tables import read_table
@@ -97,3 +98,61 @@ def test_a_delivery_may_arrive_in_several_files_and_twice(spark, small_dir):
     assert raw == raw_in_parts > 0
     assert ids.exceptAll(ids_in_parts).isEmpty() and ids_in_parts.exceptAll(ids).isEmpty()
     assert days.exceptAll(days_in_parts).isEmpty() and days_in_parts.exceptAll(days).isEmpty()
+
+
+@pytest.mark.parametrize("partitions", [[], ["part"]])
+def test_a_swap_that_was_stopped_is_finished_at_the_next_use(spark, monkeypatch, partitions):
+    wh = W.Warehouse.for_run(spark, "test_swap")
+    rows = spark.sql("SELECT 1L AS n, 'a' AS part UNION ALL SELECT 2L, 'b'")
+    W.replace_table(wh, "t", rows, partitions)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    for step in ("forget_successors", "settle", "partition_columns"):
+        with monkeypatch.context() as stopped:
+            stopped.setattr(W.Warehouse, step, stop)
+            with pytest.raises(KeyboardInterrupt):
+                W._swap_in(wh, "t", lambda fresh: rows.selectExpr("n + 2 AS n", "part").write.saveAsTable(
+                    wh.name(fresh), partitionBy=partitions or None))
+        again = W.Warehouse(spark, wh.root, wh.database)
+        kept = sorted(r.n for r in again.read("t").collect())
+        assert kept == ([1, 2] if step == "forget_successors" else [3, 4]), step
+    W.replace_table(again, "t", rows, partitions)
+    again.drop("t")
+    assert not W.Warehouse(spark, wh.root, wh.database).exists("t")
+
+
+def test_a_stopped_report_stream_keeps_all_days(spark, small_dir, monkeypatch):
+    lookup = read_table(spark, small_dir, "payment_types")
+    trips = (landed_trips(spark, small_dir).where("taxi_type = 'green' AND source_file LIKE '%2019-0%'")
+             .withColumn("landed_file", F.col("source_file")).checkpoint())
+    early, late = trips.where("source_file < 'green_tripdata_2019-04'"), trips.where("source_file >= 'green_tripdata_2019-04'")
+    wh = W.Warehouse.for_run(spark, "test_stream")
+    D.fare_report_handler(wh, lookup)(early, 0)
+    days = wh.read("daily_fare_report").where("trip_date < '2019-03-20'").checkpoint()
+    settle = W.Warehouse.settle
+
+    def stop(self, table):
+        if table == "daily_fare_report" and table not in self._settled:
+            raise KeyboardInterrupt
+        settle(self, table)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(W.Warehouse, "settle", stop)
+        with pytest.raises(KeyboardInterrupt):
+            D.fare_report_handler(wh, lookup)(late, 1)
+    assert not spark.catalog.tableExists(wh.name("daily_fare_report"))
+    again = W.Warehouse(spark, wh.root, wh.database)
+    D.fare_report_handler(again, lookup)(late, 1)
+    assert not days.isEmpty() and days.exceptAll(again.read("daily_fare_report")).isEmpty()
+
+
+def test_the_last_of_three_deliveries_stays(spark):
+    wh = W.Warehouse.for_run(spark, "test_three")
+    rows = spark.sql("""SELECT col1 AS vendor_id, 'yellow' AS taxi_type, col2 AS source_file,
+                        CAST(col3 AS timestamp_ntz) AS extracted_at FROM VALUES
+                        (1L, 'a', '2020-01-01'), (2L, 'a', '2020-02-01'), (3L, 'a', '2020-03-01'), (4L, 'a', '2020-03-01'),
+                        (5L, 'b', '2020-01-01'), (6L, 'c', '2020-01-01'), (7L, 'c', '2020-04-01')""")
+    stored = apply_deliveries_by_file(wh, conform_schema(rows, LANDED_TRIP))
+    assert sorted(r.vendor_id for r in stored.collect()) == [3, 4, 5, 7]

@@ -32,6 +32,8 @@ from tripflow.functions.time import TimeLike, in_window
 from tripflow.session import materialize, new_run_dir, session_conf
 
 DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+# Property of a complete new table until it has taken the place of the one that it names.
+SUCCESSOR = "tripflow.takes.place.of"
 
 
 def _quote(name: str) -> str:
@@ -49,6 +51,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._settled: set[str] = set()
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION {_sql_text(self.root)}"
         )
@@ -63,11 +66,41 @@ class Warehouse:
         return f"{_quote(self.database)}.{_quote(table)}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{_quote(self.database)}.{_quote(table)}")
+        self.settle(table)
+        return self.spark.catalog.tableExists(self.name(table))
 
     def read(self, table: str) -> DataFrame:
+        self.settle(table)
         return self.spark.table(self.name(table))
 
+    def properties(self, table: str) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect())
+
+    def successors(self, table: str) -> list[str]:
+        """Complete new tables that have yet to take the place of ``table``."""
+        found = self.spark.sql(f"SHOW TABLES IN {_quote(self.database)} LIKE {_sql_text(table + '__*')}").collect()
+        return [r.tableName for r in found if self.properties(r.tableName).get(SUCCESSOR) == table]
+
+    def settle(self, table: str) -> None:
+        """Finish a swap of ``table`` that was stopped after its old version had gone.
+
+        Looked at once for each table, as only the end of a process can leave a swap unfinished.
+        """
+        if table in self._settled:
+            return
+        if not self.spark.catalog.tableExists(self.name(table)):
+            waiting = self.successors(table)
+            if not waiting:
+                return
+            self.spark.sql(f"ALTER TABLE {self.name(waiting[0])} RENAME TO {self.name(table)}")
+        if SUCCESSOR in self.properties(table):
+            if self.partition_columns(table):
+                # The files moved with the table; its partitions have to be found again.
+                self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {self.name(table)} UNSET TBLPROPERTIES ({_sql_text(SUCCESSOR)})")
+            self.refresh(table)
+        self._settled.add(table)
+
     def refresh(self, table: str) -> None:
         """Forget cached file listings of the table after a write.
 
@@ -83,6 +116,11 @@ class Warehouse:
         cols = self.spark.catalog.listColumns(f"{_quote(self.database)}.{_quote(table)}")
         return [c.name for c in cols if c.isPartition]
 
+    def location(self, table: str) -> str:
+        """The folder of a table's files."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'")
+        return described.first().data_type
+
     def scratch(self, label: str) -> str:
         """A new folder name for staged data of this warehouse."""
         return f"{self.root}/_staged/{label}-{uuid.uuid4().hex[:12]}"
@@ -92,8 +130,14 @@ class Warehouse:
         return f"{self.root}/{label}"
 
     def drop(self, table: str) -> None:
+        self.forget_successors(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
+    def forget_successors(self, table: str) -> None:
+        """Keep new tables of a stopped write from taking the place of ``table`` later."""
+        for name in self.successors(table):
+            self.spark.sql(f"ALTER TABLE {self.name(name)} UNSET TBLPROPERTIES ({_sql_text(SUCCESSOR)})")
+
 
 def _ddl_columns(schema: T.StructType, comments: Mapping[str, str]) -> str:
     parts = []
@@ -113,6 +157,7 @@ def ensure_table(wh: Warehouse, table: str, schema: T.StructType,
     Partition columns must come last in ``schema``, as in every Parquet
     catalog table.
     """
+    wh.settle(table)
     statement = (f"CREATE TABLE IF NOT EXISTS {wh.name(table)} "
                  f"({_ddl_columns(schema, comments or {})}) USING parquet")
     if partition_by:
@@ -132,7 +177,8 @@ def _in_table_order(wh: Warehouse, table: str, df: DataFrame) -> DataFrame:
 def _swap_in(wh: Warehouse, table: str, fill: Callable[[str], None]) -> None:
     """Fill a new table, then let it take the place of ``table``.
 
-    The old rows stay readable until the new ones are complete, so a write that fails or is stopped loses nothing.
+    The old rows stay readable until the new ones are complete. From then on the new table says whose place it takes,
+    so a stop at any point leaves either version: the next use of the table finishes the swap.
     """
     fresh = f"{table}__{uuid.uuid4().hex[:12]}"
     try:
@@ -140,12 +186,11 @@ def _swap_in(wh: Warehouse, table: str, fill: Callable[[str], None]) -> None:
     except BaseException:
         wh.drop(fresh)
         raise
-    wh.drop(table)
-    wh.spark.sql(f"ALTER TABLE {wh.name(fresh)} RENAME TO {wh.name(table)}")
-    if wh.partition_columns(table):
-        # The files moved with the table; its partitions have to be found again.
-        wh.spark.sql(f"ALTER TABLE {wh.name(table)} RECOVER PARTITIONS")
-    wh.refresh(table)
+    wh.forget_successors(table)
+    wh.spark.sql(f"ALTER TABLE {wh.name(fresh)} SET TBLPROPERTIES ({_sql_text(SUCCESSOR)} = {_sql_text(table)})")
+    wh._settled.discard(table)
+    wh.spark.sql(f"DROP TABLE IF EXISTS {wh.name(table)}")
+    wh.settle(table)
 
 
 def replace_table(wh: Warehouse, table: str, df: DataFrame,
@@ -206,7 +251,7 @@ def _partition_values(df: DataFrame, cols: Sequence[str]) -> list[dict]:
     return [r.asDict() for r in df.select(*cols).distinct().collect()]
 
 
-def _partition_spec(values: Mapping[str, object]) -> str:
+def partition_spec(values: Mapping[str, object]) -> str:
     parts = []
     for col, value in values.items():
         text = "NULL" if value is None else _sql_text(str(value))
@@ -214,7 +259,9 @@ def _partition_spec(values: Mapping[str, object]) -> str:
     return "PARTITION (" + ", ".join(parts) + ")"
 
 
-def _existing_partitions(wh: Warehouse, table: str, cols: Sequence[str]) -> list[dict]:
+def existing_partitions(wh: Warehouse, table: str) -> list[dict[str, str | None]]:
+    """The partitions that the catalog knows, with their values as text."""
+    cols = wh.partition_columns(table)
     rows = wh.spark.sql(f"SHOW PARTITIONS {wh.name(table)}").collect()
     out = []
     for row in rows:
@@ -240,12 +287,12 @@ def _rewrite_partitions(wh: Warehouse, table: str, rows: DataFrame,
     wh.refresh(table)
     kept = {tuple(str(v) if v is not None else None for v in p.values())
             for p in _partition_values(rows, cols)}
-    existing = {tuple(p.values()) for p in _existing_partitions(wh, table, cols)}
+    existing = {tuple(p.values()) for p in existing_partitions(wh, table)}
     empty = []
     for spec in touched:
         key = tuple(str(spec[c]) if spec[c] is not None else None for c in cols)
         if key not in kept and key in existing:
-            empty.append(_partition_spec({c: spec[c] for c in cols}))
+            empty.append(partition_spec({c: spec[c] for c in cols}))
     if empty:
         wh.spark.sql(f"ALTER TABLE {wh.name(table)} DROP IF EXISTS " + ", ".join(empty))
         wh.refresh(table)
@@ -263,7 +310,7 @@ class WindowViolation(ValueError):
     """A batch row lies outside the window it is written for."""
 
 
-def _partition_match(cols: Sequence[str], touched: list[dict]) -> Column:
+def partition_match(cols: Sequence[str], touched: list[dict]) -> Column:
     """A predicate selecting the touched partitions, prunable at the scan."""
     if len(cols) == 1:
         col = cols[0]
@@ -343,7 +390,7 @@ def replace_time_window(wh: Warehouse, table: str, batch: DataFrame, ts_col: str
         return wh.read(table)
     touched = in_target + [p for p in _partition_values(staged_batch, cols)
                            if p not in in_target]
-    survivors = target.where(_partition_match(cols, touched) & (~window | F.col(ts_col).isNull()))
+    survivors = target.where(partition_match(cols, touched) & (~window | F.col(ts_col).isNull()))
     if survivors.limit(1).isEmpty():
         # The touched partitions lie wholly inside the window.
         rows = staged_batch
@@ -369,7 +416,7 @@ def delete_insert(wh: Warehouse, table: str, batch: DataFrame,
     cols = wh.partition_columns(table)
     if cols and (set(cols) <= set(keys) or partitions_from_batch):
         touched = _partition_values(staged_batch, cols)
-        scope = target.where(_partition_match(cols, touched))
+        scope = target.where(partition_match(cols, touched))
         survivors = scope.join(batch_keys, null_safe_match(scope, batch_keys, keys), "left_anti")
         rows = materialize(survivors.unionByName(staged_batch), wh.scratch(f"{table}-rows"))
         _rewrite_partitions(wh, table, rows, touched)
@@ -414,7 +461,7 @@ def merge_upsert(wh: Warehouse, table: str, source: DataFrame,
         matched = target.join(src_keys, null_safe_match(target, src_keys, keys), "left_semi")
         touched_df = matched.select(*cols).unionByName(staged.select(*cols)).distinct()
         touched = _partition_values(touched_df, cols)
-    scope = target.where(_partition_match(cols, touched))
+    scope = target.where(partition_match(cols, touched))
     survivors = scope.join(src_keys, null_safe_match(scope, src_keys, keys), "left_anti")
     rows = materialize(survivors.unionByName(staged), wh.scratch(f"{table}-rows"))
     _rewrite_partitions(wh, table, rows, touched)

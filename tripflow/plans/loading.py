@@ -21,19 +21,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.rowid import FIVE_FIELDS, SEVEN_FIELDS, row_id_binary, row_id_hex
 from tripflow.functions.time import TimeLike, month_windows
 from tripflow.operators.conform import conform_trips
-from tripflow.operators.writers import (Warehouse, append_rows, delete_insert, ensure_table,
-                                        full_refresh, merge_upsert)
+from tripflow.operators.writers import (Warehouse, append_rows, delete_insert, ensure_table, existing_partitions,
+                                        full_refresh, merge_upsert, replace_table)
 from tripflow.plans.reports import build_daily_fare_report
 from tripflow.plans.staging import (STAGED_TABLE_SCHEMA, WIDE_KEY, WINDOW_END, WINDOW_START,
                                     pickup_month, pickup_month_range, stage_trips_wide,
                                     write_staged_window)
 from tripflow.schemas import CANONICAL_TRIP, CANONICAL_TRIP_DDL, HASHED_TRIP, PARTITIONED_TRIP, STAGED_TRIP, struct
+from tripflow.session import materialize, new_run_dir
 from tripflow.sources.tables import read_table, trip_tables
 
 SERVICES = ("yellow", "green")
@@ -49,19 +50,34 @@ def landed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_trips(trip_tables(spark, data_dir), LANDED_TRIP)
 
 
-def delivery_list(rows: DataFrame) -> list[tuple]:
-    """(taxi_type, source_file, extracted_at) of every delivery, oldest first."""
-    found = rows.select(*DELIVERY).distinct().collect()
-    return sorted((tuple(r) for r in found), key=lambda r: (r[2], r[0], r[1]))
+def number_deliveries(rows: DataFrame) -> DataFrame:
+    """Add ``delivery``, the place of a row's delivery among all by time, and ``turn``, that among those of its file.
+
+    The list of deliveries is written first, so Spark knows how small it is and joins it without moving the rows.
+    """
+    spark = rows.sparkSession
+    by_time = Window.orderBy("extracted_at", "taxi_type", "source_file")
+    of_file = Window.partitionBy("taxi_type", "source_file").orderBy("extracted_at")
+    listed = rows.select(*DELIVERY).distinct().select(
+        *DELIVERY, F.row_number().over(by_time).alias("delivery"), F.row_number().over(of_file).alias("turn"))
+    return rows.join(materialize(listed, new_run_dir(spark, "deliveries")), list(DELIVERY), "left")
 
 
 def first_delivery_flag(rows: DataFrame) -> DataFrame:
     """Add ``is_first_delivery``: the row belongs to its file's earliest delivery."""
-    firsts = (rows.groupBy("taxi_type", "source_file")
-                  .agg(F.min("extracted_at").alias("_first_at")))
-    flagged = rows.join(firsts, ["taxi_type", "source_file"], "left")
-    return (flagged.withColumn("is_first_delivery", F.col("extracted_at") == F.col("_first_at"))
-                   .drop("_first_at"))
+    return (number_deliveries(rows).select(*rows.columns, (F.col("turn") == 1).alias("is_first_delivery")))
+
+
+def stored_deliveries(wh: Warehouse, rows: DataFrame) -> list[DataFrame]:
+    """The rows of each delivery, by time. They are written once, so a delivery is read without the others."""
+    table = replace_table(wh, "landed_deliveries", number_deliveries(rows).drop("turn"), partition_by=["delivery"])
+    numbers = sorted(p["delivery"] for p in existing_partitions(wh, "landed_deliveries"))
+    return [table.where(F.col("delivery") == n).drop("delivery") for n in numbers]
+
+
+def stored_months(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """All rows, written once by pickup month, so that each month can be read without the others."""
+    return replace_table(wh, "landed_months", rows.withColumn("pickup_month", pickup_month()), partition_by=["pickup_month"])
 
 
 # --- Hashed (seven-field id) insert-only loads ----------------------------------------
@@ -144,17 +160,13 @@ def load_hashed_deliveries(wh: Warehouse, rows: DataFrame, one_by_one: bool = Tr
     for service in SERVICES:
         table = f"{service}_tripdata"
         ensure_table(wh, table, HASHED_TABLE, partition_by=["pickup_month"])
-        ours = hashed_rows(rows.where(F.col("taxi_type") == service))
+        ours = rows.where(F.col("taxi_type") == service)
         if one_by_one:
-            for _, source_file, extracted_at in delivery_list(
-                    rows.where(F.col("taxi_type") == service)):
-                batch = ours.where((F.col("filename") == source_file)
-                                   & (F.col("extracted_at") == F.lit(extracted_at)
-                                      .cast("timestamp_ntz")))
-                insert_new_ids(wh, table, batch, prune_by="pickup_month", count=False)
+            for batch in stored_deliveries(wh, ours):
+                insert_new_ids(wh, table, hashed_rows(batch), prune_by="pickup_month", count=False)
             added[service] = None
         else:
-            added[service] = insert_new_ids(wh, table, ours, prune_by="pickup_month")
+            added[service] = insert_new_ids(wh, table, hashed_rows(ours), prune_by="pickup_month")
     return added
 
 
@@ -264,16 +276,25 @@ RAW_BY_FILE = struct(", ".join(f"{f.name} {f.dataType.simpleString()}"
                      + ", taxi_type string, source_file string")
 
 
+def apply_deliveries_by_file(wh: Warehouse, rows: DataFrame, table: str = "raw_trips") -> DataFrame:
+    """Store the first delivery of each file, then let every later one replace the rows of its file.
+
+    Files do not affect each other, so the second deliveries of all files go in together, then the third ones, and so on.
+    """
+    ensure_table(wh, table, RAW_BY_FILE, partition_by=["taxi_type", "source_file"])
+    numbered = number_deliveries(rows)
+    append_rows(wh, table, numbered.where("turn = 1").hint("rebalance", "taxi_type", "source_file"))
+    turns = numbered.agg(F.max("turn")).first()[0] or 0
+    for turn in range(2, turns + 1):
+        delete_insert(wh, table, numbered.where(F.col("turn") == turn), keys=["taxi_type", "source_file"])
+    return wh.read(table)
+
+
 def delete_insert_by_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load first deliveries, then replace each re-delivered file by its newer rows."""
+    """Raw trips with each file's rows replaced by those of its newer deliveries, one after another."""
     wh = Warehouse.for_run(spark, "delete_insert")
-    flagged = first_delivery_flag(landed_trips(spark, data_dir))
-    ensure_table(wh, "raw_trips", RAW_BY_FILE, partition_by=["taxi_type", "source_file"])
-    append_rows(wh, "raw_trips", flagged.where("is_first_delivery")
-                .hint("rebalance", "taxi_type", "source_file"))
-    delete_insert(wh, "raw_trips", flagged.where(~F.col("is_first_delivery")),
-                  keys=["taxi_type", "source_file"])
-    return wh.read("raw_trips").select(*CANONICAL_TRIP.fieldNames(), "source_file")
+    stored = apply_deliveries_by_file(wh, landed_trips(spark, data_dir))
+    return stored.select(*CANONICAL_TRIP.fieldNames(), "source_file")
 
 
 def merge_upsert_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,9 +312,11 @@ def merge_upsert_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_by_month(wh: Warehouse, raw: DataFrame, lookup: DataFrame,
                      windows: Sequence[tuple]) -> DataFrame:
-    """Stage each month window in turn by time-window replacement."""
+    """Stage each month window in turn by time-window replacement; a window reads only its own months."""
+    months = stored_months(wh, raw)
     for start, end in windows:
-        write_staged_window(wh, stage_trips_wide(raw, lookup, start, end), start, end)
+        landed = months.where(pickup_month_range(start, end))
+        write_staged_window(wh, stage_trips_wide(landed, lookup, start, end), start, end)
     return wh.read("trips").select(*STAGED_TRIP.fieldNames())
 
 
@@ -339,9 +362,10 @@ def refresh_reports_after_redelivery_job(spark: SparkSession, data_dir: str) ->
     staged = stage_trips_wide(first, lookup)
     stored = write_staged_window(wh, staged, WINDOW_START, WINDOW_END)
     build_daily_fare_report(wh, stored.select(*STAGED_TRIP.fieldNames()))
-    all_rows = rows.drop("is_first_delivery")
+    months = stored_months(wh, rows.drop("is_first_delivery"))
     for start, end in affected_windows(rows.where(~F.col("is_first_delivery"))):
-        write_staged_window(wh, stage_trips_wide(all_rows, lookup, start, end), start, end)
+        landed = months.where(pickup_month_range(start, end))
+        write_staged_window(wh, stage_trips_wide(landed, lookup, start, end), start, end)
         window_rows = wh.read("trips").where(pickup_month_range(start, end))
         build_daily_fare_report(wh, window_rows.select(*STAGED_TRIP.fieldNames()),
                                 start, end)
@@ -430,8 +454,7 @@ QUALIFY dense_rank() OVER (PARTITION BY taxi_type, unique_row_id
 
 _FLAGGED_SQL = f"""
 SELECT *, extracted_at = MIN(extracted_at) OVER (PARTITION BY taxi_type, source_file)
-            AS is_first_delivery,
-       COUNT(DISTINCT extracted_at) OVER (PARTITION BY taxi_type, source_file) AS deliveries
+            AS is_first_delivery
 FROM ({LANDED_TRIPS_SQL})
 """
 
@@ -450,8 +473,8 @@ WHERE NOT later.is_first_delivery
 """
 
 DELETE_INSERT_BY_FILE_SQL = f"""
-SELECT * EXCLUDE (is_first_delivery, deliveries) FROM ({_FLAGGED_SQL})
-WHERE NOT is_first_delivery OR deliveries = 1
+SELECT * FROM ({LANDED_TRIPS_SQL})
+QUALIFY extracted_at = MAX(extracted_at) OVER (PARTITION BY taxi_type, source_file)
 """
 
 ROWS_BY_SOURCE_FILE_SQL = f"""
