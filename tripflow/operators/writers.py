@@ -36,11 +36,11 @@ DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 SUCCESSOR = "tripflow.takes.place.of"
 
 
-def _quote(name: str) -> str:
+def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _sql_text(value: str) -> str:
+def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -53,7 +53,7 @@ class Warehouse:
         self.database = database
         self._settled: set[str] = set()
         spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION {_sql_text(self.root)}"
+            f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION {sql_text(self.root)}"
         )
 
     @classmethod
@@ -63,7 +63,7 @@ class Warehouse:
         return cls(spark, root, f"tripflow_{label}_{uuid.uuid4().hex[:10]}")
 
     def name(self, table: str) -> str:
-        return f"{_quote(self.database)}.{_quote(table)}"
+        return f"{quote(self.database)}.{quote(table)}"
 
     def exists(self, table: str) -> bool:
         self.settle(table)
@@ -78,7 +78,7 @@ class Warehouse:
 
     def successors(self, table: str) -> list[str]:
         """Complete new tables that have yet to take the place of ``table``."""
-        found = self.spark.sql(f"SHOW TABLES IN {_quote(self.database)} LIKE {_sql_text(table + '__*')}").collect()
+        found = self.spark.sql(f"SHOW TABLES IN {quote(self.database)} LIKE {sql_text(table + '__*')}").collect()
         return [r.tableName for r in found if self.properties(r.tableName).get(SUCCESSOR) == table]
 
     def settle(self, table: str) -> None:
@@ -97,7 +97,7 @@ class Warehouse:
             if self.partition_columns(table):
                 # The files moved with the table; its partitions have to be found again.
                 self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
-            self.spark.sql(f"ALTER TABLE {self.name(table)} UNSET TBLPROPERTIES ({_sql_text(SUCCESSOR)})")
+            self.spark.sql(f"ALTER TABLE {self.name(table)} UNSET TBLPROPERTIES ({sql_text(SUCCESSOR)})")
             self.refresh(table)
         self._settled.add(table)
 
@@ -113,7 +113,7 @@ class Warehouse:
         return self.read(table).columns
 
     def partition_columns(self, table: str) -> list[str]:
-        cols = self.spark.catalog.listColumns(f"{_quote(self.database)}.{_quote(table)}")
+        cols = self.spark.catalog.listColumns(f"{quote(self.database)}.{quote(table)}")
         return [c.name for c in cols if c.isPartition]
 
     def location(self, table: str) -> str:
@@ -136,15 +136,15 @@ class Warehouse:
     def forget_successors(self, table: str) -> None:
         """Keep new tables of a stopped write from taking the place of ``table`` later."""
         for name in self.successors(table):
-            self.spark.sql(f"ALTER TABLE {self.name(name)} UNSET TBLPROPERTIES ({_sql_text(SUCCESSOR)})")
+            self.spark.sql(f"ALTER TABLE {self.name(name)} UNSET TBLPROPERTIES ({sql_text(SUCCESSOR)})")
 
 
 def _ddl_columns(schema: T.StructType, comments: Mapping[str, str]) -> str:
     parts = []
     for field in schema.fields:
-        text = f"{_quote(field.name)} {field.dataType.simpleString()}"
+        text = f"{quote(field.name)} {field.dataType.simpleString()}"
         if field.name in comments:
-            text += f" COMMENT {_sql_text(comments[field.name])}"
+            text += f" COMMENT {sql_text(comments[field.name])}"
         parts.append(text)
     return ", ".join(parts)
 
@@ -161,7 +161,7 @@ def ensure_table(wh: Warehouse, table: str, schema: T.StructType,
     statement = (f"CREATE TABLE IF NOT EXISTS {wh.name(table)} "
                  f"({_ddl_columns(schema, comments or {})}) USING parquet")
     if partition_by:
-        statement += f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})"
+        statement += f" PARTITIONED BY ({', '.join(quote(c) for c in partition_by)})"
     wh.spark.sql(statement)
 
 
@@ -171,7 +171,7 @@ def table_ddl(wh: Warehouse, table: str) -> str:
 
 
 def _in_table_order(wh: Warehouse, table: str, df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(_quote(c)) for c in wh.columns(table)])
+    return df.select(*[F.col(quote(c)) for c in wh.columns(table)])
 
 
 def _swap_in(wh: Warehouse, table: str, fill: Callable[[str], None]) -> None:
@@ -187,7 +187,7 @@ def _swap_in(wh: Warehouse, table: str, fill: Callable[[str], None]) -> None:
         wh.drop(fresh)
         raise
     wh.forget_successors(table)
-    wh.spark.sql(f"ALTER TABLE {wh.name(fresh)} SET TBLPROPERTIES ({_sql_text(SUCCESSOR)} = {_sql_text(table)})")
+    wh.spark.sql(f"ALTER TABLE {wh.name(fresh)} SET TBLPROPERTIES ({sql_text(SUCCESSOR)} = {sql_text(table)})")
     wh._settled.discard(table)
     wh.spark.sql(f"DROP TABLE IF EXISTS {wh.name(table)}")
     wh.settle(table)
@@ -216,8 +216,8 @@ def replace_table(wh: Warehouse, table: str, df: DataFrame,
     if comments:
         for col, text in comments.items():
             if col in df.columns:
-                wh.spark.sql(f"ALTER TABLE {wh.name(table)} ALTER COLUMN {_quote(col)} "
-                             f"COMMENT {_sql_text(text)}")
+                wh.spark.sql(f"ALTER TABLE {wh.name(table)} ALTER COLUMN {quote(col)} "
+                             f"COMMENT {sql_text(text)}")
     return wh.read(table)
 
 
@@ -254,8 +254,8 @@ def _partition_values(df: DataFrame, cols: Sequence[str]) -> list[dict]:
 def partition_spec(values: Mapping[str, object]) -> str:
     parts = []
     for col, value in values.items():
-        text = "NULL" if value is None else _sql_text(str(value))
-        parts.append(f"{_quote(col)} = {text}")
+        text = "NULL" if value is None else sql_text(str(value))
+        parts.append(f"{quote(col)} = {text}")
     return "PARTITION (" + ", ".join(parts) + ")"
 
 

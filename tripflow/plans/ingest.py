@@ -10,18 +10,22 @@ staging to remove.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.functions.time import TimeLike, file_month
 from tripflow.operators.conform import conform_trips, narrow_trips
 from tripflow.plans.loading import LANDED_TRIPS_SQL, landed_trips
 from tripflow.operators.writers import (Warehouse, append_rows, create_empty_like,
-                                        ensure_table, write_parquet)
-from tripflow.schemas import CANONICAL_TRIP, CANONICAL_TRIP_COMMENTS, NARROW_TRIP, YELLOW_FILE
-from tripflow.sources.files import scan_csv_typed, write_csv_gzip
+                                        ensure_table, truncate_insert, write_parquet)
+from tripflow.schemas import (CANONICAL_TRIP, CANONICAL_TRIP_COMMENTS, NARROW_TRIP, YELLOW_FILE,
+                              YELLOW_TEXT_IDS)
+from tripflow.session import new_run_dir
+from tripflow.sources.files import CSV_FORM, scan_csv_positional, scan_csv_typed, write_named_files
 from tripflow.sources.manifest import (TRIP_RANGES, expected_files, missing_files,
                                        month_manifest, with_fetch_status)
 from tripflow.sources.tables import read_table, trip_tables
@@ -153,34 +157,29 @@ def scan_month_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
-def export_monthly_csv(yellow: DataFrame, folder: str) -> None:
-    """Write each yellow monthly file as headed gzip CSV, one folder per file.
+def csv_month_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each yellow monthly file as headed gzip CSV, and read all of them back with a declared schema."""
+    folder = f"{new_run_dir(spark, 'csv_roundtrip')}/yellow"
+    name = F.regexp_replace("source_file", r"\.parquet$", ".csv.gz")
+    yellow = read_table(spark, data_dir, "yellow_trips").select(name.alias("file"), *YELLOW_FILE.names)
+    write_named_files(yellow, folder, "file", options={**CSV_FORM, "compression": "gzip"})
+    return scan_csv_typed(spark, folder, YELLOW_FILE, with_file_name=True)
 
-    Rows are clustered by file before the write, so each file's rows are
-    written by one task into one gzip file, in a folder named after the file
-    (``file=<name>.csv.gz``).
-    """
-    out = yellow.select(F.col("source_file").alias("file"), *YELLOW_FILE.names)
-    write_csv_gzip(out.repartition("file"), folder, partition_by=["file"])
 
+# The columns of the staging table that copied CSV rows pass through before they get an id.
+CSV_STAGING = T.StructType([T.StructField("unique_row_id", T.StringType()), T.StructField("filename", T.StringType()),
+                            *YELLOW_TEXT_IDS.fields])
 
-def read_monthly_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the exported gzip CSV files back with the declared yellow schema."""
-    df = scan_csv_typed(spark, f"{folder}/*/*.csv.gz", YELLOW_FILE)
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"file=([^/]+)/[^/]*$", 1)
-    return df.select(F.regexp_replace(name, r"\.gz$", "").alias("filename"),
-                     *[F.col(c) for c in YELLOW_FILE.names])
 
+def copy_csv_by_position(wh: Warehouse, table: str, paths: str | Sequence[str]) -> DataFrame:
+    """Empty the staging table, then copy the fields of yellow CSV files into its trip columns by position.
 
-def csv_month_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write yellow months as gzip CSV and read them back with a declared schema."""
-    wh = Warehouse.for_run(spark, "csv_roundtrip")
-    yellow = read_table(spark, data_dir, "yellow_trips")
-    folder = wh.path("yellow_csv")
-    export_monthly_csv(yellow.withColumn("source_file",
-                                         F.regexp_replace("source_file", r"\.parquet$",
-                                                          ".csv.gz")), folder)
-    return read_monthly_csv(spark, folder)
+    The row id and the file name stay NULL. A line or value that does not fit fails the load, which keeps the old rows.
+    """
+    ensure_table(wh, table, CSV_STAGING)
+    none = F.lit(None).cast("string")
+    rows = scan_csv_positional(wh.spark, paths, YELLOW_TEXT_IDS)
+    return truncate_insert(wh, table, rows.select(none.alias("unique_row_id"), none.alias("filename"), "*"))
 
 
 def export_monthly_parquet(trips: DataFrame, folder: str) -> None:

@@ -68,6 +68,13 @@ YELLOW_FILE = struct(
     "improvement_surcharge double, total_amount double, congestion_surcharge double"
 )
 
+# The yellow layout as warehouse tables over CSV files declare it: ids are text, and amounts are exact.
+YELLOW_IDS = ("VendorID", "RatecodeID", "PULocationID", "DOLocationID")
+YELLOW_TEXT_IDS = T.StructType([T.StructField(f.name, T.StringType() if f.name in YELLOW_IDS else f.dataType)
+                                for f in YELLOW_FILE.fields])
+YELLOW_EXACT = T.StructType([T.StructField(f.name, T.DecimalType(38, 9) if f.dataType == T.DoubleType() else f.dataType)
+                             for f in YELLOW_TEXT_IDS.fields])
+
 # Green monthly file layout: 20 columns in file order.
 GREEN_FILE = struct(
     "VendorID bigint, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "

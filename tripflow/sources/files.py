@@ -9,7 +9,9 @@ are read at once, one task per file.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +64,7 @@ def scan_csv_typed(spark: SparkSession, paths: str | Sequence[str],
               .option("header", True)
               .option("enforceSchema", False)
               .option("mode", "FAILFAST")
-              .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+              .option("timestampNTZFormat", CSV_FORM["timestampNTZFormat"])
               .csv(uris))
         cols = [F.col(f"`{n}`") if n in header else F.lit(None).cast(t).alias(n)
                 for n, t in declared.items()]
@@ -94,16 +96,35 @@ def scan_json(spark: SparkSession, paths: str | Sequence[str],
     return reader.json(list(paths) if not isinstance(paths, str) else paths)
 
 
-def write_csv_gzip(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Headed gzip CSV; NULL as an empty field, times to the second."""
-    writer = (df.write.mode("errorifexists")
-              .option("header", True)
-              .option("compression", "gzip")
-              .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-              .option("nullValue", ""))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+#: How CSV files are written and read here: times with their fraction of a second, NULL as an empty field.
+CSV_FORM = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "nullValue": ""}
+
+
+def write_named_files(df: DataFrame, folder: str, name: str, fmt: str = "csv",
+                      options: Mapping[str, str] = CSV_FORM) -> None:
+    """Write the rows of each value of the column ``name`` as one file of that name in ``folder``.
+
+    A file is written by one task, row by row. Files are renamed once all are complete.
+    """
+    from pyarrow import fs
+
+    written = f"{folder.rstrip('/')}/_written-{uuid.uuid4().hex[:12]}"
+    df.repartition(name).write.partitionBy(name).options(**options).format(fmt).save(written)
+    filesystem, root = filesystem_for(written)
+    for info in filesystem.get_file_info(fs.FileSelector(root, recursive=True)):
+        if info.type == fs.FileType.File and info.base_name.startswith("part-"):
+            value = info.path.rsplit("/", 2)[1].partition("=")[2]
+            filesystem.move(info.path, f"{root.rsplit('/', 1)[0]}/{unquote(value)}")
+
+
+def scan_csv_positional(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
+    """CSV fields bound to ``schema`` by position, whatever the header line says.
+
+    A line with too few or too many fields, or a value that does not fit its type, fails the read. Lines are only checked in
+    full when all columns are used.
+    """
+    return (spark.read.schema(schema).options(**CSV_FORM).option("mode", "FAILFAST")
+            .csv([paths] if isinstance(paths, str) else list(paths)))
 
 
 def suffix_format(name: str) -> str | None:
