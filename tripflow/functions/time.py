@@ -46,6 +46,11 @@ def in_window(col: Column, start: TimeLike, end: TimeLike) -> Column:
     return (col >= ts_ntz(start)) & (col < ts_ntz(end))
 
 
+def seconds_between(start: str, end: str) -> Column:
+    """Seconds from one wall-clock time to another; a change of clocks between them does not count."""
+    return (F.col(end) - F.col(start)).cast("interval second").cast("decimal(18,6)").cast("double")
+
+
 def month_starts(start: TimeLike, end: TimeLike, include_end: bool = True) -> list[dt.date]:
     """First days of the months from ``start``'s month to ``end``'s month.
 

@@ -9,7 +9,6 @@ check. Parameters that were literals in ad-hoc SQL are function arguments.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,10 +22,10 @@ from tripflow.operators.writers import Warehouse, replace_table
 from tripflow.plans.reports import MONTHLY_ZONE_REVENUE_SQL, monthly_zone_revenue_table
 from tripflow.plans.staging import (CONFORMED_TRIPS_SQL, STAGED_FHV_SQL, STAGED_TRIPS_WIDE_SQL,
                                     WINDOW_END, WINDOW_START, stage_fhv, stage_trips_wide)
+from tripflow.session import new_run_dir
+from tripflow.sources.files import write_named_files
 from tripflow.sources.tables import read_table, trip_tables
 
-log = logging.getLogger(__name__)
-
 TRIP_KEY = ("taxi_type", "vendor_id", "pickup_datetime", "dropoff_datetime",
             "pu_location_id", "do_location_id")
 
@@ -338,7 +337,7 @@ def distinct_pickup_locations_job(spark: SparkSession, data_dir: str) -> DataFra
     external = spark.read.parquet(f"{data_dir.rstrip('/')}/yellow_trips.parquet")
     external.createOrReplaceTempView(external_name)
     wh = Warehouse.for_run(spark, "pickup_locations")
-    native = replace_table(wh, "yellow_trips", spark.table(external_name))
+    native = replace_table(wh, "yellow_trips", spark.table(external_name).select("PULocationID"))
     in_place = distinct_pickup_locations(spark.table(external_name)).first()[0]
     copied = distinct_pickup_locations(native)
     if copied.first()[0] != in_place:
@@ -412,14 +411,6 @@ def service_monthly_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_monthly_share(pickups).select("pickup_month", "service", "trips", "share")
 
 
-def check_accepted_payment_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offending payment codes of staged trips; an empty result means the check passed."""
-    lookup = read_table(spark, data_dir, "payment_types")
-    staged = stage_trips_wide(conform_trips(trip_tables(spark, data_dir)), lookup)
-    report = unaccepted_payment_codes(staged, lookup)
-    return report
-
-
 def approx_daily_distinct_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_daily_distinct_trips(conform_trips(trip_tables(spark, data_dir)))
 
@@ -429,9 +420,10 @@ def file_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the landed yellow trips and log the matching table definition."""
+    """Profile the landed yellow trips, and store the matching table definition as ``yellow_trips.sql``."""
     yellow = read_table(spark, data_dir, "yellow_trips")
-    log.info("%s", table_definition(yellow, "yellow_trips"))
+    definition = spark.createDataFrame([(table_definition(yellow, "yellow_trips"), "yellow_trips.sql")], "value string, file string")
+    write_named_files(definition, new_run_dir(spark, "profile"), "file", "text", {})
     return profile_table(yellow)
 
 

@@ -10,10 +10,11 @@ holding a fifth of all products is combined on the map side like any other.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.json import field_or_default, number_or_null, parse_page, whole_or_null
+from tripflow.operators.ranking import number_rows
 from tripflow.operators.writers import Warehouse, write_json
 from tripflow.schemas import struct
 from tripflow.sources.files import scan_json
@@ -42,15 +43,12 @@ def extract_product_records(docs: DataFrame) -> DataFrame:
 
 
 def brand_average_price(records: DataFrame) -> DataFrame:
-    """Mean price per brand rounded half away from zero, highest first, ranked.
-
-    The ranking window sees one row per brand.
-    """
+    """Mean price per brand rounded half away from zero, highest first, ranked."""
     means = (records.groupBy("brand")
                     .agg(F.round(F.avg(F.col("price").cast("decimal(38,9)")), 2)
                          .cast("double").alias("avg_price")))
     order = [F.col("avg_price").desc_nulls_last(), F.col("brand").asc_nulls_last()]
-    return means.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return number_rows(means, order).withColumn("rank", F.col("rank").cast("int"))
 
 
 def extract_product_records_job(spark: SparkSession, data_dir: str) -> DataFrame:

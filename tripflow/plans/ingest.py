@@ -27,7 +27,7 @@ from tripflow.schemas import (CANONICAL_TRIP, CANONICAL_TRIP_COMMENTS, NARROW_TR
 from tripflow.session import new_run_dir
 from tripflow.sources.files import CSV_FORM, scan_csv_positional, scan_csv_typed, write_named_files
 from tripflow.sources.manifest import (TRIP_RANGES, expected_files, missing_files,
-                                       month_manifest, with_fetch_status)
+                                       month_manifest, reconcile_deliveries, with_fetch_status)
 from tripflow.sources.tables import read_table, trip_tables
 
 log = logging.getLogger(__name__)
@@ -157,6 +157,11 @@ def scan_month_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def reconcile_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries of taxi files that were logged but never landed, or landed but were never logged."""
+    return reconcile_deliveries(read_table(spark, data_dir, "file_fetches"), trip_tables(spark, data_dir))
+
+
 def csv_month_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each yellow monthly file as headed gzip CSV, and read all of them back with a declared schema."""
     folder = f"{new_run_dir(spark, 'csv_roundtrip')}/yellow"
@@ -269,3 +274,16 @@ SELECT CAST(strptime(regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1) || '-
             AS DATE) AS file_month, * EXCLUDE (source_file)
 FROM ({LANDED_TRIPS_SQL})
 """
+
+RECONCILE_DELIVERIES_SQL = """
+WITH logged AS (
+  SELECT service, file_name, finished_at AS delivered_at, COUNT(*) AS n FROM file_fetches
+  WHERE status = 'ok' AND service IN ('yellow', 'green') GROUP BY ALL),
+landed AS (
+  SELECT 'yellow' AS service, source_file AS file_name, extracted_at AS delivered_at, COUNT(*) AS n FROM yellow_trips GROUP BY ALL
+  UNION ALL SELECT 'green', source_file, extracted_at, COUNT(*) FROM green_trips GROUP BY ALL)
+SELECT coalesce(a.service, b.service) AS service, coalesce(a.file_name, b.file_name) AS file_name,
+       coalesce(a.delivered_at, b.delivered_at) AS delivered_at, coalesce(a.n, 0) AS ok_fetches, coalesce(b.n, 0) AS landed_rows,
+       CASE WHEN b.n IS NULL THEN 'not_landed' WHEN a.n IS NULL THEN 'not_logged' ELSE 'matched' END AS state
+FROM logged a FULL JOIN landed b ON a.service = b.service AND a.file_name = b.file_name AND a.delivered_at = b.delivered_at
+"""

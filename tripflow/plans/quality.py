@@ -7,17 +7,22 @@ check; any failure fails the run after the report is complete.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import checks as C
 from tripflow.operators.conform import conform_trips
 from tripflow.operators.writers import Warehouse, replace_table
+from tripflow.plans.analytics import unaccepted_payment_codes
 from tripflow.plans.layouts import load_payment_seed
 from tripflow.plans.reports import (DAILY_FARE_REPORT_SQL, build_daily_fare_report,
                                     fare_report_checks)
 from tripflow.plans.staging import STAGED_TRIPS_WIDE_SQL, build_staged_trips, staged_trip_checks
 from tripflow.sources.tables import read_table, trip_tables
 
+log = logging.getLogger(__name__)
+
 
 def lookup_checks(lookup: DataFrame) -> DataFrame:
     return C.run_column_checks(lookup, "payment_types", [
@@ -38,6 +43,31 @@ def run_staging_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def enforce_payment_codes(wh: Warehouse, staged: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Store how many staged trips have a payment code that the lookup lacks; fail once that is stored, if there are any."""
+    report = replace_table(wh, "payment_code_report", unaccepted_payment_codes(staged, lookup))
+    if not report.isEmpty():
+        raise C.DataQualityError(f"staged trips have unknown payment codes; see {wh.name('payment_code_report')}")
+    return report
+
+
+def build_checked_trips(wh: Warehouse, raw: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Stage trips into the warehouse; the run fails if a payment code is not in the lookup."""
+    staged = build_staged_trips(wh, raw, lookup)
+    enforce_payment_codes(wh, staged, lookup)
+    return staged
+
+
+def check_accepted_payment_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored report of a staging run, whether the run passed or failed."""
+    wh = Warehouse.for_run(spark, "payment_codes")
+    try:
+        build_checked_trips(wh, conform_trips(trip_tables(spark, data_dir)), read_table(spark, data_dir, "payment_types"))
+    except C.DataQualityError as failure:
+        log.error("staging run failed: %s", failure)
+    return wh.read("payment_code_report")
+
+
 # Check results over the staged window, as DuckDB SQL.
 RUN_STAGING_CHECKS_SQL = f"""
 WITH s AS ({STAGED_TRIPS_WIDE_SQL}), r AS ({DAILY_FARE_REPORT_SQL})

@@ -21,7 +21,7 @@ from tripflow.operators.writers import (Warehouse, ensure_table, replace_table,
                                         replace_time_window)
 from tripflow.plans.staging import (CONFORMED_TRIPS_SQL, STAGED_TRIPS_NARROW_SQL,
                                     STAGED_TRIPS_WIDE_SQL, WINDOW_END, WINDOW_START,
-                                    build_staged_trips, stage_trips_narrow)
+                                    build_staged_trips, stage_trips_narrow, stage_trips_wide)
 from tripflow.schemas import CANONICAL_TRIP, DAILY_FARE_REPORT, struct
 from tripflow.sources.tables import read_table, trip_tables
 
@@ -79,6 +79,17 @@ def monthly_zone_revenue(fact: DataFrame, zones: DataFrame) -> DataFrame:
                       F.count(F.lit(1)).alias("total_monthly_trips")))
 
 
+def quarterly_revenue_growth(staged: DataFrame) -> DataFrame:
+    """Trips and revenue of each taxi type and quarter, with the growth in percent over the same quarter a year earlier."""
+    quarters = staged.groupBy("taxi_type", F.trunc("pickup_datetime", "quarter").alias("quarter_start")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
+    earlier = quarters.select("taxi_type", F.add_months("quarter_start", 12).alias("quarter_start"), F.col("revenue").alias("prior_revenue"))
+    prior = F.col("prior_revenue")
+    growth = F.when(prior != 0, 100 * (F.col("revenue") - prior) / prior)
+    return (quarters.join(earlier, ["taxi_type", "quarter_start"], "left")
+            .select("taxi_type", "quarter_start", "trips", "revenue", "prior_revenue", growth.alias("growth_pct")))
+
+
 def fare_report_checks(report: DataFrame) -> DataFrame:
     return C.run_column_checks(report, "daily_fare_report", [C.non_negative("trip_count")])
 
@@ -138,6 +149,20 @@ def monthly_zone_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(wh, "monthly_zone_revenue", monthly_zone_revenue_table(spark, data_dir))
 
 
+def quarterly_revenue_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = stage_trips_wide(conform_trips(trip_tables(spark, data_dir)), read_table(spark, data_dir, "payment_types"))
+    return quarterly_revenue_growth(staged)
+
+
+# Quarterly revenue with its growth, as DuckDB SQL.
+QUARTERLY_REVENUE_GROWTH_SQL = f"""
+WITH q AS (
+  SELECT taxi_type, CAST(date_trunc('quarter', pickup_datetime) AS DATE) AS quarter_start, COUNT(*) AS trips, SUM(total_amount) AS revenue
+  FROM ({STAGED_TRIPS_WIDE_SQL}) GROUP BY ALL)
+SELECT q.*, p.revenue AS prior_revenue, 100 * (q.revenue - p.revenue) / NULLIF(p.revenue, 0) AS growth_pct
+FROM q LEFT JOIN q p ON p.taxi_type = q.taxi_type AND p.quarter_start + INTERVAL 1 YEAR = q.quarter_start
+"""
+
 # Daily fare report over the full window, as DuckDB SQL.
 DAILY_FARE_REPORT_SQL = f"""
 SELECT CAST(pickup_datetime AS DATE) AS trip_date, taxi_type,

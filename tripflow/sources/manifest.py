@@ -9,6 +9,7 @@ the fetch log with grouped aggregates.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,3 +87,20 @@ TRIP_RANGES = {
     "green": ("2019-01-01", "2020-12-01"),
     "fhv": ("2019-01-01", "2019-12-01"),
 }
+
+
+def reconcile_deliveries(fetches: DataFrame, trips: Mapping[str, DataFrame]) -> DataFrame:
+    """Compare the successful fetches in the log with the rows that landed, delivery by delivery.
+
+    ``trips`` holds the landed table of each service to compare. One row for each service, file and delivery time on either
+    side; a fetch without an end time is a delivery of its own.
+    """
+    logged = fetches.where((F.col("status") == "ok") & F.col("service").isin(list(trips))).select(
+        "service", "file_name", F.col("finished_at").alias("delivered_at"), F.lit(1).alias("ok"), F.lit(0).alias("landed"))
+    both = reduce(DataFrame.unionByName, [rows.select(
+        F.lit(service).alias("service"), F.col("source_file").alias("file_name"), F.col("extracted_at").alias("delivered_at"),
+        F.lit(0).alias("ok"), F.lit(1).alias("landed")) for service, rows in trips.items()], logged)
+    counted = both.groupBy("service", "file_name", "delivered_at").agg(
+        F.sum("ok").alias("ok_fetches"), F.sum("landed").alias("landed_rows"))
+    state = F.when(F.col("landed_rows") == 0, "not_landed").when(F.col("ok_fetches") == 0, "not_logged").otherwise("matched")
+    return counted.withColumn("state", state)
