@@ -17,7 +17,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["yellow_trips", "green_trips", "fhv_trips", "taxi_zones", "payment_types",
-          "file_fetches", "product_docs", "player_profiles", "documents", "benchmark"]
+          "file_fetches", "product_docs", "player_profiles", "documents", "benchmark",
+          "help_articles", "help_questions", "help_judgments"]
 
 
 @pytest.fixture(scope="session")

@@ -59,17 +59,51 @@ def cosine_scores(questions: DataFrame, documents: DataFrame) -> DataFrame:
                                           .withColumnRenamed("norm2", "q2"),
                                           QUESTION_TERM_LIMIT), "item_id"))
     score = F.col("dot") / (F.sqrt(F.col("q2").cast("double")) * F.sqrt(F.col("d2").cast("double")))
-    return scored.select("item_id", "doc_id", score.alias("score"))
+    return scored.select("item_id", "doc_id", score.alias("score"), ratio_digits(F.col("dot") * F.col("dot"), F.col("d2")).alias("place"))
+
+
+def ratio_digits(part: Column, whole: Column) -> Column:
+    """A whole part and 18 decimal digits of a ratio of positive whole numbers, to order ratios by.
+
+    Equal ratios have equal digits, which rounded quotients do not promise. Ratios of numbers below 10**9 that differ have different digits.
+    """
+    rest, digits = part % whole, [F.call_function("div", part, whole)]
+    for _ in range(2):
+        scaled = rest * F.lit(10**9)
+        rest = scaled % whole
+        digits.append(F.call_function("div", scaled, whole))
+    return F.array(*digits)
 
 
 def retrieve_top_k(questions: DataFrame, documents: DataFrame, k: int = 3) -> DataFrame:
     """Up to ``k`` documents with a positive score per question, ranked."""
     scored = cosine_scores(questions, documents).where(F.col("score") > 0)
-    window = Window.partitionBy("item_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
+    window = Window.partitionBy("item_id").orderBy(F.col("place").desc(), F.col("doc_id").asc())
     ranked = scored.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
     return ranked.select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
 
 
+def retrieval_quality(questions: DataFrame, articles: DataFrame, judgments: DataFrame, k: int = 3) -> DataFrame:
+    """How many of the articles that readers judged relevant to a question are among the ``k`` retrieved for it.
+
+    An article is relevant if more judgments of the pair say so than deny it. Every question gets a row; without relevant articles
+    its recall is NULL.
+    """
+    hits = retrieve_top_k(questions.select(F.col("question_id").alias("item_id"), "text"),
+                          articles.select(F.col("article_id").alias("doc_id"), "text"), k)
+    votes = F.count_if("relevant") - F.count_if(~F.col("relevant"))
+    relevant = (judgments.groupBy("question_id", "article_id").agg(votes.alias("votes")).where("votes > 0")
+                .join(articles.select("article_id").distinct(), "article_id", "left_semi"))
+    found = relevant.join(hits.select(F.col("item_id").alias("question_id"), F.col("doc_id").alias("article_id"), "rank"),
+                          ["question_id", "article_id"], "left")
+    counted = found.groupBy("question_id").agg(F.count(F.lit(1)).alias("relevant_articles"), F.count("rank").alias("relevant_hits"),
+                                               F.min("rank").alias("first_hit_rank"))
+    none = F.lit(0).cast("bigint")
+    return questions.select("question_id").join(counted, "question_id", "left").select(
+        "question_id", F.coalesce("relevant_articles", none).alias("relevant_articles"), F.coalesce("relevant_hits", none).alias("relevant_hits"),
+        (F.col("relevant_hits") / F.col("relevant_articles")).alias("recall"), "first_hit_rank")
+
+
 def assemble_prompts(questions: DataFrame, hits: DataFrame, documents: DataFrame,
                      instruction: str = INSTRUCTION) -> DataFrame:
     """One prompt per question: instruction, ranked hit texts, then the question.
@@ -129,6 +163,11 @@ def retrieve_top_k_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(wh, "hits", hits)
 
 
+def retrieval_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall of the help articles retrieved for readers' questions."""
+    return retrieval_quality(*(read_table(spark, data_dir, f"help_{name}") for name in ("questions", "articles", "judgments")))
+
+
 def assemble_prompts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "prompts")
     questions = read_table(spark, data_dir, "benchmark")
@@ -152,15 +191,29 @@ qn AS (SELECT item_id, SUM(tf * tf) AS n2 FROM qt GROUP BY 1),
 dots AS (SELECT qt.item_id, dt.doc_id, SUM(dt.tf * qt.tf) AS dot
          FROM dt JOIN qt USING (term) GROUP BY 1, 2),
 scored AS (
-  SELECT d.item_id, d.doc_id, d.dot / (sqrt(qn.n2) * sqrt(dn.n2)) AS score
+  SELECT d.item_id, d.doc_id, d.dot / (sqrt(qn.n2) * sqrt(dn.n2)) AS score,
+         CAST(d.dot AS HUGEINT) * d.dot * 1000000000000000000 // CAST(dn.n2 AS HUGEINT) AS place
   FROM dots d JOIN dn USING (doc_id) JOIN qn USING (item_id)
 )
 SELECT item_id, CAST(rank AS INTEGER) AS rank, doc_id, score FROM (
-  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS rank
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY place DESC, doc_id) AS rank
   FROM scored WHERE score > 0)
 WHERE rank <= 3
 """
 
+RETRIEVAL_QUALITY_SQL = f"""
+WITH documents AS (SELECT article_id AS doc_id, text FROM help_articles),
+benchmark AS (SELECT question_id AS item_id, text FROM help_questions),
+hits AS ({RETRIEVE_TOP_K_SQL}),
+relevant AS (
+  SELECT question_id, article_id FROM help_judgments WHERE article_id IN (SELECT article_id FROM help_articles) GROUP BY ALL
+  HAVING COUNT(*) FILTER (WHERE relevant) > COUNT(*) FILTER (WHERE NOT relevant))
+SELECT q.question_id, COUNT(r.article_id) AS relevant_articles, COUNT(h.rank) AS relevant_hits,
+       COUNT(h.rank) / NULLIF(COUNT(r.article_id), 0) AS recall, MIN(h.rank) AS first_hit_rank
+FROM help_questions q LEFT JOIN relevant r USING (question_id)
+LEFT JOIN hits h ON h.item_id = q.question_id AND h.doc_id = r.article_id GROUP BY q.question_id
+"""
+
 ASSEMBLE_PROMPTS_SQL = f"""
 WITH hits AS ({RETRIEVE_TOP_K_SQL}),
 ctx AS (
