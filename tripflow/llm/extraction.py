@@ -3,7 +3,7 @@
 The element trees of a host's pages are merged: elements with the same path of tags, classes and
 ids are one node. A node's importance is the entropy of its contents, or of its presentation (the children
 that it has) if that is higher. What looks and reads the same on nearly every page of a site is
-unimportant. Its repeated contents are removed from each page, in articles too; a page's own content at the same
+unimportant. Its repeated contents are removed from each page, in articles too if they form a group of their own; a page's own content at the same
 place stays. After that, elements that say of themselves that they are navigation, forms and the like are removed.
 """
 
@@ -14,6 +14,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ MIN_IMPORTANCE = 0.2
 #: A content is repeated if it is on two pages and on this share of the pages that have its node.
 REPEATED = 0.01
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 NAMED = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 #: Elements whose content is not markup.
@@ -48,6 +49,15 @@ BESIDE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcru
           "ad-banner", "ad-container", "ad-slot", "comment-list", "comments-area", "cookie-banner", "cookie-consent",
           "cookie-notice", "main-menu", "main-navigation", "nav-menu", "page-footer", "related-posts", "share-buttons",
           "site-footer", "site-header", "site-navigation", "social-links", "widget-area"}
+#: Those that say it as a part of a longer name too, unless the name only tells whether the page has one ("no-sidebar").
+BESIDE_PARTS = {"advert", "advertisement", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "cookies", "disqus",
+                "nav", "navbar", "navigation", "newsletter", "sidebar"}
+WHETHER = {"has", "no", "not", "with", "without"}
+#: What a site repeats within its articles is removed as a whole group only, never a single heading or paragraph.
+GROUPS = {"div", "section", "ul", "ol", "dl", "details", "table"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Pages of a host are spread over this many groups when they meet the host's repeated contents.
+SPREAD = 16
 ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}, "option": {"option"}}
 NODES = pa.list_(pa.struct([("path", pa.string()), ("content", pa.int64()), ("children", pa.int64())]))
@@ -74,6 +84,12 @@ def _words(attributes: str) -> list[str]:
     return [word for _, value in sorted(named) for word in value.lower().split()]
 
 
+@lru_cache(1 << 14)
+def _is_beside(word: str) -> bool:
+    parts = re.split("[-_]+", word)
+    return word in BESIDE or any(part in BESIDE_PARTS and before not in WHETHER for before, part in zip(["", *parts], parts))
+
+
 def read_page(page: str, repeated: frozenset[tuple[str, int]] = frozenset()) -> tuple[str, dict[str, tuple[int, int]]]:
     """The main text of a page, and a hash of the content and of the children at each path.
 
@@ -106,8 +122,8 @@ def read_page(page: str, repeated: frozenset[tuple[str, int]] = frozenset()) ->
             open_elements[-1].parts.append(text)
             pieces.append((open_elements[-1], text))
 
-    at = 0
-    while token := TOKEN.search(page, at):
+    at, last = 0, page.rfind(">")
+    while at <= last and (token := TOKEN.search(page, at)):
         add(page[at:token.start()])
         at = token.end()
         closing, tag, attributes = token.groups()
@@ -138,7 +154,7 @@ def read_page(page: str, repeated: frozenset[tuple[str, int]] = frozenset()) ->
         path = f"{above.path}/{'.'.join([tag, *words])}"
         above.children.append(tag)
         dropped = (tag in NEVER or (tag == "header" and not above.article) or HIDDEN.search(attributes) is not None
-                   or (tag not in ("html", "body") and not BESIDE.isdisjoint(words)))
+                   or (tag not in ("html", "body") and any(map(_is_beside, words))))
         article = above.article or tag in ("article", "main") or ("main" in words and not dropped)
         if tag in RAW:
             end = re.compile(f"</{tag}[^>]*>", re.I).search(page, at)
@@ -154,7 +170,8 @@ def read_page(page: str, repeated: frozenset[tuple[str, int]] = frozenset()) ->
         around.dropped, around = False, around.above
     hashes = {path: (_hash("\n".join(contents)), _hash("|".join(children))) for path, (contents, children) in nodes.items()}
     for element in elements:
-        element.dropped |= element.above.dropped or (element.path, hashes[element.path][0]) in repeated
+        removable = not element.article or (element.tag in GROUPS and not (element.children and HEADINGS.issuperset(element.children)))
+        element.dropped |= element.above.dropped or (removable and (element.path, hashes[element.path][0]) in repeated)
     blocks: list[tuple[bool, str]] = []
     line: list[str] = []
     for element, piece in pieces:
@@ -214,7 +231,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
     """The main text of every page: blocks in page order, one to a line.
 
-    Repeated contents of nodes seen on at least ``min_pages`` different pages of a host with less than ``min_importance``
+    Repeated contents (at most 1 / ``REPEATED`` for each node) of nodes seen on at least ``min_pages`` different pages of a host with less than ``min_importance``
     are removed. Reads ``page_id``, ``url``
     and ``html``; other columns are ignored. Repeated rows are extracted alike. A missing html or a page without
     text gives an empty text. Returns ``page_id``, ``url``, ``text`` and ``n_chars``.
@@ -226,7 +243,9 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: f
     repeated = (values.where("kind = 0 and pages > 1").withColumnRenamed("pages", "seen").join(nodes, ["host", "path"])
                 .where(F.col("seen") >= REPEATED * F.col("pages"))
                 .groupBy("host").agg(F.collect_list(F.struct("path", "value")).alias("repeated")))
-    return pages.join(repeated, "host", "left").select("page_id", "url", "html", "repeated").mapInArrow(
+    spread = F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD))
+    everywhere = repeated.withColumn("spread", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint"))))
+    return pages.withColumn("spread", spread).join(everywhere, ["host", "spread"], "left").select("page_id", "url", "html", "repeated").mapInArrow(
         _extract, "page_id long, url string, text string, n_chars long")
 
 

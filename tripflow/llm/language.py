@@ -28,7 +28,7 @@ UNKNOWN = "und"
 MIN_CONFIDENCE = 0.5
 SAMPLE_PER_LANGUAGE = 500
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")   # fractions and raised digits too
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -106,7 +106,7 @@ def fit_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
 
 def _predict(model: LanguageModel, texts: list[str | None], data: np.ndarray,
              offsets: np.ndarray) -> tuple[list[str], np.ndarray]:
-    lettered = np.array([bool(text and _LETTER.search(text)) for text in texts])
+    lettered = np.array([any(x[0].isalpha() for x in _LETTER.finditer(text or "")) for text in texts])
     if not model.languages:
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
     blocks = _blocks(data, offsets)

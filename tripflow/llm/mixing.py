@@ -68,9 +68,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], epochs: float = 1.0,
 
     ``weights`` gives shares of the resulting text. Sources without one, and rows without a source, share the rest in
     proportion to their size. The result is about ``epochs`` times as large as the input. All columns stay as
-    they are; ``copy_column`` names an extra one that numbers the copies of a row from 1. Rows that repeat both
+    they are; ``copy_column`` names an extra one that numbers the copies of a row from 1, and replaces one of that name. Rows that repeat both
     id and text are repeated alike. A missing text counts as empty.
     """
+    docs = docs.drop(copy_column) if copy_column else docs
     rates = repetition_rates(docs, weights, epochs)
     key = F.xxhash64("doc_id", "text")
     count = repeat_count(key, rates.get(None, 0.0), seed)

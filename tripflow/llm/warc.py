@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -59,8 +60,11 @@ def write_archives(pages: DataFrame, folder: str, min_payload_bytes: int = 0) ->
     shared = headers.groupBy("digest").agg(first.alias("first"), F.count("*").alias("records")).where("records > 1")
     revisits = (headers.join(shared, "digest").where("record <> first").select("record", "first"))
 
+    # Records of different archives may be read together, so their ids name the archive.
+    archive = uuid.uuid4()
+
     def identity(record: str) -> Column:
-        return F.concat(F.lit("<urn:record:"), F.col(record), F.lit(">"))
+        return F.concat(F.lit(f"<urn:uuid:{archive}:"), F.col(record), F.lit(">"))
 
     same = F.col("first").isNotNull()
     block = F.when(same, HTTP_HEADER).otherwise(F.concat(F.lit(HTTP_HEADER), "payload"))
