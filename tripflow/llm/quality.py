@@ -26,6 +26,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 THRESHOLD = 0.5
 SAMPLE_PER_LABEL = 1000
+#: Whole documents pass through the filter, so it takes less text at a time.
+FILTER_BYTES = 1 << 18
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -169,10 +171,8 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = TH
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [_judge(model, threshold, data, offsets)["kept"]
-                    for _, _, data, offsets in slices(batch.column("text"))]
-            if kept:
-                yield batch.filter(pa.array(np.concatenate(kept)))
+            for first, last, data, offsets in slices(batch.column("text"), FILTER_BYTES):
+                yield batch.slice(first, last - first).filter(pa.array(_judge(model, threshold, data, offsets)["kept"]))
 
     return docs.mapInArrow(good, docs.schema)
 

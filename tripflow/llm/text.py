@@ -50,8 +50,8 @@ def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverses
 
 
-def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into row ranges of about ``SLICE_BYTES``.
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a string column into row ranges of about ``size`` bytes.
 
     Yields first row, end row, the bytes of the range and its row offsets. A row is never
     cut, so one long text makes one long slice.
@@ -63,7 +63,7 @@ def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
     data = np.frombuffer(buffer, dtype=np.uint8) if buffer else np.zeros(0, dtype=np.uint8)
     first = 0
     while first < len(binary):
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(binary))
         yield first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
