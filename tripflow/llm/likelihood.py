@@ -1,8 +1,7 @@
 """Language-model scores from a hidden Markov model over hashed words.
 
-Frequent words are hashed into buckets, and all others share one more bucket. In each latent state the
-model draws a bucket, and in the bucket a word by its share of the training words there. The bucket of rare
-words also holds one unknown word, which stands for all that the training texts lack.
+Every word is hashed into one of many buckets. In each latent state the model draws a bucket, and in the bucket a word by
+its share of the training words there. Each bucket keeps the same share for words that the training texts lack.
 Baum-Welch counts are summed over all partitions of the training documents, pass by pass. A text's score is its exact
 likelihood by the scaled forward recursion. The words' own counts stay distributed: the most frequent ones go
 to every task, and all others are joined by word.
@@ -15,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.language import held_out
@@ -25,7 +24,6 @@ from tripflow.sources.tables import read_table
 
 STATES, BUCKET_BITS = 8, 16
 BUCKETS = 1 << BUCKET_BITS
-RARE = BUCKETS - 1
 FREQUENT_WORDS = 1 << 17
 PASSES = 18
 WINDOW, WINDOWS_AT_ONCE = 128, 1000
@@ -48,8 +46,7 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
-    """The buckets of frequent words."""
-    return np.minimum(hashes >> np.uint64(64 - BUCKET_BITS), np.uint64(RARE - 1)).astype(np.uint16)
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,19 +60,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _encode(words: np.ndarray, counts: np.ndarray, shares: np.ndarray):
     """Encode texts as buckets, add up what is known of their frequent words, and list the others."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.log10(counts + 0.5)
+        # Words beyond the last one are looked up in an added place, which holds no word's hash.
+        found, logs, logs_of_shares = np.append(words, np.uint64(1)), np.append(np.log10(counts + 0.5), 0), np.append(shares, 0)
         for batch in batches:
             for first, last, data, offsets in slices(batch.column("text")):
                 hashes, sizes = _tokens(data, offsets)
-                at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-                known = words[at] == hashes
+                at = np.searchsorted(words, hashes)
+                known = found[at] == hashes
                 ends = np.cumsum(sizes)
                 rare = row_sums(~known, sizes).astype(np.int64)
-                buckets = np.where(known, _bucket(hashes), np.uint16(RARE))
+                buckets = _bucket(hashes)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, last - first), pa.array(sizes),
                      pa.array(sizes - rare), pa.array(row_sums(np.where(known, logs[at], 0), sizes)),
-                     pa.array(row_sums(np.where(known, shares[at], 0), sizes)),
+                     pa.array(row_sums(np.where(known, logs_of_shares[at], 0), sizes)),
                      pa.array([buckets[e - n:e].tobytes() for e, n in zip(ends, sizes)], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(rare)]), pa.int32()),
                                               pa.array(hashes[~known].view(np.int64)))],
@@ -91,8 +89,9 @@ def expected_counts(chain: Chain, texts: list[np.ndarray]) -> np.ndarray:
     """
     states = len(chain.first)
     out = np.zeros((BUCKETS + states + 1, states))
-    emit = np.vstack([chain.emit, np.ones(states)])
-    windows = [(x[k:k + WINDOW], k == 0) for x in texts for k in range(0, len(x), WINDOW)]
+    emit = np.vstack([chain.emit, np.ones(states)]).astype(np.float32)
+    first, moves, shares = (x.astype(np.float32) for x in (chain.first, chain.moves, chain.shares))
+    windows = sorted(((x[k:k + WINDOW], k == 0) for x in texts for k in range(0, len(x), WINDOW)), key=lambda x: len(x[0]))
     for begin in range(0, len(windows), WINDOWS_AT_ONCE):
         part = windows[begin:begin + WINDOWS_AT_ONCE]
         lengths, heads = np.array([len(x) for x, _ in part]), np.array([head for _, head in part])
@@ -100,21 +99,21 @@ def expected_counts(chain: Chain, texts: list[np.ndarray]) -> np.ndarray:
         for k, (x, _) in enumerate(part):
             seen[:len(x), k] = x
         chances = emit[seen]
-        ahead, scale = np.empty_like(chances), np.empty(seen.shape)
-        state = np.where(heads[:, None], chain.first, chain.shares)
+        ahead, scale = np.empty_like(chances), np.empty((*seen.shape, 1), dtype=np.float32)
+        state = np.where(heads[:, None], first, shares)
         for t in range(len(seen)):
-            state = (state @ chain.moves if t else state) * chances[t]
-            scale[t] = state.sum(axis=1)
-            state = state / scale[t][:, None]
+            state = (state @ moves if t else state) * chances[t]
+            scale[t] = state.sum(axis=1, keepdims=True)
+            state = state / scale[t]
             ahead[t] = state
         behind = np.ones_like(state)
         for t in range(len(seen) - 1, -1, -1):
             alive = (t < lengths)[:, None]
             occupied = ahead[t] * behind * alive
-            ahead_of = chances[t] * behind / scale[t][:, None]
+            ahead_of = chances[t] * behind / scale[t]
             if t:
-                out[BUCKETS:-1] += chain.moves * ((ahead[t - 1] * alive).T @ ahead_of)
-                behind = ahead_of @ chain.moves.T
+                out[BUCKETS:-1] += moves * ((ahead[t - 1] * alive).T @ ahead_of)
+                behind = ahead_of @ moves.T
             else:
                 out[-1] += occupied[heads].sum(axis=0)
             ahead[t] = occupied
@@ -203,32 +202,25 @@ def score_texts(docs: DataFrame, out_of_training: Column) -> DataFrame:
     ship_package(spark)
     work = new_run_dir(spark, "likelihood")
     docs = docs.select("doc_id", "text")
-    words = materialize(docs.where(~out_of_training).select("text").mapInArrow(_count_words, "word long, n long")
-                        .groupBy("word").agg(F.sum("n").alias("n")), f"{work}/words")
-    total, distinct, single = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    counted = materialize(docs.where(~out_of_training).select("text").mapInArrow(_count_words, "word long, n long")
+                          .groupBy("word").agg(F.sum("n").alias("n")), f"{work}/counts")
+    total, distinct, single = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    # By Good and Turing, words still unknown are as frequent as those met once.
+    unknown = (single + 1) / (total + 2)
+    bucket = Window.partitionBy(F.shiftrightunsigned("word", 64 - BUCKET_BITS))
+    words = materialize(counted.withColumn("share", F.log10(F.col("n") * (1 - unknown) / F.sum("n").over(bucket))), f"{work}/words")
     frequent = words.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    hashes, counts = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    if not len(counts):
-        hashes, counts = np.array([END]), np.array([0])
+    hashes, counts, log_shares = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy(), frequent["share"].to_numpy()
     order = np.argsort(hashes)
-    hashes, counts = hashes[order], counts[order]
-    in_bucket = np.bincount(_bucket(hashes), counts, BUCKETS)[_bucket(hashes)]
-    log_shares = np.log10(np.maximum(counts, 0.5) / np.maximum(in_bucket, 0.5))
-    # By Good and Turing, words still unknown are as frequent as those met once.
-    rare_total = max(total - int(counts.sum()), 1)
-    unknown = (single + 1) / (single + 1 + rare_total)
     encoded = materialize(
-        docs.mapInArrow(_encode(hashes, counts, log_shares),
+        docs.mapInArrow(_encode(hashes[order], counts[order], log_shares[order]),
                         "doc_id long, n_tokens long, n_known long, log_counts double, log_shares double, "
                         "buckets binary, rare array<long>").withColumn("row", F.monotonically_increasing_id()),
         f"{work}/encoded")
     chain = train_chain(encoded.where(~out_of_training))
-    chain.emit[RARE] /= 1 - unknown
-    chain.emit /= chain.emit.sum(axis=0)
-    log_share = F.log10(F.coalesce(F.col("n") * (1 - unknown) / rare_total, F.lit(unknown)))
     rare = (encoded.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row")
             .agg(F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_counts"),
-                 F.sum(log_share).alias("rare_shares")))
+                 F.sum(F.coalesce("share", F.lit(float(np.log10(unknown))))).alias("rare_shares")))
     scored = encoded.drop("rare").mapInArrow(
         _score(chain), "doc_id long, n_tokens long, n_known long, log_counts double, log_shares double, row long, chain double")
     none = F.lit(0)
