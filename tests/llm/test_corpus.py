@@ -1,9 +1,11 @@
 """Corpus operators on small texts, most of them made up for the test."""
 
 import hashlib
+import itertools
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -63,6 +65,13 @@ def test_languages_of_unseen_texts(spark):
         docs, language.fit_language_model(docs.limit(0))).collect()} == {"und"}
 
 
+def test_texts_without_a_letter_have_no_language(spark):
+    _, docs = made_up_docs(spark)
+    texts = ["½", "10²", "① ₂", "5 x", "é"]
+    found = language.identify_language(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), language.fit_language_model(docs))
+    assert [r.lang_pred == "und" for r in sorted(found.collect())] == [True, True, True, False, False]
+
+
 def test_mixing_reaches_the_weights(spark):
     docs = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.lit("word").alias("text"), F.expr("if(id % 10 = 0, 'small', 'big')").alias("source"),
@@ -74,6 +83,7 @@ def test_mixing_reaches_the_weights(spark):
     counts = docs.select(mixing.repeat_count(F.col("doc_id"), 20.0, 1).alias("n")).agg(F.avg("n"), F.var_samp("n")).first()
     assert counts[0] == pytest.approx(20, rel=0.02) and counts[1] == pytest.approx(20, rel=0.1)
     assert mixing.mix_sources(docs.limit(0), {"small": 0.5}).isEmpty()
+    assert mixing.mix_sources(docs, {"small": 0.5}, copy_column="count").columns == docs.columns
     with pytest.raises(ValueError):
         mixing.mix_sources(docs, {"small": 0.7, "big": 0.7})
 
@@ -93,6 +103,14 @@ def test_archives_store_each_payload_once(spark, tmp_path):
     assert all(r.payload_bytes == len(html[r.page_id]) and r.payload_digest == warc.payload_digest(html[r.page_id]) for r in found)
 
 
+def test_archives_can_be_read_together(spark, tmp_path):
+    for k in range(2):
+        pages = spark.createDataFrame([(10 * k + n, "http://a/", f"text {k}") for n in range(3)], "page_id long, url string, html string")
+        warc.write_archives(pages, f"{tmp_path}/{k}")
+    found = warc.resolve_revisits(warc.read_archives(spark, f"{tmp_path}/*")).collect()
+    assert sorted((r.page_id, r.refers_to) for r in found) == [(0, None), (1, 0), (2, 0), (10, None), (11, 10), (12, 10)]
+
+
 def test_rules_come_before_reputation(spark):
     urls = ["http://A.net/x", "http://example.net/en/1", "http://www.EXAMPLE.com/de/", "http://b.org/fr/?q", "http://net",
             None, "no scheme", "https://bad.site.com/a#b", "http://unknown.site.org/"]
@@ -195,3 +213,48 @@ def test_what_a_site_repeats_is_removed_from_articles_too(spark):
     found = {r.page_id: r.text for r in extraction.extract_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {k: "Text 7\nOwn words" if k == 7 else f"Text {k}" for k in range(100)}
+
+
+def test_scores_add_up_over_all_paths_of_states():
+    rng = np.random.default_rng(1)
+    chain = likelihood.Chain(*(x / x.sum(axis=-1, keepdims=True) for x in (rng.random(3), rng.random((3, 3)))),
+                             rng.random((5, 3)), np.full(3, 1 / 3))
+    texts = [rng.integers(0, 5, n).astype(np.uint16) for n in (1, 4, 2, 6)]
+    for text, found in zip(texts, likelihood.log_likelihoods(chain, texts)):
+        total = 0.0
+        for path in itertools.product(range(3), repeat=len(text)):
+            chance = chain.first[path[0]] * chain.emit[text[0], path[0]]
+            for before, state, token in zip(path, path[1:], text[1:]):
+                chance *= chain.moves[before, state] * chain.emit[token, state]
+            total += chance
+        assert found == pytest.approx(math.log(total))
+
+
+def test_shares_of_all_words_add_up_to_one(spark):
+    texts = ["a a a b c", "d e f g a", "a b"]
+    docs = spark.createDataFrame([(k, x) for k, x in enumerate([*texts, *"abcdefg", "zz", ""])], "doc_id long, text string")
+    found = {r.doc_id: r for r in likelihood.score_texts(docs, F.col("doc_id") > 2).collect()}
+    assert found[10].n_known == 1 and found[3].n_known == 2 and all(r.score < 0 for r in found.values())
+    assert sum(10 ** found[k].score for k in range(3, 12)) < 1
+
+
+def test_titles_and_headings_that_repeat_stay(spark):
+    page = "<article><h1>Weather report</h1><div><h2>Outlook</h2></div><p>Day {}</p><p>Sunny</p><ul class=x><li>Home</li><li>News</li></ul></article>"
+    rows = [(k, "http://a/", page.format(k)) for k in range(30)]
+    found = {r.page_id: r.text for r in extraction.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Weather report\nOutlook\nDay {k}\nSunny" for k in range(30)}
+
+
+def test_comments_and_menus_are_known_by_parts_of_their_names():
+    for name in ("reader-comments", "comment-section", "comments__list", "site-nav", "sidebar-left"):
+        assert extraction.read_page(f"<article><p>Text</p><div class='{name}'>Other</div></article>")[0] == "Text", name
+    for name in ("has-sidebar", "no-comments", "related-work", "navy"):
+        assert extraction.read_page(f"<article><p>Text</p><div class='{name}'>More</div></article>")[0] == "Text\nMore", name
+
+
+def test_tags_that_never_end_take_no_time():
+    start = time.process_time()
+    for page in ("<" + "a" * 100_000, "<a " * 50_000, "<p>x</p>" + "<a " * 50_000):
+        extraction.read_page(page)
+    assert time.process_time() - start < 3

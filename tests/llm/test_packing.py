@@ -22,10 +22,21 @@ def test_cached_pieces_give_the_tokenizer_s_ids(tokenizer_file):
     with open(tokenizer_file, encoding="utf-8") as file:
         encoder = TokenEncoder(file.read())
     letters = [*" \n\t\r\x1c\x85\xa0 ​　'stabreXé²漢я😀×_.,!#$%0½́", "  ", "'s", "<|endoftext|>"]
-    for _ in range(20000):
-        text = "".join(rng.choices(letters, k=rng.randint(0, 14)))
-        ids = tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, repr(text)
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 14))) for _ in range(20000)]
+    for start in range(0, len(texts), 70):
+        part = texts[start:start + 70]
+        for text, ids in zip(part, encoder.encode(part)):
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_the_oldest_pieces_go_when_there_are_too_many(tokenizer_file, monkeypatch):
+    monkeypatch.setattr("tripflow.llm.tokens.MOST_PIECES", 50)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = file.read()
+    texts = [f"word{k} and{k % 7} the word" for k in range(300)]
+    encoder = TokenEncoder(definition)
+    assert [x for text in texts for x in encoder.encode([text, None])] == [
+        x for text in texts for x in TokenEncoder.load(definition).encode([text, None])]
 
 
 def test_neighbours_on_the_curve_are_neighbouring_cells():

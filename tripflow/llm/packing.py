@@ -87,13 +87,14 @@ def _tokenise(definition: str, cuts: np.ndarray):
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenEncoder.load(definition)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for first, last, _, _ in slices(batch.column("text")):
+                part = batch.slice(first, last - first)
                 keys = _keys(part)
-                ids = [encoder.encode(x.as_py()) + END_ID for x in part.column("text")]
+                ids = [x + END_ID for x in encoder.encode(part.column("text").to_pylist())]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(keys), pa.array(np.searchsorted(cuts, keys, side="right")),
                      pa.array(ids, pa.binary())], names=["doc_id", "key", "range", "ids"])
+        encoder.forget()
     return tokenise
 
 

@@ -2,13 +2,14 @@
 
 The byte-level tokenizers read here never join text across white space, except for one space
 before a word, nor a word with the punctuation after it. So a text is cut there, and each distinct
-piece is encoded once per worker. Apostrophes stay with their words, as in "it's".
+piece is encoded once per task. Apostrophes stay with their words, as in "it's".
 """
 
 from __future__ import annotations
 
 import os
 import re
+from itertools import islice
 
 import numpy as np
 
@@ -17,7 +18,7 @@ LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
 MARKS = r"!-&(-/:-@\[-`{-~"
 PIECES = re.compile(f" ?[{LETTERS}]+(?=[{MARKS}{WHITE}]|\\Z)| ?[{MARKS}]+(?=[{LETTERS}0-9{WHITE}]|\\Z)"
                     f"| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-MOST_PIECES = 400_000
+MOST_PIECES = 200_000
 LONGEST_KEPT = 64
 
 _loaded: dict[str, TokenEncoder] = {}
@@ -35,24 +36,30 @@ class TokenEncoder:
 
     @classmethod
     def load(cls, definition: str) -> TokenEncoder:
-        """The encoder of this worker process, so that tasks share what it has met."""
+        """The encoder of this worker process, so that tasks share its tables."""
         if definition not in _loaded:
             _loaded[definition] = cls(definition)
         return _loaded[definition]
 
-    def encode(self, text: str | None) -> bytes:
-        text = text or ""
-        if any(x in text for x in self._special):
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        pieces = PIECES.findall(text)
-        try:
-            return b"".join([self._known[x] for x in pieces])
-        except KeyError:
-            new = [x for x in dict.fromkeys(pieces) if x not in self._known]
-        found = self._tokenizer.encode_batch(new, add_special_tokens=False)
-        met = {x: np.array(y.ids, dtype="<u4").tobytes() for x, y in zip(new, found)}
-        ids = b"".join([met[x] if x in met else self._known[x] for x in pieces])
-        if len(self._known) > MOST_PIECES:
-            self._known.clear()
-        self._known.update((x, y) for x, y in met.items() if len(x) <= LONGEST_KEPT)
-        return ids
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text. All pieces that were not met before are encoded in one call."""
+        cut = [None if any(x in text for x in self._special) else PIECES.findall(text) for text in (x or "" for x in texts)]
+        known = self._known
+        new = [x for x in {x for pieces in cut if pieces for x in pieces} if x not in known]
+        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        known.update((x, np.array(y.ids, dtype="<u4").tobytes()) for x, y in zip(new, found))
+        out = [self._whole(text) if pieces is None else b"".join([known[x] for x in pieces]) for text, pieces in zip(texts, cut)]
+        for x in new:
+            if len(x) > LONGEST_KEPT:
+                del known[x]
+        if len(known) > MOST_PIECES:
+            # The oldest half goes; frequent pieces are soon met again.
+            self._known = dict(islice(known.items(), len(known) // 2, None))
+        return out
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def forget(self) -> None:
+        """Free the pieces met so far."""
+        self._known = {}
