@@ -72,7 +72,7 @@ def curve_places(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _keys(batch: pa.RecordBatch) -> np.ndarray:
     """Sort keys: the place on the curve, then a hash of the id that spreads copies of one text."""
-    places = np.concatenate([curve_places(data, offsets) for _, _, data, offsets in slices(batch.column("text"))])
+    places = np.concatenate([curve_places(data, offsets) for _, _, data, offsets in slices(batch.column("text"), 1 << 18)])
     ids = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64)
     return ((places << np.uint64(TIE_BITS)) | (mix(ids + BASE) >> np.uint64(64 - TIE_BITS))).astype(np.int64)
 

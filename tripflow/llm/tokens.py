@@ -9,21 +9,24 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from itertools import islice
 
-import numpy as np
-
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
 MARKS = r"!-&(-/:-@\[-`{-~"
 PIECES = re.compile(f" ?[{LETTERS}]+(?=[{MARKS}{WHITE}]|\\Z)| ?[{MARKS}]+(?=[{LETTERS}0-9{WHITE}]|\\Z)"
                     f"| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-MOST_PIECES = 200_000
+MOST_PIECES = 400_000
 LONGEST_KEPT = 64
 
 _loaded: dict[str, TokenEncoder] = {}
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class TokenEncoder:
     """Encodes texts as little-endian 32-bit ids with a byte-level tokenizer given as JSON."""
 
@@ -45,10 +48,10 @@ class TokenEncoder:
         """The ids of each text. All pieces that were not met before are encoded in one call."""
         cut = [None if any(x in text for x in self._special) else PIECES.findall(text) for text in (x or "" for x in texts)]
         known = self._known
-        new = [x for x in {x for pieces in cut if pieces for x in pieces} if x not in known]
-        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((x, np.array(y.ids, dtype="<u4").tobytes()) for x, y in zip(new, found))
-        out = [self._whole(text) if pieces is None else b"".join([known[x] for x in pieces]) for text, pieces in zip(texts, cut)]
+        new = list(set().union(*filter(None, cut)).difference(known))
+        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[piece] = _packed(found.ids)
+        out = [self._whole(text) if pieces is None else b"".join(map(known.__getitem__, pieces)) for text, pieces in zip(texts, cut)]
         for x in new:
             if len(x) > LONGEST_KEPT:
                 del known[x]
@@ -58,7 +61,7 @@ class TokenEncoder:
         return out
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def forget(self) -> None:
         """Free the pieces met so far."""
