@@ -68,6 +68,18 @@ def test_travel_times_between_zones(spark):
         (dt.date(2019, 4, 1), 1, 2, "One", "Two", 1, 420.0, 420.0)]
 
 
+def test_busiest_moments_of_a_fleet(spark):
+    trips = [("b1", "2019-03-01 23:00:00", "2019-03-02 00:30:00"), (" B1\t", "2019-03-01 23:30:00", "2019-03-02 00:00:00"),
+             ("B1", "2019-03-01 23:40:00", "2019-03-05 10:00:00"), ("B1", "2019-03-01 23:40:00", "2019-03-05 10:00:00"),
+             ("B1", "2019-03-02 00:30:00", "2019-03-02 01:00:00"), ("B1", "2019-03-04 08:00:00", "2019-03-04 09:00:00"),
+             ("B1", "2019-03-04 09:00:00", "2019-03-04 09:30:00"), ("B1", "2019-03-04 09:00:00", "2019-03-04 08:00:00")]
+    staged = spark.createDataFrame([(b, dt.datetime.fromisoformat(x), dt.datetime.fromisoformat(y)) for b, x, y in trips],
+                                   "dispatching_base_num string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz")
+    assert sorted(map(tuple, travel.fhv_peak_fleet(staged).collect())) == [
+        ("B1", dt.date(2019, 3, 1), 3, 3, dt.datetime(2019, 3, 1, 23, 40)), ("B1", dt.date(2019, 3, 2), 1, 2, dt.datetime(2019, 3, 2)),
+        ("B1", dt.date(2019, 3, 4), 2, 2, dt.datetime(2019, 3, 4, 8))]
+
+
 def test_unknown_payment_codes_fail_the_run_after_the_report(spark, small_dir):
     wh, lookup = Warehouse.for_run(spark, "test_codes"), read_table(spark, small_dir, "payment_types")
     trips = conform_trips(trip_tables(spark, small_dir))

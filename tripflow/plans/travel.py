@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.time import seconds_between
@@ -87,6 +87,40 @@ def fhv_zone_travel_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fhv_zone_travel_times(stage_fhv(read_table(spark, data_dir, "fhv_trips")), read_table(spark, data_dir, "taxi_zones"))
 
 
+def fhv_peak_fleet(staged: DataFrame) -> DataFrame:
+    """The most trips that each base had under way at once on each day with a pickup, and when it first had as many.
+
+    A trip ends just before its dropoff. Case and white space around a base's number do not matter, and rows alike in every column
+    count once. Starts and ends are counted by moment before they are put in order, and trips from earlier days come in as one number, so a
+    busy base costs no more than the moments of a day.
+    """
+    base = F.upper(F.regexp_replace("dispatching_base_num", r"^\s+|\s+$", "")).alias("base")
+    trips = staged.where("dropoff_datetime > pickup_datetime").select(base, *staged.drop("dispatching_base_num").columns).distinct()
+
+    def moment(day: Column, at: str, started: int, change: int) -> Column:
+        return F.struct(day.alias("trip_date"), F.col(at).alias("at"), F.lit(started).alias("started"), F.lit(change).alias("change"))
+
+    # A trip that ends at midnight is over when the next day begins.
+    last_day = F.to_date(F.col("dropoff_datetime") - F.expr("INTERVAL '0.000001' SECOND"))
+    ends = F.array(moment(F.to_date("pickup_datetime"), "pickup_datetime", 1, 1), moment(last_day, "dropoff_datetime", 0, -1))
+    moments = (trips.select("base", F.inline(ends)).groupBy("base", "trip_date", "at")
+               .agg(F.sum("started").alias("started"), F.sum("change").alias("change")))
+    days = moments.groupBy("base", "trip_date").agg(F.sum("started").alias("trips"), F.sum("change").alias("change"))
+    earlier = F.sum("change").over(Window.partitionBy("base").orderBy("trip_date")) - F.col("change")
+    so_far = F.sum("change").over(Window.partitionBy("base", "trip_date").orderBy("at"))
+    first_most = F.min(F.struct((-F.col("so_far")).alias("fewer"), F.col("at").alias("at"))).alias("most")
+    peaks = moments.withColumn("so_far", so_far).groupBy("base", "trip_date").agg(first_most)
+    added = -F.col("most.fewer")
+    return (days.withColumn("earlier", earlier).where("trips > 0").join(peaks, ["base", "trip_date"])
+            .select("base", "trip_date", "trips", (F.col("earlier") + F.greatest(added, F.lit(0))).alias("peak_trips"),
+                    F.when(added > 0, F.col("most.at")).otherwise(F.col("trip_date").cast("timestamp_ntz")).alias("peak_at")))
+
+
+def fhv_peak_fleet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest moments of the bases in the landed for-hire trips."""
+    return fhv_peak_fleet(stage_fhv(read_table(spark, data_dir, "fhv_trips")))
+
+
 # --- DuckDB SQL stating the same results ----------------------------------------------
 
 
@@ -127,3 +161,18 @@ LEFT JOIN taxi_zones p ON pickup_location_id = p.LocationID LEFT JOIN taxi_zones
 WHERE pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL AND dropoff_datetime > pickup_datetime
 GROUP BY ALL
 """
+
+# Counts the trips under way at each pickup and each midnight.
+FHV_PEAK_FLEET_SQL = rf"""
+WITH trips AS (
+  SELECT DISTINCT * REPLACE (upper(regexp_replace(dispatching_base_num, '^\s+|\s+$', '', 'g')) AS dispatching_base_num)
+  FROM ({STAGED_FHV_SQL}) WHERE dropoff_datetime > pickup_datetime),
+numbered AS (SELECT row_number() OVER () AS id, dispatching_base_num AS base, pickup_datetime AS a, dropoff_datetime AS b FROM trips),
+days AS (SELECT base, CAST(a AS DATE) AS trip_date, COUNT(*) AS trips FROM numbered GROUP BY ALL),
+moments AS (SELECT DISTINCT base, CAST(a AS DATE) AS trip_date, a AS moment FROM numbered
+            UNION SELECT base, trip_date, CAST(trip_date AS TIMESTAMP) FROM days),
+counted AS (SELECT m.base, m.trip_date, m.moment, COUNT(n.id) AS n FROM moments m
+            LEFT JOIN numbered n ON n.base = m.base AND n.a <= m.moment AND n.b > m.moment GROUP BY ALL)
+SELECT base, trip_date, trips, n AS peak_trips, moment AS peak_at FROM counted JOIN days USING (base, trip_date)
+QUALIFY row_number() OVER (PARTITION BY base, trip_date ORDER BY n DESC, moment) = 1
+"""
