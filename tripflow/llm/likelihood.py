@@ -1,7 +1,7 @@
 """Language-model scores from a hidden Markov model over hashed words.
 
 Every word is hashed into one of many buckets. In each latent state the model draws a bucket, and in the bucket a word by
-its share of the training words there. Each bucket keeps the same share for words that the training texts lack.
+its share of the training words there. Each bucket keeps a small share for words that the training texts lack.
 Baum-Welch counts are summed over all partitions of the training documents, pass by pass. A text's score is its exact
 likelihood by the scaled forward recursion. The words' own counts stay distributed: the most frequent ones go
 to every task, and all others are joined by word.
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.language import held_out
@@ -204,11 +204,13 @@ def score_texts(docs: DataFrame, out_of_training: Column) -> DataFrame:
     docs = docs.select("doc_id", "text")
     counted = materialize(docs.where(~out_of_training).select("text").mapInArrow(_count_words, "word long, n long")
                           .groupBy("word").agg(F.sum("n").alias("n")), f"{work}/counts")
-    total, distinct, single = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    # By Good and Turing, words still unknown are as frequent as those met once.
-    unknown = (single + 1) / (total + 2)
-    bucket = Window.partitionBy(F.shiftrightunsigned("word", 64 - BUCKET_BITS))
-    words = materialize(counted.withColumn("share", F.log10(F.col("n") * (1 - unknown) / F.sum("n").over(bucket))), f"{work}/words")
+    total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    # In each bucket, all words that the training texts lack count as half a word.
+    bucket = F.shiftrightunsigned("word", 64 - BUCKET_BITS)
+    buckets = materialize(counted.groupBy(bucket.alias("bucket")).agg(F.sum("n").alias("in_bucket")), f"{work}/buckets")
+    in_bucket = F.coalesce(F.col("in_bucket"), F.lit(0)) + 0.5
+    words = materialize(counted.join(buckets, bucket == F.col("bucket")).select("word", "n", F.log10(F.col("n") / in_bucket).alias("share")),
+                        f"{work}/words")
     frequent = words.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     hashes, counts, log_shares = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy(), frequent["share"].to_numpy()
     order = np.argsort(hashes)
@@ -218,9 +220,12 @@ def score_texts(docs: DataFrame, out_of_training: Column) -> DataFrame:
                         "buckets binary, rare array<long>").withColumn("row", F.monotonically_increasing_id()),
         f"{work}/encoded")
     chain = train_chain(encoded.where(~out_of_training))
-    rare = (encoded.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row")
+    # Buckets that the training texts hardly use are as likely as half a word.
+    chain.emit = (chain.emit + 0.5 / (total + 1)) / (1 + 0.5 * BUCKETS / (total + 1))
+    rare = (encoded.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
+            .join(buckets, bucket == F.col("bucket"), "left").groupBy("row")
             .agg(F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_counts"),
-                 F.sum(F.coalesce("share", F.lit(float(np.log10(unknown))))).alias("rare_shares")))
+                 F.sum(F.coalesce("share", F.log10(0.5 / in_bucket))).alias("rare_shares")))
     scored = encoded.drop("rare").mapInArrow(
         _score(chain), "doc_id long, n_tokens long, n_known long, log_counts double, log_shares double, row long, chain double")
     none = F.lit(0)
