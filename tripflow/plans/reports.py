@@ -9,19 +9,21 @@ unpartitioned and a window rerun rewrites the report in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import exact_mean, exact_sum
 from tripflow.functions.time import TimeLike, in_window
 from tripflow.operators import checks as C
 from tripflow.operators.conform import conform_trips, narrow_trips
+from tripflow.operators.dedup import keep_first
 from tripflow.operators.joins import lookup_join, zone_names
 from tripflow.operators.writers import (Warehouse, ensure_table, replace_table,
                                         replace_time_window)
-from tripflow.plans.staging import (CONFORMED_TRIPS_SQL, STAGED_TRIPS_NARROW_SQL,
-                                    STAGED_TRIPS_WIDE_SQL, WINDOW_END, WINDOW_START,
-                                    build_staged_trips, stage_trips_narrow, stage_trips_wide)
+from tripflow.plans.staging import (CONFORMED_TRIPS_SQL, LATEST_FIRST_SQL, STAGED_TRIPS_NARROW_SQL,
+                                    STAGED_TRIPS_WIDE_SQL, VALID_TRIP_SQL, WIDE_KEY, WINDOW_END, WINDOW_START,
+                                    build_staged_trips, latest_first, stage_trips_narrow, stage_trips_wide,
+                                    valid_trips)
 from tripflow.schemas import CANONICAL_TRIP, DAILY_FARE_REPORT, struct
 from tripflow.sources.tables import read_table, trip_tables
 
@@ -90,6 +92,34 @@ def quarterly_revenue_growth(staged: DataFrame) -> DataFrame:
             .select("taxi_type", "quarter_start", "trips", "revenue", "prior_revenue", growth.alias("growth_pct")))
 
 
+def fare_report_history(raw: DataFrame, payment_lookup: DataFrame, start: TimeLike = WINDOW_START,
+                        end: TimeLike = WINDOW_END) -> DataFrame:
+    """Every state of the daily fare report as deliveries came in, one row for each group and change.
+
+    The report at a moment holds the rows with ``valid_from`` at or before it and ``valid_to`` after it or NULL, without those
+    of no trips. A row whose group has vanished has a count and sum of 0. No past report is computed: a
+    new version of a trip adds to its group and takes the version before it out of that one's group, and running sums of these
+    changes are the states. Repeated rows change nothing.
+    """
+    versions = keep_first(valid_trips(raw, start, end).where("extracted_at IS NOT NULL"), (*WIDE_KEY, "extracted_at"), latest_first())
+    state = F.struct(F.to_date("pickup_datetime").alias("trip_date"), "taxi_type", F.col("payment_type").alias("_code"),
+                     F.col("fare_amount").cast("decimal(38,9)").alias("fare"))
+    steps = versions.select("extracted_at", state.alias("new"), F.lag(state).over(
+        Window.partitionBy(*WIDE_KEY).orderBy("extracted_at")).alias("old"))
+    effects = F.array(F.struct(F.col("new").alias("of"), F.lit(1).alias("sign")), F.struct(F.col("old").alias("of"), F.lit(-1).alias("sign")))
+    changes = (steps.select("extracted_at", F.inline(effects)).where("of IS NOT NULL").select("extracted_at", "of.*", "sign")
+               .groupBy("trip_date", "taxi_type", "_code", "extracted_at")
+               .agg(F.sum("sign").alias("trips"), F.sum(F.col("fare") * F.col("sign")).alias("fare")))
+    lookup = payment_lookup.select(F.col("payment_type_id").cast("bigint").alias("_pid"), F.col("payment_type_name").alias("payment_type"))
+    group = ["trip_date", "taxi_type", "payment_type"]
+    named = (lookup_join(changes, lookup, "_code", "_pid").groupBy(*group, F.col("extracted_at").alias("valid_from"))
+             .agg(F.sum("trips").alias("trips"), F.sum("fare").alias("fare")))
+    in_time = Window.partitionBy(*group).orderBy("valid_from")
+    return (named.withColumns({"trip_count": F.sum("trips").over(in_time), "total_fare": F.sum("fare").over(in_time).cast("double")})
+            .where((F.col("trips") != 0) | (F.abs("fare") >= 0.005))
+            .select(*group, "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "trip_count", "total_fare"))
+
+
 def fare_report_checks(report: DataFrame) -> DataFrame:
     return C.run_column_checks(report, "daily_fare_report", [C.non_negative("trip_count")])
 
@@ -154,6 +184,13 @@ def quarterly_revenue_growth_job(spark: SparkSession, data_dir: str) -> DataFram
     return quarterly_revenue_growth(staged)
 
 
+def fare_report_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the history of the daily fare report."""
+    wh = Warehouse.for_run(spark, "report_history")
+    raw = conform_trips(trip_tables(spark, data_dir))
+    return replace_table(wh, "fare_report_history", fare_report_history(raw, read_table(spark, data_dir, "payment_types")))
+
+
 # Quarterly revenue with its growth, as DuckDB SQL.
 QUARTERLY_REVENUE_GROWTH_SQL = f"""
 WITH q AS (
@@ -172,6 +209,31 @@ FROM ({STAGED_TRIPS_WIDE_SQL})
 GROUP BY 1, 2, 3
 """
 
+# The fare report at the time of every delivery, and the moments at which it changed, as DuckDB SQL.
+FARE_REPORT_HISTORY_SQL = f"""
+WITH raw AS ({CONFORMED_TRIPS_SQL}), moments AS (SELECT DISTINCT extracted_at AS moment FROM raw),
+latest AS (
+  SELECT moment, raw.* FROM raw JOIN moments ON extracted_at <= moment WHERE {VALID_TRIP_SQL}
+  QUALIFY row_number() OVER (PARTITION BY moment, {', '.join(WIDE_KEY)} ORDER BY {LATEST_FIRST_SQL}) = 1),
+reports AS (
+  SELECT moment, CAST(pickup_datetime AS DATE) AS trip_date, taxi_type, payment_type_name AS payment_type,
+         COUNT(*) AS trips, SUM(fare_amount) AS fare
+  FROM latest LEFT JOIN payment_types ON payment_type = payment_type_id GROUP BY ALL),
+states AS (
+  SELECT g.*, m.moment, coalesce(trips, 0) AS trips, coalesce(fare, 0) AS fare
+  FROM (SELECT DISTINCT trip_date, taxi_type, payment_type FROM reports) g CROSS JOIN moments m
+  LEFT JOIN reports r ON r.moment = m.moment AND r.trip_date = g.trip_date AND r.taxi_type = g.taxi_type
+    AND r.payment_type IS NOT DISTINCT FROM g.payment_type),
+changed AS (
+  SELECT * FROM states
+  WINDOW w AS (PARTITION BY trip_date, taxi_type, payment_type ORDER BY moment)
+  QUALIFY trips <> lag(trips, 1, 0) OVER w OR abs(fare - lag(fare, 1, 0) OVER w) >= 0.005)
+SELECT trip_date, taxi_type, payment_type, moment AS valid_from,
+       lead(moment) OVER (PARTITION BY trip_date, taxi_type, payment_type ORDER BY moment) AS valid_to,
+       trips AS trip_count, fare AS total_fare
+FROM changed
+"""
+
 # Daily distance report over the full window, as DuckDB SQL.
 DAILY_DISTANCE_REPORT_SQL = f"""
 SELECT CAST(s.pickup_datetime AS DATE) AS trip_date, s.taxi_type, p.payment_type_name,

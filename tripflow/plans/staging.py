@@ -42,7 +42,8 @@ STAGED_TABLE_SCHEMA = struct(
 )
 
 
-def _latest_first_wide() -> list:
+def latest_first() -> list:
+    """The order in which the rows of a wide trip key take precedence: the latest extraction first."""
     order = [F.col("extracted_at").desc_nulls_last(),
              F.col("fare_amount").desc_nulls_last(),
              F.col("payment_type").desc_nulls_last()]
@@ -51,16 +52,20 @@ def _latest_first_wide() -> list:
                                             "payment_type"))
 
 
-def stage_trips_wide(raw: DataFrame, payment_lookup: DataFrame,
-                     start: TimeLike = WINDOW_START, end: TimeLike = WINDOW_END) -> DataFrame:
-    """Staged wide trips of ``[start, end)`` from canonical raw trips."""
-    valid = raw.where(
+def valid_trips(raw: DataFrame, start: TimeLike, end: TimeLike) -> DataFrame:
+    """Canonical rows that staging accepts: a vendor, a pickup in ``[start, end)`` and no negative fare."""
+    return raw.where(
         F.col("vendor_id").isNotNull()
         & F.col("pickup_datetime").isNotNull()
         & (F.col("fare_amount") >= 0)
         & in_window(F.col("pickup_datetime"), start, end)
     )
-    latest = keep_first(valid, WIDE_KEY, _latest_first_wide())
+
+
+def stage_trips_wide(raw: DataFrame, payment_lookup: DataFrame,
+                     start: TimeLike = WINDOW_START, end: TimeLike = WINDOW_END) -> DataFrame:
+    """Staged wide trips of ``[start, end)`` from canonical raw trips."""
+    latest = keep_first(valid_trips(raw, start, end), WIDE_KEY, latest_first())
     lookup = payment_lookup.select(
         F.col("payment_type_id").cast("bigint").alias("payment_type_id"),
         F.col("payment_type_name"))
@@ -189,24 +194,29 @@ SELECT VendorID, lpep_pickup_datetime, lpep_dropoff_datetime,
 FROM green_trips
 """
 
+# Which raw rows staging accepts over the full window, and which of a trip's rows comes first, as DuckDB SQL.
+VALID_TRIP_SQL = """vendor_id IS NOT NULL AND pickup_datetime IS NOT NULL AND fare_amount >= 0
+    AND pickup_datetime >= TIMESTAMP '2019-01-01 00:00:00'
+    AND pickup_datetime < TIMESTAMP '2021-01-01 00:00:00'"""
+LATEST_FIRST_SQL = """
+  extracted_at DESC NULLS LAST, fare_amount DESC NULLS LAST,
+  payment_type DESC NULLS LAST, passenger_count ASC NULLS LAST,
+  trip_distance ASC NULLS LAST, rate_code_id ASC NULLS LAST,
+  store_and_fwd_flag ASC NULLS LAST, extra ASC NULLS LAST, mta_tax ASC NULLS LAST,
+  tip_amount ASC NULLS LAST, tolls_amount ASC NULLS LAST,
+  improvement_surcharge ASC NULLS LAST, total_amount ASC NULLS LAST,
+  congestion_surcharge ASC NULLS LAST, airport_fee ASC NULLS LAST,
+  taxi_type ASC NULLS LAST"""
+
 # Staged wide trips over the full window, as DuckDB SQL.
 STAGED_TRIPS_WIDE_SQL = f"""
 WITH raw AS ({CONFORMED_TRIPS_SQL}),
 latest AS (
   SELECT * FROM raw
-  WHERE vendor_id IS NOT NULL AND pickup_datetime IS NOT NULL AND fare_amount >= 0
-    AND pickup_datetime >= TIMESTAMP '2019-01-01 00:00:00'
-    AND pickup_datetime < TIMESTAMP '2021-01-01 00:00:00'
+  WHERE {VALID_TRIP_SQL}
   QUALIFY row_number() OVER (
     PARTITION BY vendor_id, pickup_datetime, dropoff_datetime, pu_location_id, do_location_id
-    ORDER BY extracted_at DESC NULLS LAST, fare_amount DESC NULLS LAST,
-             payment_type DESC NULLS LAST, passenger_count ASC NULLS LAST,
-             trip_distance ASC NULLS LAST, rate_code_id ASC NULLS LAST,
-             store_and_fwd_flag ASC NULLS LAST, extra ASC NULLS LAST, mta_tax ASC NULLS LAST,
-             tip_amount ASC NULLS LAST, tolls_amount ASC NULLS LAST,
-             improvement_surcharge ASC NULLS LAST, total_amount ASC NULLS LAST,
-             congestion_surcharge ASC NULLS LAST, airport_fee ASC NULLS LAST,
-             taxi_type ASC NULLS LAST) = 1
+    ORDER BY {LATEST_FIRST_SQL}) = 1
 )
 SELECT t.vendor_id, t.pickup_datetime, t.dropoff_datetime, t.passenger_count, t.trip_distance,
        t.rate_code_id, t.store_and_fwd_flag, t.pu_location_id, t.do_location_id, t.payment_type,
