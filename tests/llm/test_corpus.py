@@ -145,7 +145,21 @@ def test_fingerprints_tell_how_much_is_shared(spark):
     sets = spark.createDataFrame([(1, list(range(400)), list(range(100, 500))), (2, [], []), (3, [1], [2])],
                                  "k long, own array<long>, other array<long>")
     alike = fingerprints.compare_sets(sets, ["k"], fingerprints.new_run_dir(spark, "test"))
-    assert {r.k: r.likeness for r in alike.collect()} == {1: 0.6, 2: 1.0, 3: 0.0}
+    assert {r.k: (r.likeness, sorted(r.only_left), sorted(r.only_right)) for r in alike.collect()} == {
+        1: (0.6, list(range(100)), list(range(400, 500))), 2: (1.0, [], []), 3: (0.0, [1], [2])}
+
+
+def test_a_word_put_in_changes_one_piece(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(400)]
+    texts = [words, ["new", *words], words[:200] + ["new"] + words[200:], []]
+    first, *others = (set(r.digests) for r in spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "k int, text string")
+                      .select("k", fingerprints.paragraph_digests(F.col("text")).alias("digests")).orderBy("k").collect())
+    assert len(first) > 15 and others[2] == set()
+    assert all(len(first ^ other) <= 3 for other in others[:2])
+    one, two = (spark.range(1).select(fingerprints.paragraph_digests(F.lit(text)).alias("digests")).first().digests
+                for text in ("a first line \n\n and a second", "and a second\na first line"))
+    assert set(one) == set(two)
 
 
 def test_likelihoods_beat_word_counts_on_unseen_texts(spark):

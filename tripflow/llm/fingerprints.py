@@ -1,10 +1,10 @@
 """Document fingerprints that tell which paragraphs differ: invertible Bloom lookup sketches.
 
-A text is cut into its paragraphs, and long ones after every 16 words. Each distinct piece's 64-bit
-digest goes into one cell of each of three tables; a cell keeps the count, the digests' XOR and the XOR of
+A text is cut into its paragraphs, and these after every word whose hash says so, about one in 8. A word put
+in or taken out thus changes the piece around it and no other. Each distinct piece's 64-bit digest goes into one cell of each of three tables; a cell keeps the count, the digests' XOR and the XOR of
 their checks. Subtracting two sketches cancels what the texts share. A cell left with a single
 digest reveals it, and taking it out of its other cells reveals more. If cells remain, the pair is
-retried with a larger sketch. Everything runs as SQL expressions.
+retried with a larger sketch. What comes out are the digests that only one of the texts has. Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 from tripflow.session import materialize, new_run_dir
 from tripflow.sources.tables import read_table
 
-PIECE = r"(?:[^\s]++[^\S\n]*+){1,16}"
+WORD = r"\S++[^\S\n]*+\n?+"
+PIECE_WORDS = 8
 TABLES, CELLS, GROWTH, ROUNDS = 3, 8, 8, 2
 
 
 def paragraph_digests(text: Column) -> Column:
     """Digests of the distinct pieces of a text."""
-    pieces = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
+    def with_cut(word: Column) -> Column:
+        return F.when(F.pmod(F.xxhash64(F.rtrim(word)), F.lit(PIECE_WORDS)) == 0, F.concat(word, F.lit("\n"))).otherwise(word)
+
+    marked = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), with_cut), "")
+    pieces = F.filter(F.split(marked, r"[^\S\n]*+\n\s*+"), lambda piece: piece != "")
     return F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(F.rtrim(piece))))
 
 
@@ -31,14 +36,14 @@ def _check(digest: Column) -> Column:
     return F.xxhash64(digest, F.lit("check"))
 
 
-def _cell(digest: Column, table: Column | int, cells: int) -> Column:
+def _cell(digest: Column, table: Column | int, cells: Column) -> Column:
     """The digest's cell in a table; cells of table t are numbered from t * cells."""
     table = F.lit(table) if isinstance(table, int) else table
-    return (table * cells + F.pmod(F.xxhash64(digest, table), F.lit(cells))).cast("int")
+    return (table * cells + F.pmod(F.xxhash64(digest, table), cells)).cast("int")
 
 
-def sketches(sets: DataFrame, keys: list[str], sides: list[str], cells: int) -> DataFrame:
-    """Non-empty cells of the sketches of several digest arrays of each row.
+def sketches(sets: DataFrame, keys: list[str], sides: list[str], cells: Column) -> DataFrame:
+    """Non-empty cells of the sketches of several digest arrays of each row, with ``cells`` in each of their tables.
 
     Returns ``keys``, ``cell`` and for each side ``<side>_count``, ``<side>_digest`` and ``<side>_check``.
     """
@@ -65,42 +70,43 @@ def subtract(cells: DataFrame, keys: list[str], left: str, right: str) -> DataFr
         F.col(f"{left}_check").bitwiseXOR(F.col(f"{right}_check")).alias("check"))
 
 
-def peel(difference: DataFrame, keys: list[str], cells: int) -> DataFrame:
+def peel(difference: DataFrame, keys: list[str], cells: Column) -> DataFrame:
     """Recover the digests in subtracted sketches.
 
     Each step takes what the cells of one table reveal out of all tables, as no digest is
-    twice in the same table. Returns ``keys``, ``recovered`` (number of digests) and ``left_over`` (cells that were not emptied).
+    twice in the same table. Returns ``keys``, the recovered digests ``only_left`` and ``only_right``, and ``left_over`` (cells that were
+    not emptied). ``cells`` is a number or one of ``keys``.
     """
     filled = (F.col("count") != 0) | (F.col("digest") != 0) | (F.col("check") != 0)
-    rows = difference.where(filled).select(*keys, "cell", "count", "digest", "check", F.lit(0).alias("recovered"))
+    nothing = F.lit(None).cast("long")
+    rows = difference.where(filled).select(*keys, "cell", nothing.alias("found"), "count", "digest", "check")
     for step in range(ROUNDS * TABLES):
         table = step % TABLES
         single = (F.col("cell").between(table * cells, (table + 1) * cells - 1)
                   & (F.abs("count") == 1) & (F.col("check") == _check(F.col("digest"))))
 
-        def entry(cell: Column, count: Column, recovered: Column) -> Column:
-            """A row to add: the cell itself, or a digest to take out of a cell."""
-            return F.struct(cell.cast("int").alias("cell"), count.cast("long").alias("count"),
-                            F.col("digest").alias("digest"), F.col("check").alias("check"),
-                            recovered.cast("long").alias("recovered"))
+        def entry(cell: Column, found: Column, count: Column, digest: Column, check: Column) -> Column:
+            return F.struct(cell.cast("int").alias("cell"), found.alias("found"), count.cast("long").alias("count"),
+                            digest.cast("long").alias("digest"), check.cast("long").alias("check"))
 
-        removed = [entry(_cell(F.col("digest"), t, cells), -F.col("count"), F.lit(0))
+        content = (F.col("digest"), F.col("check"))
+        removed = [entry(_cell(F.col("digest"), t, cells), nothing, -F.col("count"), *content)
                    for t in range(TABLES) if t != table]
-        found = F.struct(F.lit(-1).alias("cell"), F.lit(0).cast("long").alias("count"), F.lit(0).cast("long").alias("digest"),
-                         F.lit(0).cast("long").alias("check"), F.lit(1).cast("long").alias("recovered"))
-        same = entry(F.col("cell"), F.col("count"), F.col("recovered"))
+        # A recovered digest is kept in a row of its own, under cell -1 if the left set has it and -2 if the right one has.
+        found = entry(F.when(F.col("count") == 1, -1).otherwise(-2), F.col("digest"), F.lit(0), F.lit(0), F.lit(0))
+        same = entry(F.col("cell"), F.col("found"), F.col("count"), *content)
         rows = (rows.select(*keys, F.explode(F.when(single, F.array(found, *removed)).otherwise(F.array(same))).alias("e"))
-                .select(*keys, "e.*").groupBy(*keys, "cell")
-                .agg(F.sum("count").alias("count"), F.bit_xor("digest").alias("digest"),
-                     F.bit_xor("check").alias("check"), F.sum("recovered").alias("recovered"))
-                .where(filled | (F.col("recovered") > 0)))
-    return rows.groupBy(*keys).agg(F.sum("recovered").alias("recovered"),
+                .select(*keys, "e.*").groupBy(*keys, "cell", "found")
+                .agg(F.sum("count").alias("count"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check"))
+                .where(filled | F.col("found").isNotNull()))
+    return rows.groupBy(*keys).agg(F.collect_list(F.when(F.col("cell") == -1, F.col("found"))).alias("only_left"),
+                                   F.collect_list(F.when(F.col("cell") == -2, F.col("found"))).alias("only_right"),
                                    F.count(F.when(F.col("cell") >= 0, 1)).alias("left_over"))
 
 
 def _likeness(left: str, right: str) -> Column:
-    """Shared digests over all digests, from both numbers and the number that differ; 1 for two empty texts."""
-    total, differ = F.size(left) + F.size(right), F.coalesce("recovered", F.lit(0))
+    """Shared digests over all digests, from both numbers and those that differ; 1 for two empty texts."""
+    total, differ = F.size(left) + F.size(right), F.size("only_left") + F.size("only_right")
     return F.when(total == 0, 1.0).otherwise((total - differ) / (total + differ))
 
 
@@ -142,7 +148,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     The edited form has its last quarter replaced by as many first characters of the next document.
     Reads ``doc_id`` and ``text``; other columns are ignored, and a missing text counts as empty. Every row gives a row,
     repeated ones too. Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and
-    ``near_next`` (the shares of pieces in common).
+    ``near_next`` (the shares of pieces in common), and the digests of the pieces that the edit ``removed`` and ``added``.
     """
     spark, keys = docs.sparkSession, ["range", "number"]
     work = new_run_dir(spark, "fingerprints")
@@ -154,34 +160,42 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         *keys, "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"),
         *(paragraph_digests(F.col(text)).alias(side)
           for side, text in (("own", "text"), ("edited", "edited_text"), ("following", "next_text")))), f"{work}/sets")
-    base = sketches(sets.repartition(*keys), keys, ["own", "edited"], CELLS)
+    base = sketches(sets.repartition(*keys), keys, ["own", "edited"], F.lit(CELLS))
     prints = base.groupBy(*keys).agg(fingerprint("own").alias("fingerprint"),
                                      fingerprint("edited").alias("edited_fingerprint"))
     others = F.explode(F.array(*(F.struct(F.lit(name).alias("versus"), F.col(side).alias("other"))
                                  for side, name in (("edited", "near_edited"), ("following", "near_next")))))
     pairs = sets.select(*keys, "own", others.alias("pair")).select(*keys, "own", "pair.*")
     nearness = compare_sets(pairs, [*keys, "versus"], f"{work}/likeness").groupBy(*keys).agg(
-        *(F.max(F.when(F.col("versus") == name, F.col("likeness"))).alias(name) for name in ("near_edited", "near_next")))
+        *(F.max(F.when(F.col("versus") == name, F.col("likeness"))).alias(name) for name in ("near_edited", "near_next")),
+        *(F.max(F.when(F.col("versus") == "near_edited", F.col(side))).alias(name)
+          for side, name in (("only_left", "removed"), ("only_right", "added"))))
     out = sets.join(prints, keys, "left").join(nearness, keys)
     return out.select("doc_id", "n_chars", "edited_sha256", F.coalesce("fingerprint", F.lit("")).alias("fingerprint"),
-                      F.coalesce("edited_fingerprint", F.lit("")).alias("edited_fingerprint"), "near_edited", "near_next")
+                      F.coalesce("edited_fingerprint", F.lit("")).alias("edited_fingerprint"), "near_edited", "near_next", "removed", "added")
 
 
 def compare_sets(pairs: DataFrame, keys: list[str], work: str) -> DataFrame:
-    """Likeness of the digest arrays ``own`` and ``other`` of each row, from their subtracted sketches.
+    """Compare the digest arrays ``own`` and ``other`` of each row through their subtracted sketches.
 
-    Pairs whose sketches do not peel are retried with larger ones until all have peeled.
+    A sketch has room for about half of the digests to differ. Pairs that do not peel are retried with larger ones until
+    all have peeled. Returns ``keys``, ``likeness``, and the digests ``only_left`` (in ``own``) and ``only_right`` (in ``other``).
     """
-    done, cells, step = [], CELLS, 0
+    done, step, sized = [], 0, [*keys, "cells"]
+    pairs = pairs.withColumn("cells", F.greatest(F.lit(CELLS), ((F.size("own") + F.size("other")) / 2).cast("int")))
+    none = F.array().cast("array<long>")
     while True:
         spread = pairs.repartition(*keys)
-        peeled = peel(subtract(sketches(spread, keys, ["own", "other"], cells), keys, "own", "other"), keys, cells)
+        peeled = peel(subtract(sketches(spread, sized, ["own", "other"], F.col("cells")), sized, "own", "other"), sized, F.col("cells"))
         tried = materialize(
-            spread.join(peeled, keys, "left")
-            .select(*keys, _likeness("own", "other").alias("likeness"), (F.coalesce("left_over", F.lit(0)) > 0).alias("failed"),
-                    *(F.when(F.col("left_over") > 0, F.col(side)).alias(side) for side in ("own", "other"))), f"{work}-{step}")
-        done.append(tried.where("not failed").select(*keys, "likeness"))
-        pairs, cells, step = tried.where("failed").select(*keys, "own", "other"), cells * GROWTH, step + 1
+            spread.join(peeled, sized, "left")
+            .withColumns({side: F.coalesce(side, none) for side in ("only_left", "only_right")})
+            .select(*sized, _likeness("own", "other").alias("likeness"), (F.coalesce("left_over", F.lit(0)) > 0).alias("failed"),
+                    *(F.when(F.col("left_over") > 0, F.col(side)).alias(side) for side in ("own", "other")),
+                    "only_left", "only_right"), f"{work}-{step}")
+        done.append(tried.where("not failed").select(*keys, "likeness", "only_left", "only_right"))
+        pairs = tried.where("failed").select(*keys, "own", "other", (F.col("cells") * GROWTH).alias("cells"))
+        step += 1
         if pairs.isEmpty():
             return reduce(DataFrame.union, done)
 
