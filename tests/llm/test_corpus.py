@@ -151,7 +151,7 @@ def test_fingerprints_tell_how_much_is_shared(spark):
 
 def test_a_word_put_in_changes_one_piece(spark):
     rng = random.Random(8)
-    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(400)]
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 12))) for _ in range(400)]
     texts = [words, ["new", *words], words[:200] + ["new"] + words[200:], []]
     first, *others = (set(r.digests) for r in spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "k int, text string")
                       .select("k", fingerprints.paragraph_digests(F.col("text")).alias("digests")).orderBy("k").collect())

@@ -1,7 +1,7 @@
 """Document fingerprints that tell which paragraphs differ: invertible Bloom lookup sketches.
 
-A text is cut into its paragraphs, and these after every word whose hash says so, about one in 8. A word put
-in or taken out thus changes the piece around it and no other. Each distinct piece's 64-bit digest goes into one cell of each of three tables; a cell keeps the count, the digests' XOR and the XOR of
+A text is cut into its paragraphs, and these after every word of more than nine letters. A word put in or taken
+out thus changes the piece around it and no other. Each distinct piece's 64-bit digest goes into one cell of each of three tables; a cell keeps the count, the digests' XOR and the XOR of
 their checks. Subtracting two sketches cancels what the texts share. A cell left with a single
 digest reveals it, and taking it out of its other cells reveals more. If cells remain, the pair is
 retried with a larger sketch. What comes out are the digests that only one of the texts has. Everything runs as SQL expressions.
@@ -17,18 +17,14 @@ from pyspark.sql import functions as F
 from tripflow.session import materialize, new_run_dir
 from tripflow.sources.tables import read_table
 
-WORD = r"\S++[^\S\n]*+\n?+"
-PIECE_WORDS = 8
+# Short words up to the next long one or the end of the line, or a long word alone.
+PIECE = r"(?:\S{1,9}+(?!\S)[^\S\n]*+)++\S*+|\S++"
 TABLES, CELLS, GROWTH, ROUNDS = 3, 8, 8, 2
 
 
 def paragraph_digests(text: Column) -> Column:
     """Digests of the distinct pieces of a text."""
-    def with_cut(word: Column) -> Column:
-        return F.when(F.pmod(F.xxhash64(F.rtrim(word)), F.lit(PIECE_WORDS)) == 0, F.concat(word, F.lit("\n"))).otherwise(word)
-
-    marked = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), with_cut), "")
-    pieces = F.filter(F.split(marked, r"[^\S\n]*+\n\s*+"), lambda piece: piece != "")
+    pieces = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
     return F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(F.rtrim(piece))))
 
 
@@ -166,7 +162,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     others = F.explode(F.array(*(F.struct(F.lit(name).alias("versus"), F.col(side).alias("other"))
                                  for side, name in (("edited", "near_edited"), ("following", "near_next")))))
     pairs = sets.select(*keys, "own", others.alias("pair")).select(*keys, "own", "pair.*")
-    nearness = compare_sets(pairs, [*keys, "versus"], f"{work}/likeness").groupBy(*keys).agg(
+    nearness = compare_sets(pairs, [*keys, "versus"], f"{work}/likeness", F.col("versus") == "near_edited").groupBy(*keys).agg(
         *(F.max(F.when(F.col("versus") == name, F.col("likeness"))).alias(name) for name in ("near_edited", "near_next")),
         *(F.max(F.when(F.col("versus") == "near_edited", F.col(side))).alias(name)
           for side, name in (("only_left", "removed"), ("only_right", "added"))))
@@ -175,24 +171,27 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                       F.coalesce("edited_fingerprint", F.lit("")).alias("edited_fingerprint"), "near_edited", "near_next", "removed", "added")
 
 
-def compare_sets(pairs: DataFrame, keys: list[str], work: str) -> DataFrame:
+def compare_sets(pairs: DataFrame, keys: list[str], work: str, listed: Column | None = None) -> DataFrame:
     """Compare the digest arrays ``own`` and ``other`` of each row through their subtracted sketches.
 
     A sketch has room for about half of the digests to differ. Pairs that do not peel are retried with larger ones until
     all have peeled. Returns ``keys``, ``likeness``, and the digests ``only_left`` (in ``own``) and ``only_right`` (in ``other``).
+    Where ``listed``, a condition on the keys, is given and false, these two are NULL and only the likeness is kept.
     """
+    listed = F.lit(True) if listed is None else listed
     done, step, sized = [], 0, [*keys, "cells"]
     pairs = pairs.withColumn("cells", F.greatest(F.lit(CELLS), ((F.size("own") + F.size("other")) / 2).cast("int")))
     none = F.array().cast("array<long>")
     while True:
         spread = pairs.repartition(*keys)
         peeled = peel(subtract(sketches(spread, sized, ["own", "other"], F.col("cells")), sized, "own", "other"), sized, F.col("cells"))
+        failed = F.coalesce("left_over", F.lit(0)) > 0
         tried = materialize(
             spread.join(peeled, sized, "left")
             .withColumns({side: F.coalesce(side, none) for side in ("only_left", "only_right")})
-            .select(*sized, _likeness("own", "other").alias("likeness"), (F.coalesce("left_over", F.lit(0)) > 0).alias("failed"),
-                    *(F.when(F.col("left_over") > 0, F.col(side)).alias(side) for side in ("own", "other")),
-                    "only_left", "only_right"), f"{work}-{step}")
+            .select(*sized, _likeness("own", "other").alias("likeness"), failed.alias("failed"),
+                    *(F.when(failed, F.col(side)).alias(side) for side in ("own", "other")),
+                    *(F.when(~failed & listed, F.col(side)).alias(side) for side in ("only_left", "only_right"))), f"{work}-{step}")
         done.append(tried.where("not failed").select(*keys, "likeness", "only_left", "only_right"))
         pairs = tried.where("failed").select(*keys, "own", "other", (F.col("cells") * GROWTH).alias("cells"))
         step += 1
