@@ -132,6 +132,15 @@ def test_toxic_documents_are_bad_outcomes(spark):
     assert {r.page_id: r.good for r in reputation.labelled_outcomes(pages, labels).collect()} == {0: 1, 1: 0, 2: 0, 3: 1}
 
 
+def test_sketches_of_unlike_texts_rarely_need_a_second_try(spark):
+    sets = spark.range(400).selectExpr("id AS k", "transform(sequence(1, 60), x -> xxhash64(id, x)) AS own",
+                                       "transform(sequence(1, 60), x -> xxhash64(id, -x)) AS other")
+    work = fingerprints.new_run_dir(spark, "test")
+    found = fingerprints.compare_sets(sets, ["k"], work).collect()
+    assert len(found) == 400 and {(r.likeness, len(r.only_left), len(r.only_right)) for r in found} == {(0.0, 60, 60)}
+    assert spark.read.parquet(f"{work}-0").where("failed").count() < 40
+
+
 def test_fingerprints_tell_how_much_is_shared(spark):
     rows, docs = made_up_docs(spark, 20)
     found = fingerprints.compare_with_edits(docs).collect()

@@ -20,6 +20,10 @@ from tripflow.sources.tables import read_table
 # Short words up to the next long one or the end of the line, or a long word alone.
 PIECE = r"(?:\S{1,9}+(?!\S)[^\S\n]*+)++\S*+|\S++"
 TABLES, CELLS, GROWTH, ROUNDS = 3, 8, 8, 2
+# Cells in each table for every digest that differs; with fewer, many sketches do not peel in these rounds.
+ROOM = 1.25
+# Cells of each table that one task works on.
+PART_CELLS = 100_000
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -43,12 +47,14 @@ def sketches(sets: DataFrame, keys: list[str], sides: list[str], cells: Column)
 
     Returns ``keys``, ``cell`` and for each side ``<side>_count``, ``<side>_digest`` and ``<side>_check``.
     """
-    def entries(n: int, side: str) -> Column:
-        return F.transform(side, lambda digest: F.struct(F.lit(n).alias("side"), digest.alias("digest")))
-
-    rows = (sets.select(*keys, F.explode(F.concat(*(entries(n, x) for n, x in enumerate(sides)))).alias("entry")).select(*keys, "entry.*")
-            .withColumn("check", _check(F.col("digest")))
-            .withColumn("cell", F.explode(F.array(*(_cell(F.col("digest"), t, cells) for t in range(TABLES))))))
+    # Plain numbers are exploded, never structs, so that the whole step compiles.
+    digests = reduce(lambda rest, n: F.when(F.col("side") == n, F.col(sides[n])).otherwise(rest),
+                     range(len(sides) - 1), F.col(sides[-1]))
+    rows = (sets.select(*keys, *sides, F.explode(F.array(*map(F.lit, range(len(sides))))).alias("side"))
+            .select(*keys, "side", F.explode(digests).alias("digest"))
+            .select("*", F.explode(F.array(*map(F.lit, range(TABLES)))).alias("table"))
+            .select(*keys, "side", "digest", _check(F.col("digest")).alias("check"),
+                    _cell(F.col("digest"), F.col("table"), cells).alias("cell")))
     sums = []
     for n, side in enumerate(sides):
         own = F.col("side") == n
@@ -66,43 +72,45 @@ def subtract(cells: DataFrame, keys: list[str], left: str, right: str) -> DataFr
         F.col(f"{left}_check").bitwiseXOR(F.col(f"{right}_check")).alias("check"))
 
 
-def peel(difference: DataFrame, keys: list[str], cells: Column) -> DataFrame:
+def peel(difference: DataFrame, keys: list[str], cells: Column, listed: Column) -> DataFrame:
     """Recover the digests in subtracted sketches.
 
     Each step takes what the cells of one table reveal out of all tables, as no digest is
-    twice in the same table. Returns ``keys``, the recovered digests ``only_left`` and ``only_right``, and ``left_over`` (cells that were
+    twice in the same table. Returns ``keys``, how many digests were recovered (``differing``), the digests ``only_left`` and
+    ``only_right`` where ``listed``, a condition on the keys, holds, and ``left_over`` (cells that were
     not emptied). ``cells`` is a number or one of ``keys``.
     """
     filled = (F.col("count") != 0) | (F.col("digest") != 0) | (F.col("check") != 0)
-    nothing = F.lit(None).cast("long")
-    rows = difference.where(filled).select(*keys, "cell", nothing.alias("found"), "count", "digest", "check")
+    # What becomes of a cell: it stays, or its digest is recovered and leaves the tables with these numbers.
+    stays, recovered = -1, -2
+    rows = difference.where(filled).select(*keys, "cell", F.lit(None).cast("long").alias("found"), "count", "digest", "check")
     for step in range(ROUNDS * TABLES):
         table = step % TABLES
         single = (F.col("cell").between(table * cells, (table + 1) * cells - 1)
                   & (F.abs("count") == 1) & (F.col("check") == _check(F.col("digest"))))
-
-        def entry(cell: Column, found: Column, count: Column, digest: Column, check: Column) -> Column:
-            return F.struct(cell.cast("int").alias("cell"), found.alias("found"), count.cast("long").alias("count"),
-                            digest.cast("long").alias("digest"), check.cast("long").alias("check"))
-
-        content = (F.col("digest"), F.col("check"))
-        removed = [entry(_cell(F.col("digest"), t, cells), nothing, -F.col("count"), *content)
-                   for t in range(TABLES) if t != table]
-        # A recovered digest is kept in a row of its own, under cell -1 if the left set has it and -2 if the right one has.
-        found = entry(F.when(F.col("count") == 1, -1).otherwise(-2), F.col("digest"), F.lit(0), F.lit(0), F.lit(0))
-        same = entry(F.col("cell"), F.col("found"), F.col("count"), *content)
-        rows = (rows.select(*keys, F.explode(F.when(single, F.array(found, *removed)).otherwise(F.array(same))).alias("e"))
-                .select(*keys, "e.*").groupBy(*keys, "cell", "found")
+        moves = F.when(single, F.array(*map(F.lit, [recovered, *(t for t in range(TABLES) if t != table)]))).otherwise(
+            F.array(F.lit(stays)))
+        move = F.col("move")
+        # Recovered digests are counted under cell -1 if the left set has them and -2 if the right one has; listed ones keep rows of their own.
+        rows = (rows.select("*", F.explode(moves).alias("move"))
+                .select(*keys,
+                        F.when(move == stays, F.col("cell")).when(move == recovered, F.when(F.col("count") == 1, -1).otherwise(-2))
+                        .otherwise(_cell(F.col("digest"), move, cells)).alias("cell"),
+                        F.when(move == stays, F.col("found")).when((move == recovered) & listed, F.col("digest")).alias("found"),
+                        F.when(move == stays, F.col("count")).when(move == recovered, F.lit(1)).otherwise(-F.col("count")).alias("count"),
+                        *(F.when(move == recovered, F.lit(0)).otherwise(F.col(c)).alias(c) for c in ("digest", "check")))
+                .groupBy(*keys, "cell", "found")
                 .agg(F.sum("count").alias("count"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check"))
-                .where(filled | F.col("found").isNotNull()))
-    return rows.groupBy(*keys).agg(F.collect_list(F.when(F.col("cell") == -1, F.col("found"))).alias("only_left"),
+                .where(filled))
+    return rows.groupBy(*keys).agg(F.sum(F.when(F.col("cell") < 0, F.col("count")).otherwise(0)).alias("differing"),
+                                   F.collect_list(F.when(F.col("cell") == -1, F.col("found"))).alias("only_left"),
                                    F.collect_list(F.when(F.col("cell") == -2, F.col("found"))).alias("only_right"),
                                    F.count(F.when(F.col("cell") >= 0, 1)).alias("left_over"))
 
 
 def _likeness(left: str, right: str) -> Column:
     """Shared digests over all digests, from both numbers and those that differ; 1 for two empty texts."""
-    total, differ = F.size(left) + F.size(right), F.size("only_left") + F.size("only_right")
+    total, differ = F.size(left) + F.size(right), F.coalesce("differing", F.lit(0))
     return F.when(total == 0, 1.0).otherwise((total - differ) / (total + differ))
 
 
@@ -159,32 +167,41 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     base = sketches(sets.repartition(*keys), keys, ["own", "edited"], F.lit(CELLS))
     prints = base.groupBy(*keys).agg(fingerprint("own").alias("fingerprint"),
                                      fingerprint("edited").alias("edited_fingerprint"))
-    others = F.explode(F.array(*(F.struct(F.lit(name).alias("versus"), F.col(side).alias("other"))
-                                 for side, name in (("edited", "near_edited"), ("following", "near_next")))))
-    pairs = sets.select(*keys, "own", others.alias("pair")).select(*keys, "own", "pair.*")
-    nearness = compare_sets(pairs, [*keys, "versus"], f"{work}/likeness", F.col("versus") == "near_edited").groupBy(*keys).agg(
-        *(F.max(F.when(F.col("versus") == name, F.col("likeness"))).alias(name) for name in ("near_edited", "near_next")),
-        *(F.max(F.when(F.col("versus") == "near_edited", F.col(side))).alias(name)
-          for side, name in (("only_left", "removed"), ("only_right", "added"))))
+    is_edit = F.col("is_edit")
+    pairs = (sets.select(*keys, "own", "edited", "following", F.explode(F.array(F.lit(True), F.lit(False))).alias("is_edit"))
+             .select(*keys, "is_edit", "own", F.when(is_edit, F.col("edited")).otherwise(F.col("following")).alias("other")))
+    # An edit changes a quarter of the text, while the next text may have nothing in common.
+    nearness = compare_sets(pairs, [*keys, "is_edit"], f"{work}/likeness", is_edit, F.when(is_edit, 0.3).otherwise(1.0)).groupBy(*keys).agg(
+        F.max(F.when(is_edit, F.col("likeness"))).alias("near_edited"), F.max(F.when(~is_edit, F.col("likeness"))).alias("near_next"),
+        *(F.max(F.when(is_edit, F.col(side))).alias(name) for side, name in (("only_left", "removed"), ("only_right", "added"))))
     out = sets.join(prints, keys, "left").join(nearness, keys)
     return out.select("doc_id", "n_chars", "edited_sha256", F.coalesce("fingerprint", F.lit("")).alias("fingerprint"),
                       F.coalesce("edited_fingerprint", F.lit("")).alias("edited_fingerprint"), "near_edited", "near_next", "removed", "added")
 
 
-def compare_sets(pairs: DataFrame, keys: list[str], work: str, listed: Column | None = None) -> DataFrame:
+def _parts(rows: DataFrame, cells: Column) -> int:
+    """In how many parts to sketch these rows, so that the cells of one part stay small in memory however many rows there are."""
+    total = rows.agg(F.sum(cells.cast("long"))).first()[0] or 0
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // PART_CELLS))
+
+
+def compare_sets(pairs: DataFrame, keys: list[str], work: str, listed: Column | None = None,
+                 expected: Column | None = None) -> DataFrame:
     """Compare the digest arrays ``own`` and ``other`` of each row through their subtracted sketches.
 
-    A sketch has room for about half of the digests to differ. Pairs that do not peel are retried with larger ones until
-    all have peeled. Returns ``keys``, ``likeness``, and the digests ``only_left`` (in ``own``) and ``only_right`` (in ``other``).
+    A sketch has room for the ``expected`` share of the digests to differ, all of them by default. Pairs that do not peel are
+    retried with larger ones until all have peeled. Returns ``keys``, ``likeness``, and the digests ``only_left`` (in ``own``) and ``only_right`` (in ``other``).
     Where ``listed``, a condition on the keys, is given and false, these two are NULL and only the likeness is kept.
     """
     listed = F.lit(True) if listed is None else listed
     done, step, sized = [], 0, [*keys, "cells"]
-    pairs = pairs.withColumn("cells", F.greatest(F.lit(CELLS), ((F.size("own") + F.size("other")) / 2).cast("int")))
+    room = (F.size("own") + F.size("other")) * (F.lit(1.0) if expected is None else expected) * ROOM
+    pairs = pairs.withColumn("cells", F.greatest(F.lit(CELLS), F.ceil(room).cast("int")))
     none = F.array().cast("array<long>")
     while True:
-        spread = pairs.repartition(*keys)
-        peeled = peel(subtract(sketches(spread, sized, ["own", "other"], F.col("cells")), sized, "own", "other"), sized, F.col("cells"))
+        spread = pairs.repartition(_parts(pairs, F.col("cells")), *keys)
+        peeled = peel(subtract(sketches(spread, sized, ["own", "other"], F.col("cells")), sized, "own", "other"),
+                      sized, F.col("cells"), listed)
         failed = F.coalesce("left_over", F.lit(0)) > 0
         tried = materialize(
             spread.join(peeled, sized, "left")
