@@ -103,8 +103,8 @@ def peel(difference: DataFrame, keys: list[str], cells: Column, listed: Column)
                 .agg(F.sum("count").alias("count"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check"))
                 .where(filled))
     return rows.groupBy(*keys).agg(F.sum(F.when(F.col("cell") < 0, F.col("count")).otherwise(0)).alias("differing"),
-                                   F.collect_list(F.when(F.col("cell") == -1, F.col("found"))).alias("only_left"),
-                                   F.collect_list(F.when(F.col("cell") == -2, F.col("found"))).alias("only_right"),
+                                   F.sort_array(F.collect_list(F.when(F.col("cell") == -1, F.col("found")))).alias("only_left"),
+                                   F.sort_array(F.collect_list(F.when(F.col("cell") == -2, F.col("found")))).alias("only_right"),
                                    F.count(F.when(F.col("cell") >= 0, 1)).alias("left_over"))
 
 
