@@ -69,6 +69,15 @@ def test_embeddings_are_unit_vectors_and_equal_for_equal_texts(spark):
     assert float(np.abs(vecs[3]).sum()) == 0.0
 
 
+def test_only_the_best_documents_of_a_block_are_kept(spark):
+    questions = spark.range(50).selectExpr("id AS item_id", "concat('what is w', id) AS text")
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('what is w', id % 60, repeat(' more', int(id / 60))) AS text")
+    scored = retrieval.cosine_scores(questions, docs.coalesce(1), 3)
+    assert 50 * 3 <= scored.count() < 50 * 3000 / 10
+    best = retrieval.retrieve_top_k(questions, docs, 1).collect()
+    assert {(r.item_id, r.doc_id, round(r.score, 9)) for r in best} == {(k, k, 1.0) for k in range(50)}
+
+
 def test_retrieval_matches_brute_force_cosine(spark):
     docs = spark.createDataFrame([(1, "the red cab"), (2, "the red red cab"), (3, "a blue bus"),
                                   (4, "the red cab"), (5, None)], "doc_id bigint, text string")

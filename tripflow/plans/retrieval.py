@@ -2,28 +2,37 @@
 
 Texts are split into terms (maximal runs of Unicode letters or digits,
 lower-cased) by a JVM regular expression. Similarity is the cosine of
-term-count vectors, computed sparsely: question terms (a small, size-checked
-side) are broadcast and joined to document terms, so the corpus is shuffled
-once, by document, and every later step keeps that partitioning. Dot products
+term-count vectors. Texts are packed into blocks of sparse term counts, and every
+block of questions is multiplied with every block of documents, so that only the
+best documents of each block are kept and shuffled. Dot products
 are sums of integer counts, so equal texts get exactly equal scores and ties
-fall to the document id. The top k per question is taken with a partial
-limit before the shuffle, so at most k rows per question leave each task.
+fall to the document id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import bounded_broadcast
 from tripflow.operators.writers import Warehouse, replace_table
+from tripflow.session import ship_package
 from tripflow.sources.tables import read_table
 
 TERM_PATTERN = r"[\p{L}\p{N}]+"
 # Dimensions of the hashed document embedding.
 EMBEDDING_DIM = 256
-# Question-term rows above this count are joined by shuffle instead of broadcast.
-QUESTION_TERM_LIMIT = 2_000_000
+# Texts and words of one matrix product.
+BLOCK_TEXTS, BLOCK_WORDS = 1000, 4096
+# More questions than these are not broadcast.
+QUESTION_LIMIT = 100_000
+# Squared vector lengths of a block's texts, and the text, word and count of each of its entries.
+NUMBERS = {"norm": np.int64, "text": np.int32, "word": np.int32, "times": np.int32}
 
 INSTRUCTION = "Answer the question using only the context."
 CONTEXT_SEPARATOR = "\n---\n"
@@ -35,31 +44,92 @@ def terms(text: Column) -> Column:
     return F.transform(found, lambda t: F.lower(t))
 
 
-def term_counts(df: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
-    """(id, term, tf) for every term of every text."""
-    tokens = df.select(id_col, F.explode(terms(F.col(text_col))).alias("term"))
-    return tokens.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
-
-
-def norms(tf: DataFrame, id_col: str) -> DataFrame:
-    """Squared vector length per id (an exact integer)."""
-    return tf.groupBy(id_col).agg(F.sum(F.col("tf") * F.col("tf")).alias("norm2"))
-
-
-def cosine_scores(questions: DataFrame, documents: DataFrame) -> DataFrame:
-    """(item_id, doc_id, score) for every pair sharing at least one term."""
-    docs = documents.select("doc_id", "text").repartition("doc_id")
-    doc_tf = term_counts(docs, "doc_id")
-    q_tf = term_counts(questions, "item_id").withColumnRenamed("tf", "q_tf")
-    pairs = doc_tf.join(bounded_broadcast(q_tf, QUESTION_TERM_LIMIT), "term")
-    dots = pairs.groupBy("doc_id", "item_id").agg(
-        F.sum(F.col("tf") * F.col("q_tf")).alias("dot"))
-    scored = (dots.join(norms(doc_tf, "doc_id").withColumnRenamed("norm2", "d2"), "doc_id")
-                  .join(bounded_broadcast(norms(q_tf.withColumnRenamed("q_tf", "tf"), "item_id")
-                                          .withColumnRenamed("norm2", "q2"),
-                                          QUESTION_TERM_LIMIT), "item_id"))
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the term counts of up to ``BLOCK_TEXTS`` texts into each row: columns of the sparse matrix of texts and words."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, BLOCK_TEXTS):
+            part = batch.slice(first, BLOCK_TEXTS)
+            coded = part.column("terms").flatten().dictionary_encode()
+            lengths = pc.list_value_length(part.column("terms")).to_numpy(zero_copy_only=False)
+            n_words = max(len(coded.dictionary), 1)
+            places = np.repeat(np.arange(part.num_rows), lengths) * n_words + coded.indices.to_numpy(zero_copy_only=False)
+            places, times = np.unique(places, return_counts=True)
+            texts, words = np.divmod(places, n_words)
+            norms = np.zeros(part.num_rows, dtype=np.int64)
+            np.add.at(norms, texts, times * times)
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in (part.column("id"), coded.dictionary)]
+            # Numbers travel as bytes, since blocks are copied for every block that they meet.
+            numbers = [pa.array([values.astype(kind).tobytes()], pa.binary())
+                       for values, kind in zip((norms, texts, words, times), NUMBERS.values())]
+            yield pa.RecordBatch.from_arrays([*lists, *numbers], ["id", "vocabulary", *NUMBERS])
+
+
+def packed_terms(texts: DataFrame, id_col: str, prefix: str, parts: int | None = None) -> DataFrame:
+    """Term counts of all texts in blocks, with ``prefix`` before the column names.
+
+    Texts with the same id count as one, and those without an id are left out.
+    """
+    ship_package(texts.sparkSession)
+    rows = texts.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), "text")
+    repeated = not rows.groupBy("id").count().where("count > 1").isEmpty()
+    rows = (rows.repartition(parts, "id") if parts else rows.repartition("id")).select("id", terms(F.col("text")).alias("terms"))
+    if repeated:
+        rows = rows.groupBy("id").agg(F.flatten(F.collect_list("terms")).alias("terms"))
+    schema = f"id array<{rows.schema['id'].dataType.simpleString()}>, vocabulary array<string>"
+    blocks = rows.mapInArrow(_pack, ", ".join([schema, *(f"{name} binary" for name in NUMBERS)]))
+    return blocks.select(*(F.col(c).alias(prefix + c) for c in blocks.columns))
+
+
+def _counts(texts: np.ndarray, words: np.ndarray, times: np.ndarray, n_texts: int, first: int, end: int, kind: type) -> np.ndarray:
+    """Term counts of all texts for the words from ``first`` to before ``end``."""
+    chosen = (words >= first) & (words < end)
+    counts = np.zeros((n_texts, end - first), dtype=kind)
+    counts[texts[chosen], words[chosen] - first] = times[chosen]
+    return counts
+
+
+def _best_of_blocks(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block = {side + name: batch.column(side + name)[row].values for side in ("q_", "d_") for name in ("id", "vocabulary")}
+                number = {side + name: np.frombuffer(batch.column(side + name)[row].as_buffer(), kind)
+                          for side in ("q_", "d_") for name, kind in NUMBERS.items()}
+                # Words of the question block keep their numbers; other words of the documents get -1.
+                same = pc.index_in(block["d_vocabulary"], block["q_vocabulary"]).fill_null(-1).to_numpy(zero_copy_only=False)
+                d_words = same[number["d_word"]] if len(same) else number["d_word"]
+                d_norm, q_norm = number["d_norm"], number["q_norm"]
+                # Products of counts stay exact: none is above the product of the vectors' lengths.
+                kind = np.float32 if float(d_norm.max()) * float(q_norm.max()) < 2.0**48 else np.float64
+                dots = np.zeros((len(q_norm), len(d_norm)), dtype=kind)
+                for first in range(0, len(block["q_vocabulary"]), BLOCK_WORDS):
+                    end = min(first + BLOCK_WORDS, len(block["q_vocabulary"]))
+                    dots += (_counts(number["q_text"], number["q_word"], number["q_times"], len(q_norm), first, end, kind)
+                             @ _counts(number["d_text"], d_words, number["d_times"], len(d_norm), first, end, kind).T)
+                worth = dots.astype(np.float64) ** 2 / np.maximum(d_norm, 1)
+                last = max(len(d_norm) - k, 0)
+                # A little below the k-th best, so that rounding loses no document; exact ranks follow.
+                bound = np.partition(worth, last, axis=1)[:, last] * (1 - 1e-12)
+                q, d = np.nonzero((worth >= bound[:, None]) & (dots > 0))
+                yield pa.RecordBatch.from_arrays(
+                    [block["q_id"].take(pa.array(q)), block["d_id"].take(pa.array(d)), pa.array(dots[q, d].astype(np.int64)),
+                     pa.array(q_norm[q]), pa.array(d_norm[d])], ["item_id", "doc_id", "dot", "q2", "d2"])
+    return best
+
+
+def cosine_scores(questions: DataFrame, documents: DataFrame, k: int) -> DataFrame:
+    """(item_id, doc_id, score, place) of at least the ``k`` most similar documents of every question.
+
+    Every block of questions meets every block of documents, and of each meeting only the best pairs stay. So
+    memory and disk do not grow with the number of pairs. ``place`` orders the documents of a question exactly.
+    """
+    asked = packed_terms(questions, "item_id", "q_", -(-questions.count() // BLOCK_TEXTS) or 1)
+    few = questions.limit(QUESTION_LIMIT + 1).count() <= QUESTION_LIMIT
+    pairs = packed_terms(documents, "doc_id", "d_").crossJoin(F.broadcast(asked) if few else asked)
+    kinds = [t.schema[c].dataType.simpleString() for t, c in ((questions, "item_id"), (documents, "doc_id"))]
+    best = pairs.mapInArrow(_best_of_blocks(k), "item_id {}, doc_id {}, dot bigint, q2 bigint, d2 bigint".format(*kinds))
     score = F.col("dot") / (F.sqrt(F.col("q2").cast("double")) * F.sqrt(F.col("d2").cast("double")))
-    return scored.select("item_id", "doc_id", score.alias("score"), ratio_digits(F.col("dot") * F.col("dot"), F.col("d2")).alias("place"))
+    return best.select("item_id", "doc_id", score.alias("score"), ratio_digits(F.col("dot") * F.col("dot"), F.col("d2")).alias("place"))
 
 
 def ratio_digits(part: Column, whole: Column) -> Column:
@@ -77,7 +147,7 @@ def ratio_digits(part: Column, whole: Column) -> Column:
 
 def retrieve_top_k(questions: DataFrame, documents: DataFrame, k: int = 3) -> DataFrame:
     """Up to ``k`` documents with a positive score per question, ranked."""
-    scored = cosine_scores(questions, documents).where(F.col("score") > 0)
+    scored = cosine_scores(questions, documents, k).where(F.col("score") > 0)
     window = Window.partitionBy("item_id").orderBy(F.col("place").desc(), F.col("doc_id").asc())
     ranked = scored.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
     return ranked.select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
