@@ -18,6 +18,7 @@ from tripflow.plans import analytics, retrieval, steps
 from tripflow.plans.loading import hashed_rows, insert_new_ids, LANDED_TRIP
 from tripflow.plans.staging import stage_trips_wide
 from tripflow.schemas import CANONICAL_TRIP, HASHED_TRIP
+from tripflow.session import session_conf
 from tripflow.sources.tables import read_table, trip_tables
 from tripflow.sources.transfer import fetch_files, publish_files
 from tripflow.streaming.deliveries import DEDUP_COLUMNS, dedup_handler
@@ -78,6 +79,15 @@ def test_only_the_best_documents_of_a_block_are_kept(spark):
     assert {(r.item_id, r.doc_id, round(r.score, 9)) for r in best} == {(k, k, 1.0) for k in range(50)}
 
 
+def test_equal_documents_do_not_add_pairs_beyond_the_best(spark):
+    questions = spark.range(20).selectExpr("id AS item_id", "concat('red cab ', id) AS text")
+    docs = spark.range(5000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'a red cab', 'a blue bus') AS text")
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert retrieval.cosine_scores(questions, docs, 3).count() <= 2 * 20 * 3
+        hits = retrieval.retrieve_top_k(questions, docs, 3).collect()
+    assert {(r.item_id, r.rank, r.doc_id) for r in hits} == {(q, n + 1, 2 * n) for q in range(20) for n in range(3)}
+
+
 def test_retrieval_matches_brute_force_cosine(spark):
     docs = spark.createDataFrame([(1, "the red cab"), (2, "the red red cab"), (3, "a blue bus"),
                                   (4, "the red cab"), (5, None)], "doc_id bigint, text string")

@@ -29,6 +29,8 @@ TERM_PATTERN = r"[\p{L}\p{N}]+"
 EMBEDDING_DIM = 256
 # Texts and words of one matrix product.
 BLOCK_TEXTS, BLOCK_WORDS = 1000, 4096
+# A task hands on its best pairs early if it still has more than these.
+WAITING_PAIRS = 500_000
 # More questions than these are not broadcast.
 QUESTION_LIMIT = 100_000
 # Squared vector lengths of a block's texts, and the text, word and count of each of its entries.
@@ -88,39 +90,78 @@ def _counts(texts: np.ndarray, words: np.ndarray, times: np.ndarray, n_texts: in
     return counts
 
 
+def _best_pairs(pairs: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best documents of every question, in the exact order of their ratios of dot**2 to d2, then by id."""
+    dot, whole = (pairs[c].to_numpy() for c in ("dot", "d2"))
+    if len(dot) and (dot.max() >= 3 * 10**9 or whole.max() >= 9 * 10**9):
+        # Digits of larger numbers do not fit here; such pairs all stay.
+        return pairs
+    digits, rest = [dot * dot // whole], dot * dot % whole
+    for _ in range(2):
+        digits.append(rest * 10**9 // whole)
+        rest = rest * 10**9 % whole
+    ordered = pairs.select(["item_id", "doc_id"]).append_column("row", pa.array(np.arange(len(dot))))
+    for place, values in enumerate(digits):
+        ordered = ordered.append_column(f"place_{place}", pa.array(values))
+    ordered = ordered.sort_by([("item_id", "ascending"), *((f"place_{place}", "descending") for place in range(3)),
+                               ("doc_id", "ascending")])
+    items = ordered["item_id"].combine_chunks()
+    changes = pc.not_equal(items[1:], items[:-1]).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.concatenate([[True], changes])) if len(items) else np.zeros(0, dtype=np.int64)
+    place_in_item = np.arange(len(items)) - np.repeat(starts, np.diff(np.append(starts, len(items))))
+    return pairs.take(ordered["row"].filter(pa.array(place_in_item < k)))
+
+
 def _best_of_blocks(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The best pairs of all blocks that a task reads, so that it hands on few pairs however many blocks these are."""
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                block = {side + name: batch.column(side + name)[row].values for side in ("q_", "d_") for name in ("id", "vocabulary")}
-                number = {side + name: np.frombuffer(batch.column(side + name)[row].as_buffer(), kind)
-                          for side in ("q_", "d_") for name, kind in NUMBERS.items()}
-                # Words of the question block keep their numbers; other words of the documents get -1.
-                same = pc.index_in(block["d_vocabulary"], block["q_vocabulary"]).fill_null(-1).to_numpy(zero_copy_only=False)
-                d_words = same[number["d_word"]] if len(same) else number["d_word"]
-                d_norm, q_norm = number["d_norm"], number["q_norm"]
-                # Products of counts stay exact: none is above the product of the vectors' lengths.
-                kind = np.float32 if float(d_norm.max()) * float(q_norm.max()) < 2.0**48 else np.float64
-                dots = np.zeros((len(q_norm), len(d_norm)), dtype=kind)
-                for first in range(0, len(block["q_vocabulary"]), BLOCK_WORDS):
-                    end = min(first + BLOCK_WORDS, len(block["q_vocabulary"]))
-                    dots += (_counts(number["q_text"], number["q_word"], number["q_times"], len(q_norm), first, end, kind)
-                             @ _counts(number["d_text"], d_words, number["d_times"], len(d_norm), first, end, kind).T)
-                worth = dots.astype(np.float64) ** 2 / np.maximum(d_norm, 1)
-                last = max(len(d_norm) - k, 0)
-                # A little below the k-th best, so that rounding loses no document; exact ranks follow.
-                bound = np.partition(worth, last, axis=1)[:, last] * (1 - 1e-12)
-                q, d = np.nonzero((worth >= bound[:, None]) & (dots > 0))
-                yield pa.RecordBatch.from_arrays(
-                    [block["q_id"].take(pa.array(q)), block["d_id"].take(pa.array(d)), pa.array(dots[q, d].astype(np.int64)),
-                     pa.array(q_norm[q]), pa.array(d_norm[d])], ["item_id", "doc_id", "dot", "q2", "d2"])
+        waiting, size, reduced = [], 0, 0
+        for pairs in _pairs_of_blocks(batches, k):
+            waiting.append(pairs)
+            size += pairs.num_rows
+            if size >= max(WAITING_PAIRS, 2 * reduced):
+                waiting = _best_pairs(pa.Table.from_batches(waiting), k).to_batches()
+                size = reduced = sum(x.num_rows for x in waiting)
+                if reduced > WAITING_PAIRS:
+                    yield from waiting
+                    waiting, size, reduced = [], 0, 0
+        if waiting:
+            yield from _best_pairs(pa.Table.from_batches(waiting), k).to_batches()
     return best
 
 
+def _pairs_of_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """For each meeting of two blocks, at least the ``k`` best documents of every question."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            block = {side + name: batch.column(side + name)[row].values for side in ("q_", "d_") for name in ("id", "vocabulary")}
+            number = {side + name: np.frombuffer(batch.column(side + name)[row].as_buffer(), kind)
+                      for side in ("q_", "d_") for name, kind in NUMBERS.items()}
+            # Words of the question block keep their numbers; other words of the documents get -1.
+            same = pc.index_in(block["d_vocabulary"], block["q_vocabulary"]).fill_null(-1).to_numpy(zero_copy_only=False)
+            d_words = same[number["d_word"]] if len(same) else number["d_word"]
+            d_norm, q_norm = number["d_norm"], number["q_norm"]
+            # Products of counts stay exact: none is above the product of the vectors' lengths.
+            kind = np.float32 if float(d_norm.max()) * float(q_norm.max()) < 2.0**48 else np.float64
+            dots = np.zeros((len(q_norm), len(d_norm)), dtype=kind)
+            for first in range(0, len(block["q_vocabulary"]), BLOCK_WORDS):
+                end = min(first + BLOCK_WORDS, len(block["q_vocabulary"]))
+                dots += (_counts(number["q_text"], number["q_word"], number["q_times"], len(q_norm), first, end, kind)
+                         @ _counts(number["d_text"], d_words, number["d_times"], len(d_norm), first, end, kind).T)
+            worth = dots.astype(np.float64) ** 2 / np.maximum(d_norm, 1)
+            last = max(len(d_norm) - k, 0)
+            # A little below the k-th best, so that rounding loses no document; exact ranks follow.
+            bound = np.partition(worth, last, axis=1)[:, last] * (1 - 1e-12)
+            q, d = np.nonzero((worth >= bound[:, None]) & (dots > 0))
+            yield pa.RecordBatch.from_arrays(
+                [block["q_id"].take(pa.array(q)), block["d_id"].take(pa.array(d)), pa.array(dots[q, d].astype(np.int64)),
+                 pa.array(q_norm[q]), pa.array(d_norm[d])], ["item_id", "doc_id", "dot", "q2", "d2"])
+
+
 def cosine_scores(questions: DataFrame, documents: DataFrame, k: int) -> DataFrame:
     """(item_id, doc_id, score, place) of at least the ``k`` most similar documents of every question.
 
-    Every block of questions meets every block of documents, and of each meeting only the best pairs stay. So
+    Every block of questions meets every block of documents, and of all meetings in a task only the best pairs stay. So
     memory and disk do not grow with the number of pairs. ``place`` orders the documents of a question exactly.
     """
     asked = packed_terms(questions, "item_id", "q_", -(-questions.count() // BLOCK_TEXTS) or 1)
