@@ -70,6 +70,16 @@ def test_embeddings_are_unit_vectors_and_equal_for_equal_texts(spark):
     assert float(np.abs(vecs[3]).sum()) == 0.0
 
 
+def test_texts_with_the_same_id_are_embedded_as_one_and_terms_are_not_gathered(spark, capsys):
+    docs = spark.createDataFrame([(1, "red cab"), (1, "cab"), (None, "bus"), (None, "bus"), (2, "red cab cab")],
+                                 "doc_id bigint, text string")
+    vecs = {r.doc_id: list(r.embedding) for r in retrieval.embed_documents(docs).collect()}
+    assert len(vecs) == 3 and vecs[1] == vecs[2] and max(vecs[None]) == 1.0
+    retrieval.embed_documents(docs.where("doc_id = 2")).explain()
+    plan = capsys.readouterr().out
+    assert "Generate" not in plan and "Aggregate" not in plan
+
+
 def test_only_the_best_documents_of_a_block_are_kept(spark):
     questions = spark.range(50).selectExpr("id AS item_id", "concat('what is w', id) AS text")
     docs = spark.range(3000).selectExpr("id AS doc_id", "concat('what is w', id % 60, repeat(' more', int(id / 60))) AS text")

@@ -238,25 +238,35 @@ def assemble_prompts(questions: DataFrame, hits: DataFrame, documents: DataFrame
                          .alias("n_context"), prompt.alias("prompt"))
 
 
+def _unit_vectors(dim: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count how often each text has each slot, and scale the counts to length one."""
+    def unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, BLOCK_TEXTS):
+                part = batch.slice(first, BLOCK_TEXTS)
+                sizes = pc.list_value_length(part.column("slots")).to_numpy(zero_copy_only=False)
+                places = np.repeat(np.arange(part.num_rows), sizes) * dim + part.column("slots").flatten().to_numpy(zero_copy_only=False)
+                counts = np.bincount(places, minlength=part.num_rows * dim).reshape(-1, dim)
+                lengths = np.sqrt((counts * counts).sum(axis=1).astype(np.float64))
+                vectors = (counts / np.where(lengths > 0, lengths, 1)[:, None]).astype(np.float32)
+                ends = pa.array(np.arange(part.num_rows + 1) * dim, pa.int32())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(ends, pa.array(vectors.ravel()))],
+                                                 ["doc_id", "embedding"])
+    return unit
+
+
 def embed_documents(documents: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     """L2-normalised hashed term-count vector of every document (``dim`` floats).
 
-    Documents without terms get a zero vector.
+    Documents without terms get a zero vector, and texts with the same id count as one. Terms are counted text by text,
+    so only texts that share an id are gathered.
     """
-    docs = documents.select("doc_id", "text").repartition("doc_id")
-    tokens = docs.select("doc_id", F.explode_outer(terms(F.col("text"))).alias("term"))
-    slot = F.pmod(F.xxhash64("term"), F.lit(dim)).cast("int")
-    counts = (tokens.withColumn("slot", F.when(F.col("term").isNotNull(), slot))
-                    .groupBy("doc_id", "slot").agg(F.count("term").alias("n")))
-    vectors = counts.groupBy("doc_id").agg(
-        F.map_from_entries(F.collect_list(
-            F.when(F.col("slot").isNotNull(), F.struct("slot", "n")))).alias("m"),
-        F.sqrt(F.sum(F.col("n") * F.col("n")).cast("double")).alias("length"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                        lambda i: F.coalesce(F.col("m")[i], F.lit(0)).cast("double"))
-    unit = F.transform(dense, lambda v: F.when(F.col("length") > 0, v / F.col("length"))
-                       .otherwise(F.lit(0.0)).cast("float"))
-    return vectors.select("doc_id", unit.alias("embedding"))
+    ship_package(documents.sparkSession)
+    slots = F.transform(terms(F.col("text")), lambda t: F.pmod(F.xxhash64(t), F.lit(dim)).cast("int"))
+    rows = documents.select("doc_id", "text").repartition("doc_id").select("doc_id", slots.alias("slots"))
+    if not documents.groupBy("doc_id").count().where("count > 1").isEmpty():
+        rows = rows.groupBy("doc_id").agg(F.flatten(F.collect_list("slots")).alias("slots"))
+    return rows.mapInArrow(_unit_vectors(dim), f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, embedding array<float>")
 
 
 def embed_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
