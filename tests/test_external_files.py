@@ -72,3 +72,14 @@ def test_csv_is_copied_by_position_or_not_at_all(spark, tmp_path):
         with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
             copy_csv_by_position(wh, "t", [str(good), str(bad)])
         assert wh.read("t").count() == 2
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_one_task_writes_many_named_files_whole(spark, tmp_path, fmt):
+    rows = spark.range(6000).selectExpr(f"concat('f', id % 40, '.{fmt}') AS file", "id AS n")
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_named_files(rows, str(tmp_path), "file", fmt)
+    assert len(list(tmp_path.glob(f"*.{fmt}"))) == 40
+    for k in (0, 39):
+        found = spark.read.schema("n long").format(fmt).option("header", True).load(str(tmp_path / f"f{k}.{fmt}"))
+        assert sorted(r.n for r in found.collect()) == list(range(k, 6000, 40))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripflow.session import session_conf
 from tripflow.sources.paths import filesystem_for
 
 # Suffixes and the reader each one selects.
@@ -98,18 +99,22 @@ def scan_json(spark: SparkSession, paths: str | Sequence[str],
 
 #: How CSV files are written and read here: times with their fraction of a second, NULL as an empty field.
 CSV_FORM = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "nullValue": ""}
+#: Files that one task writes side by side. A task with more of them sorts its remaining rows by file.
+OPEN_FILES = 8
 
 
 def write_named_files(df: DataFrame, folder: str, name: str, fmt: str = "csv",
                       options: Mapping[str, str] = CSV_FORM) -> None:
     """Write the rows of each value of the column ``name`` as one file of that name in ``folder``.
 
-    A file is written by one task, row by row. Files are renamed once all are complete.
+    A file is written by one task, row by row, and its rows are not sorted first, so memory does not grow with the file.
+    Files are renamed once all are complete.
     """
     from pyarrow import fs
 
     written = f"{folder.rstrip('/')}/_written-{uuid.uuid4().hex[:12]}"
-    df.repartition(name).write.partitionBy(name).options(**options).format(fmt).save(written)
+    with session_conf(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}):
+        df.repartition(name).write.partitionBy(name).options(**options).format(fmt).save(written)
     filesystem, root = filesystem_for(written)
     for info in filesystem.get_file_info(fs.FileSelector(root, recursive=True)):
         if info.type == fs.FileType.File and info.base_name.startswith("part-"):
