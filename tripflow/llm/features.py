@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.text import row_sums, slices
 
+#: Text hashed at once. Features take many times the room of their text.
+FEATURE_BYTES = 1 << 18
+
 #: Turns the bytes and row offsets of some texts into blocks of (hashes, hashes of each row).
 Blocks = Callable[[np.ndarray, np.ndarray], list[tuple[np.ndarray, np.ndarray]]]
 
@@ -42,25 +46,28 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     return rows.where(chosen)
 
 
-def collect_vectors(sample: DataFrame, label: str, blocks: Blocks, bits: int) -> Vectors:
+def collect_vectors(sample: DataFrame, label: str, blocks: Blocks, bits: int,
+                    teaches: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> Vectors:
     """Hash a bounded sample into vectors of 2**bits buckets and bring them to the driver.
 
-    Each block of features counts as a mean, so long and short texts weigh the same.
+    Each block of features counts as a mean, so long and short texts weigh the same. ``teaches`` picks the
+    texts to take, given their bytes and row offsets.
     """
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, offsets in slices(batch.column("text")):
+            for first, last, data, offsets in slices(batch.column("text"), FEATURE_BYTES):
+                taken = teaches(data, offsets) if teaches else np.ones(last - first, dtype=bool)
                 parts = [(np.split(hashes >> np.uint64(64 - bits), np.cumsum(counts)[:-1]))
                          for hashes, counts in blocks(data, offsets)]
                 buckets, values = [], []
-                for row in zip(*parts):
+                for row in compress(zip(*parts), taken):
                     keys = np.concatenate(row)
                     weights = np.concatenate([np.full(len(x), 1 / max(len(x), 1)) for x in row])
                     found, at = np.unique(keys, return_inverse=True)
                     buckets.append(found.astype(np.uint32).tobytes())
                     values.append(np.bincount(at, weights, len(found)).astype(np.float32).tobytes())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("label").slice(first, last - first), pa.array(buckets, pa.binary()),
+                    [batch.column("label").slice(first, last - first).filter(pa.array(taken)), pa.array(buckets, pa.binary()),
                      pa.array(values, pa.binary())], names=["label", "buckets", "values"])
 
     rows = (sample.select("text", F.col(label).cast("string").alias("label"))

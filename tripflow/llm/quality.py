@@ -114,7 +114,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = SAMPL
     ship_package(docs.sparkSession)
     known = labels.groupBy("doc_id").agg(F.min("quality").alias("_quality"))
     sample = labelled_sample(docs.select("doc_id", "text").join(known, "doc_id"), "_quality", per_label)
-    vectors = collect_vectors(sample.mapInArrow(_passing, sample.schema), "_quality", _blocks, BITS)
+    vectors = collect_vectors(sample, "_quality", _blocks, BITS, _passes_rules)
     good = vectors.labels == "1"
     held = np.arange(len(good)) % 4 == 0
     if not (good[held].any() and good[~held].any() and (~good[held]).any() and (~good[~held]).any()):
@@ -125,11 +125,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = SAMPL
     return QualityModel(weights.astype(np.float32), *_calibrate(margin, good[held]))
 
 
-def _passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, last, data, offsets in slices(batch.column("text")):
-            failed = text_statistics(data, offsets)["base_failed"]
-            yield batch.slice(first, last - first).filter(pa.array(~failed))
+def _passes_rules(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return ~text_statistics(data, offsets)["base_failed"]
 
 
 def _judge(model: QualityModel, threshold: float, data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
