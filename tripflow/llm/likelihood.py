@@ -140,8 +140,13 @@ def first_chain() -> Chain:
 
 
 def train_chain(encoded: DataFrame) -> Chain:
-    """Train on the column ``buckets``; each of the ``PASSES`` passes covers every row."""
+    """Train on the column ``buckets``; each of the ``PASSES`` passes covers every row.
+
+    Every task adds up its counts before they are shuffled. A pass has one task for each core, so the shuffled counts
+    do not grow with the number of partitions.
+    """
     chain = first_chain()
+    texts = encoded.select("buckets").coalesce(encoded.sparkSession.sparkContext.defaultParallelism)
     names = [f"state_{k}" for k in range(STATES)]
     for _ in range(PASSES):
         def count(batches: Iterator[pa.RecordBatch], chain: Chain = chain) -> Iterator[pa.RecordBatch]:
@@ -153,7 +158,7 @@ def train_chain(encoded: DataFrame) -> Chain:
             used = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, k]) for k in range(STATES))],
                                              names=["slot", *names])
-        sums = (encoded.select("buckets").mapInArrow(count, "slot long, " + ", ".join(f"{x} double" for x in names))
+        sums = (texts.mapInArrow(count, "slot long, " + ", ".join(f"{x} double" for x in names))
                 .groupBy("slot").agg(*(F.sum(x).alias(x) for x in names)).toArrow())
         counts = np.zeros((BUCKETS + STATES + 1, STATES))
         counts[sums["slot"].to_numpy()] = np.stack([sums[x].to_numpy() for x in names], axis=1)
