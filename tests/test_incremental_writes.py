@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripflow.operators import writers as W
 from tripflow.plans import loading
 from tripflow.schemas import struct
+from tripflow.sources.tables import read_table
 from tripflow.streaming import deliveries as D
 
 
@@ -58,3 +59,15 @@ def test_a_repeated_load_writes_nothing(spark, monkeypatch):
     assert loading.insert_new_ids(wh, "t", rows, prune_by="pickup_month") == 3
     monkeypatch.setattr(loading, "append_rows", None)
     assert loading.insert_new_ids(wh, "t", rows, prune_by="pickup_month") == 0
+
+
+@pytest.mark.parametrize("table", ["trips_dedup"])
+def test_a_new_delivery_leaves_the_stored_files_of_its_month(spark, small_dir, table):
+    wh = W.Warehouse.for_run(spark, "test_files")
+    handle = D.dedup_handler(wh) if table == "trips_dedup" else D.fare_report_handler(
+        wh, read_table(spark, small_dir, "payment_types"))
+    handle(arrived(spark, 1, range(3)), 0)
+    before = set(wh.read(table).inputFiles())
+    handle(arrived(spark, 2, range(2, 5)), 1)
+    assert before < set(wh.read(table).inputFiles())
+    assert wh.read(table).count() == (5 if table == "trips_dedup" else 6)

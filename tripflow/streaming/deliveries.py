@@ -26,8 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.rowid import SEVEN_FIELDS, row_id_hex
 from tripflow.operators.conform import conform_trip_layout
-from tripflow.operators.writers import (Warehouse, delete_insert, ensure_table, merge_upsert,
-                                        replace_where)
+from tripflow.operators.writers import (Warehouse, append_rows, delete_insert, ensure_table, merge_upsert,
+                                        partition_match, partition_values, replace_where)
 from tripflow.plans.loading import HASHED_TABLE, LANDED_TRIP, hashed_rows, insert_new_ids
 from tripflow.plans.reports import daily_fare_report
 from tripflow.plans.staging import WINDOW_END, WINDOW_START, stage_trips_wide
@@ -148,20 +148,23 @@ def dedup_handler(wh: Warehouse, table: str = "trips_dedup") -> Callable[[DataFr
     def handle(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(row_id_hex(SEVEN_FIELDS).alias("unique_row_id"),
                             *[c for c in DEDUP_COLUMNS if c != "unique_row_id"])
-        # Grouped once and written to the shared folder: the month list, the
-        # lookup of stored ids and the merge all read this copy, so the batch
-        # is scanned and shuffled once, and a lost executor costs no recompute.
-        fresh = materialize(best_per_id(rows), wh.scratch(f"{table}-fresh"))
-        months = [r[0] for r in fresh.select(F.trunc("pickup_datetime", "month"))
-                  .distinct().collect()]
-        stored = wh.read(table).where(F.col("pickup_month").isin([m for m in months if m])
-                                      | F.col("pickup_month").isNull())
-        current = stored.join(fresh.select("unique_row_id"), "unique_row_id", "left_semi")
-        merged = best_per_id(current.select(*DEDUP_COLUMNS).unionByName(
-            fresh.select(*DEDUP_COLUMNS)))
-        merge_upsert(wh, table,
-                     merged.withColumn("pickup_month", F.trunc("pickup_datetime", "month")),
-                     ["unique_row_id"], partitions_from_source=True)
+        month = F.trunc("pickup_datetime", "month").alias("pickup_month")
+        stored = wh.read(table)
+        stored = stored.where(partition_match(["pickup_month"], partition_values(batch.select(month), ["pickup_month"])))
+        # A stored row extracted before the batch's row of its id stays, so only the other rows of the batch are written.
+        known = stored.select("unique_row_id", F.struct(F.col("extracted_at").isNull(), "extracted_at").alias("_stored"))
+        fresh = best_per_id(rows).join(known.hint("merge"), "unique_row_id", "left")
+        this = F.struct(F.col("extracted_at").isNull(), "extracted_at")
+        changes = materialize(fresh.where(F.col("_stored").isNull() | (this <= F.col("_stored")))
+                              .select(*DEDUP_COLUMNS, month, F.col("_stored").isNotNull().alias("_known")),
+                              wh.scratch(f"{table}-changes"))
+        # Rows that may replace a stored one go first: a batch that is stopped in between can then be repeated.
+        again = changes.where("_known").drop("_known")
+        if not again.limit(1).isEmpty():
+            current = stored.join(again.select("unique_row_id"), "unique_row_id", "left_semi")
+            merged = best_per_id(current.select(*DEDUP_COLUMNS).unionByName(again.select(*DEDUP_COLUMNS)))
+            merge_upsert(wh, table, merged.withColumn("pickup_month", month), ["unique_row_id"], partitions_from_source=True)
+        append_rows(wh, table, changes.where("NOT _known").hint("rebalance", "pickup_month"))
     return handle
 
 
