@@ -61,7 +61,7 @@ def test_a_repeated_load_writes_nothing(spark, monkeypatch):
     assert loading.insert_new_ids(wh, "t", rows, prune_by="pickup_month") == 0
 
 
-@pytest.mark.parametrize("table", ["trips_dedup"])
+@pytest.mark.parametrize("table", ["trips_dedup", "raw_trips"])
 def test_a_new_delivery_leaves_the_stored_files_of_its_month(spark, small_dir, table):
     wh = W.Warehouse.for_run(spark, "test_files")
     handle = D.dedup_handler(wh) if table == "trips_dedup" else D.fare_report_handler(

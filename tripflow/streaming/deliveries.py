@@ -188,7 +188,12 @@ def fare_report_handler(wh: Warehouse, lookup: DataFrame
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.withColumn("pickup_month", F.trunc("pickup_datetime", "month"))
-        delete_insert(wh, "raw_trips", rows, ["landed_file"], partitions_from_batch=True)
+        files = {r[0] for r in rows.select("landed_file").distinct().collect()}
+        if wh.read("raw_trips").where(F.col("landed_file").isin(files)).limit(1).isEmpty():
+            append_rows(wh, "raw_trips", rows.hint("rebalance", "pickup_month"))
+        else:
+            # A repeated batch: its files have rows in the table.
+            delete_insert(wh, "raw_trips", rows, ["landed_file"], partitions_from_batch=True)
         inside = in_window(F.col("pickup_datetime"), WINDOW_START, WINDOW_END)
         days = sorted({r[0] for r in rows.where(inside)
                        .select(F.to_date("pickup_datetime")).distinct().collect()})
