@@ -9,6 +9,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -200,6 +201,17 @@ def test_every_training_pass_covers_all_texts(spark):
     assert np.allclose(found.moves, chain.moves) and np.allclose(found.emit, chain.emit)
 
 
+def test_a_task_hands_on_few_bytes_of_counts(spark):
+    texts = np.arange(likelihood.BUCKETS, dtype=np.uint16).reshape(-1, 64)
+    batch = pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in texts], pa.binary())], names=["buckets"])
+    handed = list(likelihood._count_states(likelihood.first_chain())([batch]))
+    assert sum(x.nbytes for x in handed) < 4.1 * likelihood.BUCKETS * likelihood.STATES
+    added = list(likelihood._add_states(iter(handed * 3)))
+    want = 3 * likelihood.expected_counts(likelihood.first_chain(), list(texts))
+    for state, counts in zip(added[0]["state"].to_pylist(), added[0]["counts"].to_pylist()):
+        assert np.allclose(np.frombuffer(counts, np.float32), want[:, state])
+
+
 def test_main_text_without_what_surrounds_it(spark):
     page = ("<html><head><title>T</title></head><body><nav>menu</nav><div class='cookie-notice'>ok</div><article><h1>A &amp; B</h1>"
             "<p>one\n two<br><p>three <b>four</b><script>x='</p>'</script><aside>side</aside><section id=comments><p>me</p></section>"

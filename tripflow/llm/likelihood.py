@@ -9,7 +9,7 @@ to every task, and all others are joined by word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,8 +89,10 @@ def expected_counts(chain: Chain, texts: list[np.ndarray]) -> np.ndarray:
     """
     states = len(chain.first)
     out = np.zeros((BUCKETS + states + 1, states))
-    emit = np.vstack([chain.emit, np.ones(states)]).astype(np.float32)
-    first, moves, shares = (x.astype(np.float32) for x in (chain.first, chain.moves, chain.shares))
+    # The windows are the last axis, so every step runs over long rows.
+    emit = np.vstack([chain.emit, np.ones(states)]).T.astype(np.float32)
+    first, shares = (x.astype(np.float32)[:, None] for x in (chain.first, chain.shares))
+    moves = chain.moves.astype(np.float32)
     windows = sorted(((x[k:k + WINDOW], k == 0) for x in texts for k in range(0, len(x), WINDOW)), key=lambda x: len(x[0]))
     for begin in range(0, len(windows), WINDOWS_AT_ONCE):
         part = windows[begin:begin + WINDOWS_AT_ONCE]
@@ -98,28 +100,29 @@ def expected_counts(chain: Chain, texts: list[np.ndarray]) -> np.ndarray:
         seen = np.full((lengths.max(), len(part)), BUCKETS)
         for k, (x, _) in enumerate(part):
             seen[:len(x), k] = x
-        chances = emit[seen]
-        ahead, scale = np.empty_like(chances), np.empty((*seen.shape, 1), dtype=np.float32)
-        state = np.where(heads[:, None], first, shares)
+        chances = np.empty((len(seen), states, len(part)), dtype=np.float32)
+        for k in range(states):
+            chances[:, k] = emit[k][seen]
+        ahead, scale = np.empty_like(chances), np.empty(seen.shape, dtype=np.float32)
+        state = np.where(heads, first, shares)
         for t in range(len(seen)):
-            state = (state @ moves if t else state) * chances[t]
-            scale[t] = state.sum(axis=1, keepdims=True)
-            state = state / scale[t]
-            ahead[t] = state
+            state = (moves.T @ state if t else state) * chances[t]
+            scale[t] = state.sum(axis=0)
+            state = np.divide(state, scale[t], out=ahead[t])
         behind = np.ones_like(state)
         for t in range(len(seen) - 1, -1, -1):
-            alive = (t < lengths)[:, None]
+            alive = t < lengths
             occupied = ahead[t] * behind * alive
             ahead_of = chances[t] * behind / scale[t]
             if t:
-                out[BUCKETS:-1] += moves * ((ahead[t - 1] * alive).T @ ahead_of)
-                behind = ahead_of @ moves.T
+                out[BUCKETS:-1] += moves * ((ahead[t - 1] * alive) @ ahead_of.T)
+                behind = moves @ ahead_of
             else:
-                out[-1] += occupied[heads].sum(axis=0)
+                out[-1] += occupied[:, heads].sum(axis=1)
             ahead[t] = occupied
         flat = seen.ravel()
         for k in range(states):
-            out[:BUCKETS, k] += np.bincount(flat, ahead[:, :, k].ravel(), BUCKETS + 1)[:BUCKETS]
+            out[:BUCKETS, k] += np.bincount(flat, ahead[:, k].ravel(), BUCKETS + 1)[:BUCKETS]
     return out
 
 
@@ -139,6 +142,34 @@ def first_chain() -> Chain:
     return Chain(even, 0.9 * np.eye(STATES) + 0.1 / STATES, emit / emit.sum(axis=0), even)
 
 
+def _count_states(chain: Chain):
+    """Expected counts of all texts of a task: one row for each state, as 32-bit floats, which the chances have too."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((BUCKETS + STATES + 1, STATES))
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                total += expected_counts(chain, [np.frombuffer(x.as_buffer(), dtype=np.uint16)
+                                                 for x in batch.column("buckets").slice(start, 500)])
+        if total.any():
+            yield _state_rows(range(STATES), total.T)
+    return count
+
+
+def _state_rows(states: Iterable[int], counts: Iterable[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(states, pa.int32()), pa.array([x.astype(np.float32).tobytes() for x in counts], pa.binary())],
+                                      names=["state", "counts"])
+
+
+def _add_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the rows of each state."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for state, counts in zip(batch.column("state").to_pylist(), batch.column("counts")):
+            totals[state] = totals.get(state, 0) + np.frombuffer(counts.as_buffer(), np.float32).astype(np.float64)
+    if totals:
+        yield _state_rows(totals.keys(), totals.values())
+
+
 def train_chain(encoded: DataFrame) -> Chain:
     """Train on the column ``buckets``; each of the ``PASSES`` passes covers every row.
 
@@ -147,22 +178,13 @@ def train_chain(encoded: DataFrame) -> Chain:
     """
     chain = first_chain()
     texts = encoded.select("buckets").coalesce(encoded.sparkSession.sparkContext.defaultParallelism)
-    names = [f"state_{k}" for k in range(STATES)]
     for _ in range(PASSES):
-        def count(batches: Iterator[pa.RecordBatch], chain: Chain = chain) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((BUCKETS + STATES + 1, STATES))
-            for batch in batches:
-                for start in range(0, batch.num_rows, 500):
-                    total += expected_counts(chain, [np.frombuffer(x.as_buffer(), dtype=np.uint16)
-                                                     for x in batch.column("buckets").slice(start, 500)])
-            used = np.flatnonzero(total.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, k]) for k in range(STATES))],
-                                             names=["slot", *names])
-        sums = (texts.mapInArrow(count, "slot long, " + ", ".join(f"{x} double" for x in names))
-                .groupBy("slot").agg(*(F.sum(x).alias(x) for x in names)).toArrow())
-        counts = np.zeros((BUCKETS + STATES + 1, STATES))
-        counts[sums["slot"].to_numpy()] = np.stack([sums[x].to_numpy() for x in names], axis=1)
+        rows = texts.mapInArrow(_count_states(chain), "state int, counts binary")
+        sums = rows.repartition("state").mapInArrow(_add_states, "state int, counts binary").toArrow()
         if len(sums):
+            counts = np.zeros((BUCKETS + STATES + 1, STATES))
+            for state, column in zip(sums["state"].to_pylist(), sums["counts"]):
+                counts[:, state] = np.frombuffer(column.as_buffer(), np.float32)
             chain = reestimate(counts)
     return chain
 
