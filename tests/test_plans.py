@@ -56,3 +56,9 @@ def test_relational_paths_stay_in_the_jvm(spark, small_dir):
                 staging.stage_trips_narrow_job):
         text = plan_text(job(spark, small_dir))
         assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_staging_sorts_trips_by_time_first(spark, small_dir):
+    staged = staging.stage_trips_wide(conform_trips(trip_tables(spark, small_dir)), read_table(spark, small_dir, "payment_types"))
+    sorts = [line for line in plan_text(staged).splitlines() if line.startswith("Arguments: [") and " ASC NULLS FIRST" in line]
+    assert sorts and all(line.startswith("Arguments: [pickup_datetime#") for line in sorts)
