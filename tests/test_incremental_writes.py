@@ -71,3 +71,31 @@ def test_a_new_delivery_leaves_the_stored_files_of_its_month(spark, small_dir, t
     handle(arrived(spark, 2, range(2, 5)), 1)
     assert before < set(wh.read(table).inputFiles())
     assert wh.read(table).count() == (5 if table == "trips_dedup" else 6)
+
+
+def test_a_landed_file_is_read_for_its_own_service_only(spark, monkeypatch, tmp_path):
+    late, none = dt.datetime(2019, 6, 2, 8), None
+    for service, layout in D.LANDED_LAYOUTS.items():
+        pickup = next(c for c in layout.names if c.endswith("pickup_datetime"))
+        for day, times in ((1, [late, late, none]), (2, [late, none, late.replace(month=7)])):
+            base = {**dict.fromkeys(layout.names), "source_file": f"{service}.parquet", "extracted_at": dt.datetime(2019, 8, day)}
+            spark.createDataFrame([tuple({**base, pickup: t}.values()) for t in times], layout).coalesce(1).write.parquet(
+                f"{tmp_path}/{service}/delivery={day}")
+    wh, batches, handler = W.Warehouse.for_run(spark, "test_services"), [], D.hashed_load_handler
+
+    def seen(wh, services):
+        handle = handler(wh, services)
+
+        def see(batch, epoch_id):
+            batches.append([r.taxi_type for r in batch.select("taxi_type").distinct().collect()])
+            handle(batch, epoch_id)
+        return see
+
+    monkeypatch.setattr(D, "hashed_load_handler", seen)
+    monkeypatch.setattr(loading, "partition_values", None)  # the months of a batch are looked up once, before the merge
+    for _ in range(2):
+        D.load_new_files(spark, wh, {s: f"{tmp_path}/{s}/delivery=*" for s in D.LANDED_LAYOUTS}, wh.path("_checkpoint"))
+        assert batches == [["yellow"], ["yellow"], ["green"], ["green"]]
+        stored = loading.hashed_tables(wh).groupBy("service", "pickup_datetime").count().collect()
+        # Repeats inside the first delivery stay, and the second one adds its new id only.
+        assert {tuple(r) for r in stored} == {(s, t, n) for s in D.LANDED_LAYOUTS for t, n in ((late, 2), (none, 1), (late.replace(month=7), 1))}

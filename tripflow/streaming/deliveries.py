@@ -90,21 +90,28 @@ def hashed_load_handler(wh: Warehouse, services=("yellow", "green")
         ensure_table(wh, f"{service}_tripdata", ARRIVED_HASHED_TABLE, partition_by=["pickup_month"])
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        # One pass finds the services in the batch (at most one row per service).
-        present = {r[0] for r in batch.select("taxi_type").distinct().collect()}
+        # Every use of a micro-batch reads its files again, so one pass finds the services and their months.
+        found = partition_values(batch.select("taxi_type", F.trunc("pickup_datetime", "month").alias("pickup_month")),
+                                 ["taxi_type", "pickup_month"])
         for service in services:
-            if service in present:
+            months = [{"pickup_month": p["pickup_month"]} for p in found if p["taxi_type"] == service]
+            if months:
                 rows = batch.where(F.col("taxi_type") == service)
                 insert_new_ids(wh, f"{service}_tripdata", hashed_rows(rows, "landed_file"),
-                               prune_by="pickup_month", count=False, part="landed_file")
+                               prune_by="pickup_month", touched=months, count=False, part="landed_file")
     return handle
 
 
 def load_new_files(spark: SparkSession, wh: Warehouse, landing: Mapping[str, str],
-                   checkpoint: str) -> StreamingQuery:
-    """Load every newly landed delivery into its service's table, in arrival order."""
-    return run_available(delivery_stream(spark, landing, max_files=1),
-                         hashed_load_handler(wh, tuple(landing)), checkpoint)
+                   checkpoint: str) -> list[StreamingQuery]:
+    """Load every newly landed delivery into its service's table, in arrival order.
+
+    Services are loaded one after another, each by a stream with its own folder under ``checkpoint``. In a stream of
+    several services, the merge of each would read the files of all.
+    """
+    return [run_available(delivery_stream(spark, {service: folder}, max_files=1),
+                          hashed_load_handler(wh, (service,)), f"{checkpoint}/{service}")
+            for service, folder in landing.items()]
 
 
 # --- Deduplication by row id ----------------------------------------------------------
