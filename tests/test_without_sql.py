@@ -98,6 +98,20 @@ def test_equal_documents_do_not_add_pairs_beyond_the_best(spark):
     assert {(r.item_id, r.rank, r.doc_id) for r in hits} == {(q, n + 1, 2 * n) for q in range(20) for n in range(3)}
 
 
+def test_dot_products_add_up_the_words_of_each_question(monkeypatch):
+    monkeypatch.setattr(retrieval, "BLOCK_WORDS", 2)
+    # Rows are texts and columns words; the second question and the last document are empty.
+    questions = np.array([[1, 0, 2, 0, 1], [0, 0, 0, 0, 0], [0, 3, 0, 0, 0]])
+    documents = np.array([[2, 1, 1, 0, 5], [0, 0, 4, 1, 0], [0, 0, 0, 0, 0]])
+    number = {}
+    for side, counts in (("q_", questions), ("d_", documents)):
+        texts, words = np.nonzero(counts)
+        number |= {side + "norm": (counts**2).sum(axis=1), side + "text": texts, side + "word": words, side + "times": counts[texts, words]}
+    # A word of a document that no question has is numbered -1.
+    d_words = np.where(number["d_word"] == 3, -1, number["d_word"])
+    assert (retrieval._dot_products(number, d_words, 5, np.float32) == questions @ documents.T).all()
+
+
 def test_retrieval_matches_brute_force_cosine(spark):
     docs = spark.createDataFrame([(1, "the red cab"), (2, "the red red cab"), (3, "a blue bus"),
                                   (4, "the red cab"), (5, None)], "doc_id bigint, text string")

retrieval_quality: add up only the words that a question has

Symptom: The CPU time of retrieval_quality grows with questions times articles, and most of it went into multiplying zeros.
Evidence: With 3,000 questions and 20,000 articles the query took 711 CPU seconds a GB, 388 of them in Python. The stage that compares them took 6 s of task time. A question has few words, but it was multiplied with all words of its block of 1,000 questions.
Fix: A question's dot products now add up the article counts of its own words only. The sums are exact whole numbers as before, so results stay the same. retrieve_top_k and assemble_prompts use the same step.
Effect: at 1 GB of input CPU 1030 -> 590 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 121 -> 121 MB; at 6 GB of input CPU 42762 -> 25604 s, shuffle 3.07 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1012 -> 490 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 121 -> 121 MB.

@@ -82,12 +82,24 @@ def packed_terms(texts: DataFrame, id_col: str, prefix: str, parts: int | None =
     return blocks.select(*(F.col(c).alias(prefix + c) for c in blocks.columns))
 
 
-def _counts(texts: np.ndarray, words: np.ndarray, times: np.ndarray, n_texts: int, first: int, end: int, kind: type) -> np.ndarray:
-    """Term counts of all texts for the words from ``first`` to before ``end``."""
-    chosen = (words >= first) & (words < end)
-    counts = np.zeros((n_texts, end - first), dtype=kind)
-    counts[texts[chosen], words[chosen] - first] = times[chosen]
-    return counts
+def _dot_products(number: dict[str, np.ndarray], d_words: np.ndarray, n_words: int, kind: type) -> np.ndarray:
+    """Dot products of every question with every document, for term counts as in ``NUMBERS``.
+
+    A question has few of its block's words, so only the document counts of its own words are added up.
+    """
+    dots = np.zeros((len(number["q_norm"]), len(number["d_norm"])), dtype=kind)
+    for first in range(0, n_words, BLOCK_WORDS):
+        end = min(first + BLOCK_WORDS, n_words)
+        chosen = (d_words >= first) & (d_words < end)
+        counts = np.zeros((end - first, dots.shape[1]), dtype=kind)
+        counts[d_words[chosen] - first, number["d_text"][chosen]] = number["d_times"][chosen]
+        chosen = (number["q_word"] >= first) & (number["q_word"] < end)
+        words, times = number["q_word"][chosen] - first, number["q_times"][chosen].astype(kind)
+        # Entries are in the order of their texts.
+        ends = np.cumsum(np.bincount(number["q_text"][chosen], minlength=len(dots)))
+        for question, (start, stop) in enumerate(zip([0, *ends[:-1]], ends)):
+            dots[question] += times[start:stop] @ counts[words[start:stop]]
+    return dots
 
 
 def _best_pairs(pairs: pa.Table, k: int) -> pa.Table:
@@ -143,11 +155,7 @@ def _pairs_of_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.R
             d_norm, q_norm = number["d_norm"], number["q_norm"]
             # Products of counts stay exact: none is above the product of the vectors' lengths.
             kind = np.float32 if float(d_norm.max()) * float(q_norm.max()) < 2.0**48 else np.float64
-            dots = np.zeros((len(q_norm), len(d_norm)), dtype=kind)
-            for first in range(0, len(block["q_vocabulary"]), BLOCK_WORDS):
-                end = min(first + BLOCK_WORDS, len(block["q_vocabulary"]))
-                dots += (_counts(number["q_text"], number["q_word"], number["q_times"], len(q_norm), first, end, kind)
-                         @ _counts(number["d_text"], d_words, number["d_times"], len(d_norm), first, end, kind).T)
+            dots = _dot_products(number, d_words, len(block["q_vocabulary"]), kind)
             worth = dots.astype(np.float64) ** 2 / np.maximum(d_norm, 1)
             last = max(len(d_norm) - k, 0)
             # A little below the k-th best, so that rounding loses no document; exact ranks follow.
