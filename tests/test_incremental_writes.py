@@ -61,6 +61,26 @@ def test_a_repeated_load_writes_nothing(spark, monkeypatch):
     assert loading.insert_new_ids(wh, "t", rows, prune_by="pickup_month") == 0
 
 
+def test_a_load_looks_through_its_rows_once_and_through_a_new_table_never(spark, monkeypatch):
+    wh = W.Warehouse.for_run(spark, "test_passes")
+    W.ensure_table(wh, "t", loading.PARTITIONED_TABLE, ["pickup_date"])
+    trips = arrived(spark, 1, range(3))
+    rows = loading.partitioned_rows(trips.union(trips.limit(1)).union(trips.withColumn("pickup_datetime", F.lit(None).cast("timestamp_ntz"))))
+    looked, values = [], loading.partition_values
+
+    def look(df, columns):
+        looked.append(columns)
+        return values(df, columns)
+
+    monkeypatch.setattr(loading, "partition_values", look)
+    assert loading.insert_new_ids(wh, "t", rows, prune_by="pickup_date") == 7
+    assert looked == []
+    assert loading.insert_new_ids(wh, "t", rows, prune_by="pickup_date") == 0
+    assert looked == [["pickup_date", "filename"], ["filename"]]
+    assert loading.insert_new_ids(wh, "t", loading.partitioned_rows(arrived(spark, 2, range(2, 5))), prune_by="pickup_date") == 2
+    assert wh.read("t").count() == 9
+
+
 @pytest.mark.parametrize("table", ["trips_dedup", "raw_trips"])
 def test_a_new_delivery_leaves_the_stored_files_of_its_month(spark, small_dir, table):
     wh = W.Warehouse.for_run(spark, "test_files")
